@@ -88,3 +88,22 @@ def heavy_hitter_users_job(spark, base_dir):
 
 def stratified_rental_sample_job(spark, base_dir, seed: int = 42):
     return stratified_rental_sample(_rentals(spark, base_dir), seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The exact answers the estimates approximate; the tests check the stated
+# error bounds against them rather than equality.
+
+def _sql():
+    from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
+
+    return {
+        "exact_distinct_users_by_station_month": A + """
+SELECT station_name, date_trunc('month', start_time)::DATE AS month, count(DISTINCT user_phone)::BIGINT AS users
+FROM acc_rentals GROUP BY ALL""",
+        "exact_rentals_per_user": A + """
+SELECT user_phone, count(*)::BIGINT AS rentals, sum(count(*)) OVER ()::BIGINT AS total FROM acc_rentals GROUP BY 1""",
+    }
+
+
+REFERENCE_SQL = _sql()

@@ -124,3 +124,44 @@ def feedback_by_station_job(spark, base_dir):
 def feedback_by_bike_type_job(spark, base_dir):
     a = accepted(spark, base_dir, ("feedbacks",))
     return feedback_by_bike_type(a["feedbacks"], a["rentals"], a["bikes"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql():
+    from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
+
+    q = {}
+    q["fleet_status_summary"] = A + """
+SELECT bike_type, status, count(*)::BIGINT AS bikes FROM acc_bikes GROUP BY ALL"""
+    q["maintenance_backlog_as_of"] = A + """
+SELECT station_name, count(*)::BIGINT AS open_jobs, min(date_start) AS oldest_start,
+  sum(cost)::DECIMAL(20,2) AS total_cost
+FROM acc_maintenance WHERE date_start <= DATE '2024-06-30' AND (date_end IS NULL OR date_end > DATE '2024-06-30')
+GROUP BY ALL"""
+    q["maintenance_cost_by_bike_type"] = A + """
+SELECT b.bike_type, year(m.date_start)::INT AS year, count(*)::BIGINT AS jobs, sum(m.cost)::DECIMAL(20,2) AS total_cost,
+  count(*) FILTER (WHERE m.date_end IS NULL)::BIGINT AS open_jobs, avg(m.date_end - m.date_start)::DOUBLE AS mean_days
+FROM acc_maintenance m JOIN acc_bikes b USING (bike_serial_number) GROUP BY ALL"""
+    q["bike_time_between_failures"] = A + """
+, g AS (SELECT bike_serial_number, date_start - lag(date_start) OVER (PARTITION BY bike_serial_number
+          ORDER BY date_start, maintenance_id) AS gap FROM acc_maintenance)
+SELECT bike_serial_number, count(*)::BIGINT AS jobs, avg(gap)::DOUBLE AS mean_gap_days, min(gap)::INT AS min_gap_days,
+  max(gap)::INT AS max_gap_days
+FROM g GROUP BY 1 HAVING count(*) >= 2"""
+    q["rentals_during_maintenance"] = A + """
+SELECT r.rental_id, m.maintenance_id, r.bike_serial_number, r.start_time, m.date_start, m.date_end
+FROM acc_rentals r JOIN acc_maintenance m ON r.bike_serial_number = m.bike_serial_number
+WHERE r.start_time::DATE >= m.date_start AND (m.date_end IS NULL OR r.start_time::DATE <= m.date_end)"""
+    q["feedback_by_station"] = A + """
+SELECT r.station_name, count(*)::BIGINT AS feedbacks, count(f.rate)::BIGINT AS rated, avg(f.rate)::DOUBLE AS mean_rate,
+  CASE WHEN count(f.rate) > 0 THEN count(*) FILTER (WHERE f.rate IN (1, 2)) / count(f.rate) END::DOUBLE AS low_share
+FROM acc_feedbacks f JOIN acc_rentals r USING (rental_id) GROUP BY 1"""
+    q["feedback_by_bike_type"] = A + """
+SELECT b.bike_type, count(f.rate)::BIGINT AS rated, avg(f.rate)::DOUBLE AS mean_rate,
+  count(*) FILTER (WHERE length(regexp_replace(f.comment, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+$', '', 'g')) > 0)::BIGINT AS comments
+FROM acc_feedbacks f JOIN acc_rentals r USING (rental_id) JOIN acc_bikes b USING (bike_serial_number) GROUP BY 1"""
+    return q
+
+
+REFERENCE_SQL = _sql()

@@ -157,3 +157,31 @@ def late_arrivals_job(spark, base_dir):
 
 def user_identity_clusters_job(spark, base_dir):
     return user_identity_clusters(_raw(spark, base_dir, "users")["users"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql():
+    from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
+
+    ok = ("rental_id IS NOT NULL AND user_phone IS NOT NULL AND bike_serial_number IS NOT NULL "
+          "AND station_name IS NOT NULL AND start_time IS NOT NULL AND length(rtrim(user_phone)) <= 12 "
+          "AND length(rtrim(station_name)) <= 255")
+    q = {}
+    q["merge_rental_corrections"] = A + f"""
+, v AS (SELECT * FROM raw_rentals WHERE {ok}),
+last AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY _pos DESC) = 1),
+nv AS (SELECT rental_id, count(*)::BIGINT AS versions FROM (SELECT DISTINCT * EXCLUDE (_pos) FROM v) GROUP BY 1)
+SELECT rental_id, user_phone, bike_serial_number, station_name, start_time, end_time, total_price, versions
+FROM last JOIN nv USING (rental_id)"""
+    q["late_arrivals"] = A + """
+, f AS (SELECT rental_id, start_time FROM raw_rentals WHERE start_time IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY _pos) = 1),
+p AS (SELECT *, max(start_time) OVER (ORDER BY rental_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM f)
+SELECT rental_id, start_time, ((epoch_us(prior) - epoch_us(start_time)) / 3600000000.0)::DOUBLE AS lag_hours
+FROM p WHERE epoch_us(prior) - epoch_us(start_time) > 24 * 3600000000"""
+    return q
+
+
+REFERENCE_SQL = _sql()

@@ -182,3 +182,159 @@ def load_sources(raw: dict[str, DataFrame], store: TableStore, batch_id: str, st
 
 def drop_order_cols(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in ORDER_COLS if c in df.columns])
+
+
+# Reference SQL (DuckDB) for the accepted rows of every export, as CTEs named
+# acc_<table>.  The raw exports are views named after their tables; file order
+# is the scan order, numbered with row_number() OVER ().  Queries append their
+# own SELECT (or further CTEs) to this WITH list.
+_USER_DATE = """CASE
+      WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+        THEN try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%m/%d/%Y')::DATE
+      WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        THEN try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')::DATE
+    END"""
+
+ACCEPTED_TABLES_SQL = f"""
+WITH
+raw_bike_types AS (SELECT *, row_number() OVER () AS _pos FROM bike_types),
+acc_bike_types AS (
+  SELECT bike_type, hourly_rate FROM raw_bike_types
+  WHERE bike_type IS NOT NULL AND hourly_rate IS NOT NULL AND length(rtrim(bike_type)) <= 50
+  QUALIFY row_number() OVER (PARTITION BY bike_type ORDER BY _pos) = 1),
+raw_stations AS (SELECT *, row_number() OVER () AS _pos FROM stations),
+first_stations AS (
+  SELECT * FROM raw_stations
+  WHERE station_name IS NOT NULL AND location IS NOT NULL AND capacity IS NOT NULL
+    AND length(rtrim(station_name)) <= 255 AND length(rtrim(location)) <= 255
+  QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY _pos) = 1),
+acc_stations AS (
+  SELECT station_name, location, capacity FROM first_stations
+  QUALIFY row_number() OVER (PARTITION BY location ORDER BY _pos) = 1),
+raw_users AS (
+  SELECT *, row_number() OVER () AS _pos,
+    {_USER_DATE.format(c="registration_date")} AS _reg,
+    {_USER_DATE.format(c="birth_date")} AS _birth
+  FROM users),
+first_users AS (
+  SELECT * FROM raw_users
+  WHERE user_phone IS NOT NULL AND name IS NOT NULL AND _reg IS NOT NULL AND _birth IS NOT NULL
+    AND length(rtrim(user_phone)) <= 12 AND length(rtrim(name)) <= 40
+    AND (email IS NULL OR length(rtrim(email)) <= 100)
+  QUALIFY row_number() OVER (PARTITION BY user_phone ORDER BY _pos) = 1),
+acc_users AS (
+  SELECT user_phone, name, email, _reg AS registration_date, _birth AS birth_date FROM first_users
+  QUALIFY email IS NULL OR row_number() OVER (PARTITION BY email ORDER BY _pos) = 1),
+raw_bikes AS (SELECT *, row_number() OVER () AS _pos FROM bikes),
+first_bikes AS (
+  SELECT * FROM raw_bikes
+  WHERE bike_serial_number IS NOT NULL AND bike_type IS NOT NULL AND model IS NOT NULL AND status IS NOT NULL
+    AND length(rtrim(bike_type)) <= 50 AND length(rtrim(model)) <= 50 AND length(rtrim(status)) <= 11
+  QUALIFY row_number() OVER (PARTITION BY bike_serial_number ORDER BY _pos) = 1),
+acc_bikes AS (
+  SELECT bike_serial_number, bike_type, model, status FROM first_bikes
+  WHERE bike_type IN (SELECT bike_type FROM acc_bike_types)),
+raw_rentals AS (SELECT *, row_number() OVER () AS _pos FROM rentals),
+first_rentals AS (
+  SELECT * FROM raw_rentals
+  WHERE rental_id IS NOT NULL AND user_phone IS NOT NULL AND bike_serial_number IS NOT NULL
+    AND station_name IS NOT NULL AND start_time IS NOT NULL
+    AND length(rtrim(user_phone)) <= 12 AND length(rtrim(station_name)) <= 255
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY _pos) = 1),
+acc_rentals AS (
+  SELECT rental_id, user_phone, bike_serial_number, station_name, start_time, end_time, total_price
+  FROM first_rentals
+  WHERE user_phone IN (SELECT user_phone FROM acc_users)
+    AND bike_serial_number IN (SELECT bike_serial_number FROM acc_bikes)
+    AND station_name IN (SELECT station_name FROM acc_stations)),
+raw_maintenance AS (SELECT *, row_number() OVER () AS _pos FROM maintenance),
+first_maintenance AS (
+  SELECT * FROM raw_maintenance
+  WHERE maintenance_id IS NOT NULL AND bike_serial_number IS NOT NULL AND station_name IS NOT NULL
+    AND description IS NOT NULL AND date_start IS NOT NULL AND cost IS NOT NULL
+    AND length(rtrim(station_name)) <= 255
+  QUALIFY row_number() OVER (PARTITION BY maintenance_id ORDER BY _pos) = 1),
+acc_maintenance AS (
+  SELECT maintenance_id, bike_serial_number, station_name, description, date_start, date_end, cost
+  FROM first_maintenance
+  WHERE bike_serial_number IN (SELECT bike_serial_number FROM acc_bikes)
+    AND station_name IN (SELECT station_name FROM acc_stations)),
+raw_payments AS (SELECT *, row_number() OVER () AS _pos FROM payments),
+first_payments AS (
+  SELECT * FROM raw_payments
+  WHERE payment_id IS NOT NULL AND rental_id IS NOT NULL AND amount IS NOT NULL AND date IS NOT NULL
+    AND method IS NOT NULL AND length(rtrim(method)) <= 50
+  QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY _pos) = 1),
+acc_payments AS (
+  SELECT payment_id, rental_id, amount, date, method FROM first_payments
+  WHERE rental_id IN (SELECT rental_id FROM acc_rentals)),
+raw_feedbacks AS (SELECT *, row_number() OVER () AS _pos FROM feedbacks),
+first_feedbacks AS (
+  SELECT * FROM raw_feedbacks
+  WHERE feedback_id IS NOT NULL AND rental_id IS NOT NULL AND user_phone IS NOT NULL
+    AND length(rtrim(user_phone)) <= 12 AND (rate IS NULL OR rate BETWEEN 1 AND 5)
+  QUALIFY row_number() OVER (PARTITION BY feedback_id ORDER BY _pos) = 1),
+acc_feedbacks AS (
+  SELECT feedback_id, rental_id, user_phone, rate, comment FROM first_feedbacks
+  WHERE rental_id IN (SELECT rental_id FROM acc_rentals)
+    AND user_phone IN (SELECT user_phone FROM acc_users))
+"""
+
+# Per-table reference SQL of the load reports.
+LOAD_SQL = {name: ACCEPTED_TABLES_SQL + f"SELECT * FROM acc_{name}" for name in
+            ("bike_types", "stations", "users", "bikes", "rentals", "maintenance", "payments", "feedbacks")}
+
+LOAD_ALL_SOURCES_SQL = ACCEPTED_TABLES_SQL + """
+, counts AS (
+  SELECT 'bike_types' AS table_name,
+    (SELECT count(*) FROM acc_bike_types) AS accepted,
+    (SELECT count(*) FROM raw_bike_types WHERE bike_type IS NOT NULL AND hourly_rate IS NOT NULL
+       AND length(rtrim(bike_type)) <= 50) - (SELECT count(DISTINCT bike_type) FROM raw_bike_types
+       WHERE bike_type IS NOT NULL AND hourly_rate IS NOT NULL AND length(rtrim(bike_type)) <= 50) AS ignored,
+    (SELECT count(*) FROM raw_bike_types) AS total
+  UNION ALL
+  SELECT 'stations', (SELECT count(*) FROM acc_stations),
+    (SELECT count(*) FROM raw_stations WHERE station_name IS NOT NULL AND location IS NOT NULL AND capacity IS NOT NULL
+       AND length(rtrim(station_name)) <= 255 AND length(rtrim(location)) <= 255) - (SELECT count(*) FROM first_stations),
+    (SELECT count(*) FROM raw_stations)
+  UNION ALL
+  SELECT 'users', (SELECT count(*) FROM acc_users),
+    (SELECT count(*) FROM raw_users WHERE user_phone IS NOT NULL AND name IS NOT NULL AND _reg IS NOT NULL
+       AND _birth IS NOT NULL AND length(rtrim(user_phone)) <= 12 AND length(rtrim(name)) <= 40
+       AND (email IS NULL OR length(rtrim(email)) <= 100)) - (SELECT count(*) FROM first_users),
+    (SELECT count(*) FROM raw_users)
+  UNION ALL
+  SELECT 'bikes', (SELECT count(*) FROM acc_bikes),
+    (SELECT count(*) FROM raw_bikes WHERE bike_serial_number IS NOT NULL AND bike_type IS NOT NULL
+       AND model IS NOT NULL AND status IS NOT NULL AND length(rtrim(bike_type)) <= 50
+       AND length(rtrim(model)) <= 50 AND length(rtrim(status)) <= 11) - (SELECT count(*) FROM first_bikes),
+    (SELECT count(*) FROM raw_bikes)
+  UNION ALL
+  SELECT 'rentals', (SELECT count(*) FROM acc_rentals),
+    (SELECT count(*) FROM raw_rentals WHERE rental_id IS NOT NULL AND user_phone IS NOT NULL
+       AND bike_serial_number IS NOT NULL AND station_name IS NOT NULL AND start_time IS NOT NULL
+       AND length(rtrim(user_phone)) <= 12 AND length(rtrim(station_name)) <= 255)
+       - (SELECT count(*) FROM first_rentals),
+    (SELECT count(*) FROM raw_rentals)
+  UNION ALL
+  SELECT 'maintenance', (SELECT count(*) FROM acc_maintenance),
+    (SELECT count(*) FROM raw_maintenance WHERE maintenance_id IS NOT NULL AND bike_serial_number IS NOT NULL
+       AND station_name IS NOT NULL AND description IS NOT NULL AND date_start IS NOT NULL AND cost IS NOT NULL
+       AND length(rtrim(station_name)) <= 255) - (SELECT count(*) FROM first_maintenance),
+    (SELECT count(*) FROM raw_maintenance)
+  UNION ALL
+  SELECT 'payments', (SELECT count(*) FROM acc_payments),
+    (SELECT count(*) FROM raw_payments WHERE payment_id IS NOT NULL AND rental_id IS NOT NULL
+       AND amount IS NOT NULL AND date IS NOT NULL AND method IS NOT NULL AND length(rtrim(method)) <= 50)
+       - (SELECT count(*) FROM first_payments),
+    (SELECT count(*) FROM raw_payments)
+  UNION ALL
+  SELECT 'feedbacks', (SELECT count(*) FROM acc_feedbacks),
+    (SELECT count(*) FROM raw_feedbacks WHERE feedback_id IS NOT NULL AND rental_id IS NOT NULL
+       AND user_phone IS NOT NULL AND length(rtrim(user_phone)) <= 12 AND (rate IS NULL OR rate BETWEEN 1 AND 5))
+       - (SELECT count(*) FROM first_feedbacks),
+    (SELECT count(*) FROM raw_feedbacks))
+SELECT table_name, accepted::BIGINT AS accepted, ignored::BIGINT AS ignored,
+       (total - accepted - ignored)::BIGINT AS rejected
+FROM counts
+"""

@@ -227,3 +227,103 @@ def exact_duplicate_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conflicting_key_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return conflicting_key_versions(_raw(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _key_text(col: str) -> str:
+    return f"CAST({col} AS VARCHAR)"
+
+
+def _null_violations_sql() -> str:
+    parts = []
+    for spec in OPERATIONAL:
+        first = spec.columns[0].name
+        for c in spec.required:
+            parts.append(f"SELECT '{spec.name}' AS table_name, {_key_text(first)} AS row_key, '{c}' AS column_name "
+                         f"FROM {spec.name} WHERE {c} IS NULL")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, row_key, column_name, count(*)::BIGINT AS occurrences FROM (\n{body}\n) GROUP BY ALL"
+
+
+_DATE_TEXT_OK = """(CASE
+  WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+    THEN try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%m/%d/%Y')::DATE
+  WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    THEN try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')::DATE END)"""
+
+
+def _type_bound_sql() -> str:
+    parts = []
+    for spec in OPERATIONAL:
+        first = spec.columns[0].name
+        for c in spec.columns:
+            if c.max_len is not None:
+                parts.append(f"SELECT '{spec.name}' AS table_name, {_key_text(first)} AS row_key, '{c.name}' AS column_name, "
+                             f"{c.name} AS value FROM {spec.name} WHERE length(rtrim({c.name})) > {c.max_len}")
+            if c.text_date:
+                parts.append(f"SELECT '{spec.name}', {_key_text(first)}, '{c.name}', {c.name} FROM {spec.name} "
+                             f"WHERE {c.name} IS NOT NULL AND {_DATE_TEXT_OK.format(c=c.name)} IS NULL")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"SELECT table_name, row_key, column_name, value, count(*)::BIGINT AS occurrences FROM (\n{body}\n) "
+            "GROUP BY ALL")
+
+
+def _unique_sql() -> str:
+    parts = []
+    for spec, key in _unique_checks():
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, '{key}' AS key_column, {_key_text(key)} AS value, "
+            f"sum(_n)::BIGINT AS occurrences, count(*)::BIGINT AS distinct_rows "
+            f"FROM (SELECT *, count(*) AS _n FROM {spec.name} WHERE {key} IS NOT NULL GROUP BY ALL) "
+            f"GROUP BY {key} HAVING sum(_n) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _orphans_sql() -> str:
+    parts = []
+    for spec in OPERATIONAL:
+        for fk in spec.foreign_keys:
+            parts.append(
+                f"SELECT '{spec.name}' AS child_table, '{fk.column}' AS child_column, {_key_text(fk.column)} AS value, "
+                f"count(*)::BIGINT AS occurrences FROM {spec.name} WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN "
+                f"(SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL) GROUP BY {fk.column}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _exact_duplicates_sql() -> str:
+    parts = [f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {s.name})::BIGINT AS rows, "
+             f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {s.name}))::BIGINT AS distinct_rows" for s in OPERATIONAL]
+    return "SELECT *, rows - distinct_rows AS surplus FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+def _conflicting_sql() -> str:
+    parts = []
+    for spec in OPERATIONAL:
+        key = spec.columns[0].name
+        others = [c.name for c in spec.columns[1:]]
+        flags = ", ".join(
+            f"CASE WHEN count(DISTINCT coalesce('v:' || CAST({c} AS VARCHAR), 'n')) > 1 THEN '{c}' END" for c in others)
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, {_key_text(key)} AS row_key, count(*)::BIGINT AS versions, "
+            f"list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS columns_differing "
+            f"FROM (SELECT DISTINCT * FROM {spec.name}) GROUP BY {key} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_VIOLATIONS_SQL = _null_violations_sql()
+TYPE_BOUND_VIOLATIONS_SQL = _type_bound_sql()
+USER_DATE_PARSE_SQL = f"""
+SELECT column_name, raw_text, {_DATE_TEXT_OK.format(c="raw_text")} AS parsed,
+       {_DATE_TEXT_OK.format(c="raw_text")} IS NOT NULL AS ok
+FROM (SELECT DISTINCT 'registration_date' AS column_name, registration_date AS raw_text FROM users
+      UNION SELECT DISTINCT 'birth_date', birth_date FROM users)
+"""
+UNIQUE_VIOLATIONS_SQL = _unique_sql()
+ORPHAN_ROWS_SQL = _orphans_sql()
+FEEDBACK_RATE_VIOLATIONS_SQL = """
+SELECT feedback_id, rate, count(*)::BIGINT AS occurrences FROM feedbacks
+WHERE rate IS NOT NULL AND (rate < 1 OR rate > 5) GROUP BY ALL
+"""
+EXACT_DUPLICATE_ROWS_SQL = _exact_duplicates_sql()
+CONFLICTING_KEY_VERSIONS_SQL = _conflicting_sql()

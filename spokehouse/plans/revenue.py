@@ -119,3 +119,43 @@ def revenue_by_station_quarter_job(spark, base_dir):
 def top_users_by_spend_job(spark, base_dir):
     a = _acc(spark, base_dir)
     return top_users_by_spend(a["rentals"], a["payments"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql():
+    from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
+
+    per = ", per AS (SELECT rental_id, sum(amount) AS paid, count(*) AS payments FROM acc_payments GROUP BY 1)\n"
+    q = {}
+    q["payment_reconciliation"] = A + per + """
+SELECT r.rental_id, r.total_price AS price, coalesce(p.paid, 0)::DECIMAL(20,2) AS paid,
+  coalesce(p.payments, 0)::BIGINT AS payments, (coalesce(p.paid, 0) - r.total_price)::DECIMAL(21,2) AS difference,
+  CASE WHEN r.total_price IS NULL THEN 'unpriced' WHEN coalesce(p.paid, 0) = r.total_price THEN 'match'
+       WHEN coalesce(p.paid, 0) < r.total_price THEN 'under' ELSE 'over' END AS status
+FROM acc_rentals r LEFT JOIN per p USING (rental_id) WHERE r.total_price IS NOT NULL OR p.payments IS NOT NULL"""
+    q["unpaid_rentals"] = A + """
+SELECT rental_id, user_phone, station_name, end_time, total_price FROM acc_rentals
+WHERE end_time IS NOT NULL AND total_price > 0 AND rental_id NOT IN (SELECT rental_id FROM acc_payments)"""
+    q["duplicate_payment_candidates"] = A + """
+SELECT rental_id, amount, count(*)::BIGINT AS payments, min(date) AS first_date, max(date) AS last_date
+FROM acc_payments WHERE amount > 0 GROUP BY ALL HAVING count(*) >= 2"""
+    q["revenue_by_month"] = A + """
+SELECT year(date)::INT AS year, month(date)::INT AS month, count(*)::BIGINT AS payments,
+  coalesce(sum(amount) FILTER (WHERE amount > 0), 0)::DECIMAL(20,2) AS gross,
+  coalesce(sum(amount) FILTER (WHERE amount < 0), 0)::DECIMAL(20,2) AS refunds,
+  sum(amount)::DECIMAL(20,2) AS net
+FROM acc_payments GROUP BY ALL"""
+    q["revenue_by_station_quarter"] = A + """
+SELECT year(r.start_time)::INT AS year, quarter(r.start_time)::INT AS quarter, r.station_name,
+  sum(p.amount)::DECIMAL(20,2) AS net, count(DISTINCT p.rental_id)::BIGINT AS paid_rentals
+FROM acc_payments p JOIN acc_rentals r USING (rental_id) GROUP BY ALL"""
+    q["top_users_by_spend"] = A + """
+SELECT (row_number() OVER (ORDER BY net_paid DESC, user_phone))::INT AS rank, user_phone, net_paid FROM (
+  SELECT r.user_phone, sum(p.amount)::DECIMAL(20,2) AS net_paid
+  FROM acc_payments p JOIN acc_rentals r USING (rental_id) GROUP BY 1)
+QUALIFY rank <= 100"""
+    return q
+
+
+REFERENCE_SQL = _sql()

@@ -377,3 +377,133 @@ def overlapping_bike_rentals_job(spark, base_dir):
 
 def open_rentals_as_of_job(spark, base_dir, as_of: dt.datetime = AS_OF_MOMENT):
     return open_rentals_as_of(_acc(spark, base_dir, "rentals")["rentals"], as_of)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql():
+    from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
+    from spokehouse.plans.warehouse_jobs import round_us_to_minutes_sql as rnd
+
+    r = ", r AS (SELECT *, epoch_us(end_time) - epoch_us(start_time) AS _us FROM acc_rentals)\n"
+    closed_min = "(CASE WHEN end_time IS NOT NULL THEN _us / 60000000.0 END)"
+    age = ("(year(start_time::DATE) - year(birth_date) - CASE WHEN month(start_time::DATE) < month(birth_date) "
+           "OR (month(start_time::DATE) = month(birth_date) AND day(start_time::DATE) < day(birth_date)) "
+           "THEN 1 ELSE 0 END)")
+    band = (f"CASE WHEN {age} >= 65 THEN '65+' WHEN {age} >= 55 THEN '55-64' WHEN {age} >= 45 THEN '45-54' "
+            f"WHEN {age} >= 35 THEN '35-44' WHEN {age} >= 25 THEN '25-34' WHEN {age} >= 18 THEN '18-24' "
+            "ELSE 'under 18' END")
+    q = {}
+    q["user_lifetime_totals"] = A + r + f"""
+SELECT user_phone, count(*)::BIGINT AS rentals, count(end_time)::BIGINT AS closed_rentals,
+  {rnd("sum(_us)")}::BIGINT AS total_minutes, sum(total_price)::DECIMAL(20,2) AS total_price,
+  min(start_time) AS first_start, max(start_time) AS last_start
+FROM r GROUP BY user_phone"""
+    q["user_station_affinity"] = A + """
+, per AS (SELECT user_phone, station_name, count(*) AS n FROM acc_rentals GROUP BY ALL),
+ranked AS (SELECT *, sum(n) OVER (PARTITION BY user_phone) AS total,
+  row_number() OVER (PARTITION BY user_phone ORDER BY n DESC, station_name) AS rn FROM per)
+SELECT user_phone, station_name AS home_station, n::BIGINT AS rentals_there, (n / total)::DOUBLE AS share
+FROM ranked WHERE rn = 1"""
+    q["time_to_first_rental"] = A + """
+SELECT u.user_phone, u.registration_date, min(r.start_time) AS first_start,
+  (min(r.start_time)::DATE - u.registration_date)::INT AS days_to_first
+FROM acc_users u JOIN acc_rentals r USING (user_phone) GROUP BY u.user_phone, u.registration_date"""
+    q["inactive_users_as_of"] = A + """
+SELECT u.user_phone, max(r.start_time) AS last_start, (DATE '2024-12-31' - max(r.start_time)::DATE)::INT AS days_inactive
+FROM acc_users u LEFT JOIN acc_rentals r USING (user_phone) GROUP BY u.user_phone
+HAVING max(r.start_time) IS NULL OR DATE '2024-12-31' - max(r.start_time)::DATE >= 90"""
+    q["registration_trend"] = A + """
+SELECT month, new_users, (sum(new_users) OVER (ORDER BY month))::BIGINT AS cumulative_users
+FROM (SELECT date_trunc('month', registration_date)::DATE AS month, count(*)::BIGINT AS new_users
+      FROM acc_users GROUP BY 1)"""
+    q["user_cohort_retention"] = A + """
+, c AS (SELECT user_phone, date_trunc('month', registration_date)::DATE AS cohort_month FROM acc_users),
+sz AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM c GROUP BY 1),
+act AS (SELECT DISTINCT user_phone, date_trunc('month', start_time)::DATE AS m FROM acc_rentals),
+j AS (SELECT c.cohort_month, ((year(m) - year(c.cohort_month)) * 12 + month(m) - month(c.cohort_month))::INT
+        AS months_since, act.user_phone FROM act JOIN c USING (user_phone))
+SELECT cohort_month, months_since, count(DISTINCT user_phone)::BIGINT AS active_users, cohort_size
+FROM j JOIN sz USING (cohort_month) WHERE months_since >= 0 GROUP BY ALL"""
+    q["user_age_band_usage"] = A + r + f"""
+SELECT {band} AS age_band, count(*)::BIGINT AS rentals, count(DISTINCT user_phone)::BIGINT AS riders,
+  avg({closed_min})::DOUBLE AS mean_minutes
+FROM r JOIN acc_users USING (user_phone) GROUP BY 1"""
+    q["user_trip_chains"] = A + """
+, r AS (SELECT user_phone, rental_id, start_time,
+          CASE WHEN end_time IS NULL OR end_time < start_time THEN start_time ELSE end_time END AS reach
+        FROM acc_rentals),
+p AS (SELECT *, max(reach) OVER (PARTITION BY user_phone ORDER BY start_time, rental_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r),
+f AS (SELECT *, sum(CASE WHEN prior IS NULL OR start_time > prior + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY user_phone ORDER BY start_time, rental_id ROWS UNBOUNDED PRECEDING) AS chain FROM p)
+SELECT user_phone, min(start_time) AS chain_start, max(reach) AS chain_end, count(*)::BIGINT AS rentals
+FROM f GROUP BY user_phone, chain"""
+    q["station_daily_activity"] = A + """
+SELECT station_name, start_time::DATE AS date, count(*)::BIGINT AS rentals,
+  count(DISTINCT user_phone)::BIGINT AS distinct_users, count(*) FILTER (WHERE end_time IS NULL)::BIGINT AS open_rentals,
+  sum(total_price)::DECIMAL(20,2) AS revenue
+FROM acc_rentals GROUP BY ALL"""
+    q["stations_without_rentals"] = A + """
+SELECT s.station_name, s.capacity, max(r.start_time) AS last_start
+FROM acc_stations s LEFT JOIN acc_rentals r USING (station_name)
+GROUP BY s.station_name, s.capacity HAVING count(*) FILTER (WHERE year(r.start_time) = 2024) = 0"""
+    q["top_stations_per_quarter"] = A + """
+SELECT year, quarter, rank, station_name, rentals FROM (
+  SELECT *, (row_number() OVER (PARTITION BY year, quarter ORDER BY rentals DESC, station_name))::INT AS rank
+  FROM (SELECT year(start_time)::INT AS year, quarter(start_time)::INT AS quarter, station_name,
+          count(*)::BIGINT AS rentals FROM acc_rentals GROUP BY ALL)) WHERE rank <= 10"""
+    q["station_peak_concurrency"] = A + """
+, rides AS (SELECT rental_id, station_name, start_time::DATE AS date, start_time, end_time FROM acc_rentals
+            WHERE end_time IS NOT NULL AND end_time >= start_time),
+ev AS (SELECT station_name, date, rental_id, start_time AS t, 1 AS kind, 1 AS delta FROM rides
+       UNION ALL SELECT station_name, date, rental_id, end_time, 0, -1 FROM rides),
+run AS (SELECT station_name, date, sum(delta) OVER (PARTITION BY station_name, date ORDER BY t, kind, rental_id
+          ROWS UNBOUNDED PRECEDING) AS open_now FROM ev),
+pk AS (SELECT station_name, date, greatest(max(open_now), 0)::BIGINT AS peak FROM run GROUP BY ALL)
+SELECT pk.station_name, pk.date, pk.peak, s.capacity,
+  CASE WHEN s.capacity <> 0 THEN pk.peak / s.capacity END::DOUBLE AS peak_ratio
+FROM pk LEFT JOIN acc_stations s USING (station_name)"""
+    q["hourly_demand_profile"] = A + """
+SELECT isodow(start_time)::INT AS weekday, hour(start_time)::INT AS hour, count(*)::BIGINT AS rentals,
+  (count(*) / sum(count(*)) OVER ())::DOUBLE AS share
+FROM acc_rentals GROUP BY ALL"""
+    q["weekend_weekday_split"] = A + r + f"""
+SELECT year(start_time::DATE)::INT AS year, quarter(start_time::DATE)::INT AS quarter,
+  isodow(start_time::DATE) IN (5, 6) AS is_weekend, count(*)::BIGINT AS rentals, avg({closed_min})::DOUBLE AS mean_minutes
+FROM r GROUP BY ALL"""
+    q["rental_duration_histogram"] = A + r + """
+SELECT (CASE WHEN _us >= 14400000000 THEN 240 ELSE floor(_us / 300000000.0) * 5 END)::INT AS bin_start,
+  count(*)::BIGINT AS rentals
+FROM r WHERE end_time IS NOT NULL GROUP BY 1"""
+    q["duration_percentiles_by_station"] = A + r + """
+, m AS (SELECT station_name, rental_id, _us / 60000000.0 AS minutes FROM r WHERE end_time IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY station_name ORDER BY minutes, rental_id) AS pos,
+        count(*) OVER (PARTITION BY station_name) AS n FROM m)
+SELECT station_name, n::BIGINT AS rides,
+  max(minutes) FILTER (WHERE pos = greatest(1, (n * 50 + 99) // 100))::DOUBLE AS p50,
+  max(minutes) FILTER (WHERE pos = greatest(1, (n * 90 + 99) // 100))::DOUBLE AS p90,
+  max(minutes) FILTER (WHERE pos = greatest(1, (n * 99 + 99) // 100))::DOUBLE AS p99
+FROM p GROUP BY station_name, n"""
+    q["bike_usage_monthly"] = A + r + f"""
+SELECT bike_serial_number, year(start_time)::INT AS year, month(start_time)::INT AS month, count(*)::BIGINT AS rentals,
+  {rnd("sum(CASE WHEN end_time IS NOT NULL THEN _us END)")}::BIGINT AS ridden_minutes
+FROM r GROUP BY ALL"""
+    q["bike_idle_days"] = A + """
+SELECT b.bike_serial_number, max(r.end_time) AS last_end, (DATE '2024-12-31' - max(r.end_time)::DATE)::INT AS idle_days
+FROM acc_bikes b LEFT JOIN acc_rentals r ON r.bike_serial_number = b.bike_serial_number AND r.end_time IS NOT NULL
+GROUP BY b.bike_serial_number"""
+    q["overlapping_bike_rentals"] = A + """
+, c AS (SELECT * FROM acc_rentals WHERE end_time IS NOT NULL AND end_time >= start_time)
+SELECT a.bike_serial_number, a.rental_id AS rental_id_a, b.rental_id AS rental_id_b,
+  ((epoch_us(least(a.end_time, b.end_time)) - epoch_us(greatest(a.start_time, b.start_time))) // 1000000)::BIGINT
+    AS overlap_seconds
+FROM c a JOIN c b ON a.bike_serial_number = b.bike_serial_number AND a.rental_id < b.rental_id
+WHERE a.start_time < b.end_time AND b.start_time < a.end_time"""
+    q["open_rentals_as_of"] = A + """
+SELECT rental_id, user_phone, bike_serial_number, station_name, start_time, end_time FROM acc_rentals
+WHERE start_time <= TIMESTAMP '2024-07-01 08:00:00' AND (end_time IS NULL OR end_time > TIMESTAMP '2024-07-01 08:00:00')"""
+    return q
+
+
+REFERENCE_SQL = _sql()

@@ -243,3 +243,71 @@ def etl_resume_after_stop(spark, base_dir, stop_after: str = "fact_rentals"):
     etl.run_refresh(tables, ops_store, wh, "run1", as_of=FIXED_AS_OF, strict=True, steps=done)
     etl.run_refresh(tables, ops_store, wh, "run1", as_of=FIXED_AS_OF, strict=True)
     return etl.orphan_counts(wh)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Surrogate ids are open, so only id-free results get reference SQL.  Minutes
+# are rounded half away from zero with integer arithmetic on microseconds.
+
+def round_us_to_minutes_sql(us: str) -> str:
+    return (f"(CASE WHEN {us} IS NULL THEN NULL WHEN {us} >= 0 THEN ({us} + 30000000) // 60000000 "
+            f"ELSE -((-({us}) + 30000000) // 60000000) END)")
+
+
+_KEPT_FACTS_SQL = loads.ACCEPTED_TABLES_SQL + f"""
+, kept_rentals AS (
+  SELECT r.*, epoch_us(r.end_time) - epoch_us(r.start_time) AS _us
+  FROM acc_rentals r JOIN acc_bikes b USING (bike_serial_number)
+  WHERE year(r.start_time) = {DEFAULT_YEAR} AND b.status IN ('available')),
+kept_jobs AS (
+  SELECT m.*, (m.date_end - m.date_start) AS _days FROM acc_maintenance m WHERE year(m.date_start) = {DEFAULT_YEAR}),
+all_dates AS (
+  SELECT DISTINCT start_time::DATE AS d FROM acc_rentals UNION SELECT DISTINCT date_start FROM acc_maintenance)
+"""
+
+REPORT_RENTALS_SQL = _KEPT_FACTS_SQL + f"""
+SELECT {DEFAULT_YEAR} AS year, quarter(start_time)::INT AS quarter, station_name,
+       count(*)::BIGINT AS rental_count, count(DISTINCT user_phone)::BIGINT AS distinct_users,
+       sum({round_us_to_minutes_sql("_us")})::BIGINT AS total_minutes,
+       avg({round_us_to_minutes_sql("_us")})::DOUBLE AS mean_minutes
+FROM kept_rentals GROUP BY ALL
+"""
+
+REPORT_MAINTENANCE_SQL = _KEPT_FACTS_SQL + f"""
+SELECT {DEFAULT_YEAR} AS year, quarter(date_start)::INT AS quarter, station_name,
+       count(*)::BIGINT AS job_count, count(DISTINCT bike_serial_number)::BIGINT AS distinct_bikes,
+       sum(_days)::BIGINT AS total_days, avg(_days)::DOUBLE AS mean_days
+FROM kept_jobs GROUP BY ALL
+"""
+
+_FIRST_RUN_SQL = """
+, first_run AS (
+  SELECT 'dim_users' AS table_name, (SELECT count(*) FROM acc_users) AS n, 1 AS o UNION ALL
+  SELECT 'dim_bike_types', (SELECT count(*) FROM acc_bike_types), 2 UNION ALL
+  SELECT 'dim_bikes', (SELECT count(*) FROM acc_bikes), 3 UNION ALL
+  SELECT 'dim_stations', (SELECT count(*) FROM acc_stations), 4 UNION ALL
+  SELECT 'dim_time', (SELECT count(*) FROM all_dates), 5 UNION ALL
+  SELECT 'fact_rentals', (SELECT count(*) FROM kept_rentals), 6 UNION ALL
+  SELECT 'fact_maintenance', (SELECT count(*) FROM kept_jobs), 7)
+"""
+
+ETL_INCREMENTAL_RUN_SQL = _KEPT_FACTS_SQL + _FIRST_RUN_SQL + """
+SELECT table_name, n::BIGINT AS first_run_added,
+  (CASE table_name
+     WHEN 'fact_rentals' THEN (SELECT count(*) FROM kept_rentals WHERE _us IS NULL OR _us % 60000000 <> 0)
+     WHEN 'fact_maintenance' THEN (SELECT count(*) FROM kept_jobs WHERE _days IS NULL)
+     ELSE 0 END)::BIGINT AS second_run_added
+FROM first_run
+"""
+
+ETL_STRICT_RERUN_SQL = _KEPT_FACTS_SQL + _FIRST_RUN_SQL + """
+SELECT table_name, n::BIGINT AS first_run_added, 0::BIGINT AS second_run_added FROM first_run
+"""
+
+ETL_RESUME_AFTER_STOP_SQL = _KEPT_FACTS_SQL + _FIRST_RUN_SQL + """
+SELECT table_name, n::BIGINT AS row_count, 0::BIGINT AS orphan_rows FROM first_run
+"""
+
+IMPORT_OPERATIONAL_SNAPSHOT_SQL = loads.ACCEPTED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, count(*)::BIGINT AS row_count, "
+    f"count(DISTINCT {s.columns[0].name})::BIGINT AS distinct_keys FROM acc_{s.name}" for s in OPERATIONAL)
