@@ -80,7 +80,8 @@ def refresh_warehouse(ops: dict[str, DataFrame], warehouse: TableStore, run_id:
     """
     result = RefreshResult(run_id)
     for spec in WAREHOUSE:
-        warehouse.ensure(spec)
+        if spec.name not in steps:
+            warehouse.ensure(spec)
     read = warehouse.read
     if "dim_users" in steps:
         _append_keyed(warehouse, DIM_USERS, new_dim_users(ops["users"], read(DIM_USERS)), run_id, result)

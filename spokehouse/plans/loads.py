@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,15 +151,19 @@ def load_table(raw: DataFrame, spec: TableSpec, store: TableStore, batch_id: str
     """Load one raw export into ``store``: append accepted rows, quarantine rejected ones."""
     existing = store.read(spec)
     parents = {p: store.read(OPERATIONAL_BY_NAME[p]) for p in spec.parents}
-    classified = stage(classify(raw, spec, parents, existing), f"classified-{spec.name}")
-    counts = {r[STATUS]: r["n"] for r in classified.groupBy(STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
-    rejected = counts.get(REJECTED, 0)
-    if strict and rejected:
-        raise LoadRejected(f"{spec.name}: {rejected} rejected rows")
-    if rejected:
-        quarantine = rejected_rows(classified).drop(STATUS).withColumnRenamed(REASON, "reason")
-        store.append(quarantine, None, batch_id, name=f"{spec.name}_rejected")
-    store.append(accepted_rows(classified, spec), spec, batch_id)
+    # Deterministic, so a lost cached block is recomputed to the same rows.
+    classified = classify(raw, spec, parents, existing).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r[STATUS]: r["n"] for r in classified.groupBy(STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
+        rejected = counts.get(REJECTED, 0)
+        if strict and rejected:
+            raise LoadRejected(f"{spec.name}: {rejected} rejected rows")
+        if rejected:
+            quarantine = rejected_rows(classified).drop(STATUS).withColumnRenamed(REASON, "reason")
+            store.append(quarantine, None, batch_id, name=f"{spec.name}_rejected")
+        store.append(accepted_rows(classified, spec), spec, batch_id)
+    finally:
+        classified.unpersist()
     return LoadCounts(spec.name, counts.get(ACCEPTED, 0), counts.get(IGNORED, 0), rejected)
 
 

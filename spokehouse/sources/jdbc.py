@@ -13,21 +13,21 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
               num_partitions: int = 8) -> DataFrame:
     """Read a table over JDBC, in parallel ranges of an integer key when given.
 
-    Range bounds come from the table's own min and max of that key, so every
-    row falls in exactly one range whatever the split.  Timestamps are read
-    as wall-clock ``timestamp_ntz``.  With a spec, columns are cast to the
-    declared types.
+    Range bounds come from the table's own min and max of that key (an
+    aggregate pushed down to the database), so every row falls in exactly one
+    range whatever the split.  Timestamps are read as wall-clock
+    ``timestamp_ntz``.  With a spec, columns are cast to the declared types.
     """
     props = dict(properties or {})
     reader = spark.read.option("preferTimestampNTZ", True)
     if partition_column:
-        bounds = reader.jdbc(url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
-                             properties=props).first()
-        lo, hi = bounds["LO"] if "LO" in bounds else bounds[0], bounds["HI"] if "HI" in bounds else bounds[1]
+        whole = reader.option("pushDownAggregate", True).jdbc(url, table, properties=props)
+        key = {c.lower(): c for c in whole.columns}[partition_column.lower()]
+        lo, hi = whole.agg(F.min(F.col(key)), F.max(F.col(key))).first()
         if lo is None:
             df = reader.jdbc(url, table, properties=props)
         else:
-            df = reader.jdbc(url, table, column=partition_column, lowerBound=int(lo), upperBound=int(hi) + 1,
+            df = reader.jdbc(url, table, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
                              numPartitions=max(1, num_partitions), properties=props)
     else:
         df = reader.jdbc(url, table, properties=props)

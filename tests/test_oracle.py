@@ -1,0 +1,59 @@
+"""Every query with reference SQL gives the same rows in Spark and DuckDB over the same Parquet files."""
+
+import pytest
+from compare import data_dir, diff, duckdb_rows
+
+from spokehouse.plans import fleet, history, loads, profiling, revenue, usage, warehouse_jobs
+
+CASES = {
+    "load_bike_types": (warehouse_jobs.load_bike_types, loads.LOAD_SQL["bike_types"]),
+    "load_stations": (warehouse_jobs.load_stations, loads.LOAD_SQL["stations"]),
+    "load_users": (warehouse_jobs.load_users, loads.LOAD_SQL["users"]),
+    "load_bikes": (warehouse_jobs.load_bikes, loads.LOAD_SQL["bikes"]),
+    "load_rentals": (warehouse_jobs.load_rentals, loads.LOAD_SQL["rentals"]),
+    "load_maintenance": (warehouse_jobs.load_maintenance, loads.LOAD_SQL["maintenance"]),
+    "load_payments": (warehouse_jobs.load_payments, loads.LOAD_SQL["payments"]),
+    "load_feedbacks": (warehouse_jobs.load_feedbacks, loads.LOAD_SQL["feedbacks"]),
+    "load_all_sources": (warehouse_jobs.load_all_sources, loads.LOAD_ALL_SOURCES_SQL),
+    "import_operational_snapshot": (warehouse_jobs.import_operational_snapshot,
+                                    warehouse_jobs.IMPORT_OPERATIONAL_SNAPSHOT_SQL),
+    "report_rentals": (warehouse_jobs.report_rentals, warehouse_jobs.REPORT_RENTALS_SQL),
+    "report_maintenance": (warehouse_jobs.report_maintenance, warehouse_jobs.REPORT_MAINTENANCE_SQL),
+    "etl_incremental_run": (warehouse_jobs.etl_incremental_run, warehouse_jobs.ETL_INCREMENTAL_RUN_SQL),
+    "etl_strict_rerun": (warehouse_jobs.etl_strict_rerun, warehouse_jobs.ETL_STRICT_RERUN_SQL),
+    "etl_resume_after_stop": (warehouse_jobs.etl_resume_after_stop, warehouse_jobs.ETL_RESUME_AFTER_STOP_SQL),
+    "null_violations": (profiling.null_violations_job, profiling.NULL_VIOLATIONS_SQL),
+    "type_bound_violations": (profiling.type_bound_violations_job, profiling.TYPE_BOUND_VIOLATIONS_SQL),
+    "user_date_parse": (profiling.user_date_parse_job, profiling.USER_DATE_PARSE_SQL),
+    "unique_violations": (profiling.unique_violations_job, profiling.UNIQUE_VIOLATIONS_SQL),
+    "orphan_rows": (profiling.orphan_rows_job, profiling.ORPHAN_ROWS_SQL),
+    "feedback_rate_violations": (profiling.feedback_rate_violations_job, profiling.FEEDBACK_RATE_VIOLATIONS_SQL),
+    "exact_duplicate_rows": (profiling.exact_duplicate_rows_job, profiling.EXACT_DUPLICATE_ROWS_SQL),
+    "conflicting_key_versions": (profiling.conflicting_key_versions_job, profiling.CONFLICTING_KEY_VERSIONS_SQL),
+    "merge_rental_corrections": (history.merge_rental_corrections_job, history.REFERENCE_SQL["merge_rental_corrections"]),
+    "late_arrivals": (history.late_arrivals_job, history.REFERENCE_SQL["late_arrivals"]),
+}
+for _name, _sql in usage.REFERENCE_SQL.items():
+    CASES[_name] = (getattr(usage, f"{_name}_job"), _sql)
+for _name, _sql in revenue.REFERENCE_SQL.items():
+    CASES[_name] = (getattr(revenue, f"{_name}_job"), _sql)
+for _name, _sql in fleet.REFERENCE_SQL.items():
+    CASES[_name] = (getattr(fleet, f"{_name}_job"), _sql)
+
+# The refresh runs write twice; they are checked at one scale to keep the suite short.
+SLOW = {"etl_incremental_run", "etl_strict_rerun", "etl_resume_after_stop", "import_operational_snapshot"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, scale, name):
+    if name in SLOW and scale != "sf0.001":
+        pytest.skip("checked at sf0.001")
+    fn, sql = CASES[name]
+    base = data_dir(scale)
+    df = fn(spark, base)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(sql, base)
+    assert list(df.columns) == cols
+    problem = diff(got, want)
+    assert not problem, problem
