@@ -21,6 +21,7 @@ from spokehouse.operators.ordered import running
 from spokehouse.operators.scd import scd2_merge
 from spokehouse.plans.loads import ACCEPTED, STATUS, classify, typed
 from spokehouse.sources.raw import SRC_POS, drop_order
+from spokehouse.sources.store import stage
 from spokehouse.specs import BIKE_TYPES, BIKES, RENTALS, USERS, TableSpec
 
 CHANGE_DATE = dt.date(2024, 6, 30)
@@ -57,6 +58,7 @@ def dim_users_history(users_raw: DataFrame, as_of: dt.date = CHANGE_DATE) -> Dat
         "user_phone", "name", "email", F.lit(True).alias("is_current"),
         F.col("registration_date").alias("start_date"), F.lit(None).cast("date").alias("end_date")),
         "user_id", accepted.sparkSession.createDataFrame([], "user_id long")).select(*cols)
+    initial = stage(initial, "history-users")
     changes = later_versions(classified, passes_row_rules(users_raw, USERS), USERS)
     merged = scd2_merge(initial, changes, "user_phone", ["name", "email"], as_of)
     return _with_version_ids(merged, "user_id", cols)
@@ -73,6 +75,7 @@ def dim_bikes_status_history(bikes_raw: DataFrame, bike_types_raw: DataFrame,
         "bike_serial_number", "bike_type", "model", "status", F.lit(True).alias("is_current"),
         F.lit(valid_from).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date")),
         "bike_id", accepted.sparkSession.createDataFrame([], "bike_id long")).select(*cols)
+    initial = stage(initial, "history-bikes")
     known_types = types.select(F.col("bike_type").alias("_t"))
     valid = passes_row_rules(bikes_raw, BIKES)
     valid = valid.join(known_types, valid["bike_type"] == known_types["_t"], "left_semi")

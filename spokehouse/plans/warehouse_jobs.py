@@ -140,7 +140,7 @@ def dim_bike_types(spark, base_dir):
 
 
 def dim_bikes(spark, base_dir, as_of: dt.date = FIXED_AS_OF):
-    ops = accepted(spark, base_dir, ("bikes",), materialise=True)
+    ops = accepted(spark, base_dir, ("bikes",))
     e = _empty(spark, DIM_BIKE_TYPES)
     types = add_ids(new_dim_bike_types(ops["bike_types"], e), DIM_BIKE_TYPES, e)
     eb = _empty(spark, DIM_BIKES)
