@@ -87,6 +87,29 @@ def top_users_by_spend(rentals: DataFrame, payments: DataFrame, top: int = 100)
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "user_phone", "net_paid")
 
 
+def tariff_price_audit(rentals: DataFrame, bikes: DataFrame, bike_types: DataFrame) -> DataFrame:
+    """Per bike type: rides, charged prices, the hourly tariff applied to exact ride time, and the mean gap.
+
+    A ride's tariff is the type's hourly rate times exact elapsed hours,
+    rounded half away from zero to cents, in exact decimal arithmetic.
+    """
+    from spokehouse.functions import elapsed_seconds
+
+    rides = rentals.filter(F.col("end_time").isNotNull() & F.col("total_price").isNotNull()
+                           & (F.col("end_time") >= F.col("start_time")))
+    typed = bikes.select("bike_serial_number", "bike_type").join(
+        bike_types.select("bike_type", "hourly_rate"), "bike_type")
+    j = rides.join(typed, "bike_serial_number")
+    tariff = F.round(F.col("hourly_rate") * elapsed_seconds("start_time", "end_time") / F.lit(3600), 2)
+    j = j.withColumn("_tariff", tariff.cast("decimal(20,2)"))
+    return j.groupBy("bike_type").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum("total_price").cast(MONEY_SUM).alias("charged"),
+        F.sum("_tariff").cast(MONEY_SUM).alias("tariff"),
+        F.avg((F.col("total_price") - F.col("_tariff")).cast("double")).alias("mean_difference"),
+    )
+
+
 # ------------------------------------------------------------ job entry points
 
 def _acc(spark, base_dir):
@@ -116,6 +139,11 @@ def revenue_by_station_quarter_job(spark, base_dir):
     return revenue_by_station_quarter(a["rentals"], a["payments"])
 
 
+def tariff_price_audit_job(spark, base_dir):
+    a = accepted(spark, base_dir, ("rentals",))
+    return tariff_price_audit(a["rentals"], a["bikes"], a["bike_types"])
+
+
 def top_users_by_spend_job(spark, base_dir):
     a = _acc(spark, base_dir)
     return top_users_by_spend(a["rentals"], a["payments"])
@@ -155,6 +183,16 @@ SELECT (row_number() OVER (ORDER BY net_paid DESC, user_phone))::INT AS rank, us
   SELECT r.user_phone, sum(p.amount)::DECIMAL(20,2) AS net_paid
   FROM acc_payments p JOIN acc_rentals r USING (rental_id) GROUP BY 1)
 QUALIFY rank <= 100"""
+    q["tariff_price_audit"] = A + """
+, rides AS (
+  SELECT r.total_price, b.bike_type,
+    (t.hourly_rate * 100)::HUGEINT * (epoch_us(r.end_time) - epoch_us(r.start_time)) AS _cent_us
+  FROM acc_rentals r JOIN acc_bikes b USING (bike_serial_number) JOIN acc_bike_types t USING (bike_type)
+  WHERE r.end_time IS NOT NULL AND r.total_price IS NOT NULL AND r.end_time >= r.start_time),
+t AS (SELECT *, (((_cent_us + 1800000000) // 3600000000)::DECIMAL(20,0) / 100)::DECIMAL(20,2) AS tariff FROM rides)
+SELECT bike_type, count(*)::BIGINT AS rides, sum(total_price)::DECIMAL(20,2) AS charged,
+  sum(tariff)::DECIMAL(20,2) AS tariff, avg((total_price - tariff)::DOUBLE) AS mean_difference
+FROM t GROUP BY 1"""
     return q
 
 

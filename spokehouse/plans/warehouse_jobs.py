@@ -108,6 +108,26 @@ def load_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_counts_frame(spark, counts)
 
 
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all exports into a fresh store, then count quarantined rows per table and reason.
+
+    A row failing several rules carries all its reasons, joined by '; '.
+    """
+    from functools import reduce
+
+    store = TableStore(spark, scratch_path(spark, "operational"))
+    loads.load_sources(raw(spark, base_dir), store, "load")
+    parts = []
+    for spec in OPERATIONAL:
+        q = store.read_any(f"{spec.name}_rejected")
+        if q is not None:
+            parts.append(q.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(spec.name).alias("table_name"), "reason", "rows"))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, reason string, rows bigint")
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def import_operational_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the operational store, then read every table back with declared types as temp views.
 
