@@ -56,6 +56,7 @@ def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | No
 
     ``raw`` carries the file-order columns; ``parents`` maps a parent table
     name to its accepted rows; ``existing`` is the target's current content.
+    Both hold unique keys, as every load leaves them.
     """
     parents = parents or {}
     rows = raw.withColumn(REASON, failure_reasons(spec))
@@ -64,9 +65,12 @@ def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | No
 
     key = spec.key
     if existing is not None:
-        known = existing.select(F.col(key).alias("_known")).distinct()
-        in_target = valid.join(known, valid[key] == known["_known"], "left_semi").withColumn(STATUS, F.lit(IGNORED))
-        valid = valid.join(known, valid[key] == known["_known"], "left_anti")
+        # Keys of the target are unique, so a plain left join marks the rows it already holds.
+        known = existing.select(F.col(key).alias("_known"), F.lit(True).alias("_in_target"))
+        marked = valid.join(known, valid[key] == known["_known"], "left").drop("_known")
+        in_target = marked.filter(F.col("_in_target").isNotNull()).drop("_in_target") \
+            .withColumn(STATUS, F.lit(IGNORED))
+        valid = marked.filter(F.col("_in_target").isNull()).drop("_in_target")
     else:
         in_target = None
 
@@ -79,7 +83,7 @@ def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | No
         f = flag_first(kept, [ucol], "_uniq_first", nulls_first=True)
         conflict = ~F.col("_uniq_first")
         if existing is not None:
-            taken = existing.filter(F.col(ucol).isNotNull()).select(F.col(ucol).alias("_taken")).distinct()
+            taken = existing.filter(F.col(ucol).isNotNull()).select(F.col(ucol).alias("_taken"))
             f = f.join(taken, f[ucol] == taken["_taken"], "left").withColumn("_in_target", F.col("_taken").isNotNull()).drop("_taken")
             conflict = conflict | F.col("_in_target")
             f = f.withColumn(REASON, F.when(conflict, F.lit(f"duplicate {ucol}"))).drop("_uniq_first", "_in_target")
@@ -92,7 +96,8 @@ def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | No
         parent = parents.get(fk.parent)
         if parent is None:
             continue
-        pk = parent.select(F.col(fk.parent_column).alias("_pk")).distinct().withColumn("_found", F.lit(True))
+        # Parent keys are unique (accepted rows), so no de-duplication is needed before the join.
+        pk = parent.select(F.col(fk.parent_column).alias("_pk"), F.lit(True).alias("_found"))
         j = kept.join(pk, kept[fk.column] == pk["_pk"], "left").drop("_pk")
         missing = F.col(fk.column).isNotNull() & F.col("_found").isNull()
         reason = F.lit(f"unknown {fk.column}")

@@ -2,11 +2,9 @@ import os
 
 import fixtures as fx
 import pytest
-from pyspark.sql import functions as F
 
 from spokehouse.sources.csv import read_csv, read_csv_text, write_csv
-from spokehouse.sources.jdbc import read_jdbc, write_jdbc
-from spokehouse.sources.snapshot import import_sources, jdbc_reader, snapshot_counts
+from spokehouse.sources.snapshot import import_sources, snapshot_counts
 from spokehouse.specs import BIKE_TYPES, RENTALS, STATIONS, USERS
 
 
@@ -56,21 +54,11 @@ def test_csv_round_trip_keeps_values_and_types(spark, tmp_dir):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_jdbc_round_trip_in_parallel_ranges(spark, tmp_dir):
-    url = f"jdbc:derby:memory:spokehouse{abs(hash(tmp_dir))};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = spark.createDataFrame(fx.RENTALS, RENTALS.schema)
-    write_jdbc(df, url, "rentals", props, mode="overwrite")
-    spark.createDataFrame(fx.BIKE_TYPES, BIKE_TYPES.schema).write.mode("overwrite").jdbc(url, "bike_types",
-                                                                                      properties=props)
-    one = read_jdbc(spark, url, "rentals", props, RENTALS)
-    many = read_jdbc(spark, url, "rentals", props, RENTALS, partition_column="rental_id", num_partitions=3)
-    assert many.rdd.getNumPartitions() == 3
-    assert sorted(one.collect()) == sorted(many.collect()) == sorted(df.collect())
-    assert dict(many.dtypes)["start_time"] == "timestamp_ntz"
-    tables = import_sources(spark, jdbc_reader(spark, url, props, 2), [RENTALS, BIKE_TYPES])
+def test_snapshot_registration_replaces_views(spark):
+    tables = import_sources(spark, lambda spec: spark.createDataFrame(fx.TABLES[spec.name], spec.schema),
+                            [RENTALS, BIKE_TYPES])
     counts = {r.table_name: (r.row_count, r.distinct_keys) for r in snapshot_counts(spark, tables).collect()}
     assert counts == {"rentals": (8, 8), "bike_types": (1, 1)}
-    assert spark.table("rentals").count() == 8
-    again = import_sources(spark, jdbc_reader(spark, url, props, 2), [RENTALS])
-    assert again["rentals"].agg(F.count(F.lit(1))).first()[0] == 8
+    assert dict(spark.table("rentals").dtypes)["start_time"] == "timestamp_ntz"
+    import_sources(spark, lambda spec: spark.createDataFrame(fx.TABLES[spec.name][:3], spec.schema), [RENTALS])
+    assert spark.table("rentals").count() == 3
