@@ -108,6 +108,34 @@ def load_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_counts_frame(spark, counts)
 
 
+# Tables whose free text may hold line breaks: their CSV exports are read as multi-line records.
+MULTILINE_CSV = ("maintenance", "feedbacks")
+
+
+def read_csv_exports(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """Raw rows of the CSV exports ``<csv_dir>/<table>.csv`` found (a file or a folder of parts)."""
+    import os
+
+    from spokehouse.session import local_path
+    from spokehouse.sources.csv import read_csv_export
+
+    out = {}
+    for spec in OPERATIONAL:
+        path = f"{csv_dir.rstrip('/')}/{spec.name}.csv"
+        local = local_path(path)
+        if local is not None and not os.path.exists(local):
+            continue
+        out[spec.name] = read_csv_export(spark, path, spec, multiline=spec.name in MULTILINE_CSV)
+    return out
+
+
+def load_all_csv_sources(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load CSV exports, parents first, into a fresh store: accepted / ignored / rejected per table."""
+    store = TableStore(spark, scratch_path(spark, "operational"))
+    counts = loads.load_sources(read_csv_exports(spark, csv_dir), store, "load")
+    return load_counts_frame(spark, counts)
+
+
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all exports into a fresh store, then count quarantined rows per table and reason.
 

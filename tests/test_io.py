@@ -62,3 +62,17 @@ def test_snapshot_registration_replaces_views(spark):
     assert dict(spark.table("rentals").dtypes)["start_time"] == "timestamp_ntz"
     import_sources(spark, lambda spec: spark.createDataFrame(fx.TABLES[spec.name][:3], spec.schema), [RENTALS])
     assert spark.table("rentals").count() == 3
+
+
+def test_csv_export_keeps_file_order_across_parts(spark, tmp_dir):
+    from spokehouse.plans.loads import accept_all
+    from spokehouse.sources.csv import read_csv_export
+
+    folder = os.path.join(tmp_dir, "bike_types.csv")
+    os.makedirs(folder)
+    # Made-up tariffs: the same type appears in both parts with different rates; the first part wins.
+    _write(os.path.join(folder, "part-00000.csv"), "bike_type,hourly_rate\nCity,5.00\nCargo,9.00\nCity,6.00\n")
+    _write(os.path.join(folder, "part-00001.csv"), "bike_type,hourly_rate\nCargo,1.00\nTandem,8.00\n")
+    raw = read_csv_export(spark, folder, BIKE_TYPES)
+    got = {r.bike_type: str(r.hourly_rate) for r in accept_all({"bike_types": raw})["bike_types"].collect()}
+    assert got == {"City": "5.00", "Cargo": "9.00", "Tandem": "8.00"}
