@@ -90,7 +90,7 @@ def stratified_rental_sample_job(spark, base_dir, seed: int = 42):
     return stratified_rental_sample(_rentals(spark, base_dir), seed)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 # The exact answers the estimates approximate; the tests check the stated
 # error bounds against them rather than equality.
 
@@ -106,4 +106,4 @@ SELECT user_phone, count(*)::BIGINT AS rentals, sum(count(*)) OVER ()::BIGINT AS
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

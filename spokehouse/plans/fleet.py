@@ -126,7 +126,7 @@ def feedback_by_bike_type_job(spark, base_dir):
     return feedback_by_bike_type(a["feedbacks"], a["rentals"], a["bikes"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
     from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
@@ -164,4 +164,4 @@ FROM acc_feedbacks f JOIN acc_rentals r USING (rental_id) JOIN acc_bikes b USING
     return q
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

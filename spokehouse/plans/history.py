@@ -162,7 +162,7 @@ def user_identity_clusters_job(spark, base_dir):
     return user_identity_clusters(_raw(spark, base_dir, "users")["users"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
     from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
@@ -187,4 +187,4 @@ FROM p WHERE epoch_us(prior) - epoch_us(start_time) > 24 * 3600000000"""
     return q
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

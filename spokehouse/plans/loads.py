@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import parse_user_date
 from spokehouse.operators.constraints import failure_reasons
-from spokehouse.operators.dedup import flag_first
-from spokehouse.sources.raw import ORDER_COLS
+from spokehouse.sources.raw import ORDER_COLS, SRC_POS
 from spokehouse.sources.store import TableStore, stage
 from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME, TableSpec
 
@@ -50,71 +49,74 @@ def typed(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.select(*cols)
 
 
+def _add_reason(current: F.Column, cond: F.Column, reason: str) -> F.Column:
+    """Append ``reason`` to a '; '-separated reason list where ``cond`` holds."""
+    msg = F.lit(reason)
+    return F.when(cond, F.when(current.isNull(), msg).otherwise(F.concat_ws("; ", current, msg))).otherwise(current)
+
+
 def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
              existing: DataFrame | None = None) -> DataFrame:
     """Every raw row with ``_status`` (accepted/ignored/rejected) and ``_reason``.
 
-    ``raw`` carries the file-order columns; ``parents`` maps a parent table
+    ``raw`` carries the file-order column; ``parents`` maps a parent table
     name to its accepted rows; ``existing`` is the target's current content.
     Both hold unique keys, as every load leaves them.
+
+    One pipeline of left joins flags every row, so the export is scanned once
+    in full width (plus a narrow scan of key and position for the
+    first-per-key aggregate); every join is on a unique right side.
     """
     parents = parents or {}
+    key = spec.key
     rows = raw.withColumn(REASON, failure_reasons(spec))
-    valid = rows.filter(F.col(REASON).isNull())
-    bad = rows.filter(F.col(REASON).isNotNull()).withColumn(STATUS, F.lit(REJECTED))
+    passes = F.col(REASON).isNull()
 
-    key = spec.key
+    # Keys already in the target: those rows are ignored, the existing row wins.
     if existing is not None:
-        # Keys of the target are unique, so a plain left join marks the rows it already holds.
         known = existing.select(F.col(key).alias("_known"), F.lit(True).alias("_in_target"))
-        marked = valid.join(known, valid[key] == known["_known"], "left").drop("_known")
-        in_target = marked.filter(F.col("_in_target").isNotNull()).drop("_in_target") \
-            .withColumn(STATUS, F.lit(IGNORED))
-        valid = marked.filter(F.col("_in_target").isNull()).drop("_in_target")
+        rows = rows.join(known, rows[key] == known["_known"], "left").drop("_known")
     else:
-        in_target = None
-
-    flagged = flag_first(valid, [key], "_first")
-    later = flagged.filter(~F.col("_first")).drop("_first").withColumn(STATUS, F.lit(IGNORED))
-    kept = flagged.filter(F.col("_first")).drop("_first")
-
-    # Secondary unique keys: the first holder in file order keeps the value.
+        rows = rows.withColumn("_in_target", F.lit(None).cast("boolean"))
+    candidate = passes & F.col("_in_target").isNull()
+
+    # The first candidate per key in file order is kept; later ones are ignored.
+    firsts = (rows.filter(candidate).groupBy(key).agg(F.min(SRC_POS).alias("_fp"))
+              .select("_fp", F.lit(True).alias("_is_first")))
+    rows = rows.join(firsts, rows[SRC_POS] == firsts["_fp"], "left").drop("_fp")
+    kept = candidate & F.col("_is_first").isNotNull()
+
+    extra = F.lit(None).cast("string")
+    # Secondary unique keys: the first kept holder in file order keeps the value;
+    # a value already in the target is taken.
     for ucol in spec.unique:
-        f = flag_first(kept, [ucol], "_uniq_first", nulls_first=True)
-        conflict = ~F.col("_uniq_first")
+        holders = (rows.filter(kept & F.col(ucol).isNotNull()).groupBy(ucol).agg(F.min(SRC_POS).alias("_up"))
+                   .select("_up", F.lit(True).alias(f"_holds_{ucol}")))
+        rows = rows.join(holders, rows[SRC_POS] == holders["_up"], "left").drop("_up")
+        dup = kept & F.col(ucol).isNotNull() & F.col(f"_holds_{ucol}").isNull()
         if existing is not None:
-            taken = existing.filter(F.col(ucol).isNotNull()).select(F.col(ucol).alias("_taken"))
-            f = f.join(taken, f[ucol] == taken["_taken"], "left").withColumn("_in_target", F.col("_taken").isNotNull()).drop("_taken")
-            conflict = conflict | F.col("_in_target")
-            f = f.withColumn(REASON, F.when(conflict, F.lit(f"duplicate {ucol}"))).drop("_uniq_first", "_in_target")
-        else:
-            f = f.withColumn(REASON, F.when(conflict, F.lit(f"duplicate {ucol}"))).drop("_uniq_first")
-        kept = f
-
-    # Foreign keys: every non-NULL reference must resolve to an accepted parent.
-    for fk in spec.foreign_keys:
+            taken = existing.filter(F.col(ucol).isNotNull()).select(
+                F.col(ucol).alias(f"_taken_{ucol}"), F.lit(True).alias(f"_in_use_{ucol}"))
+            rows = rows.join(taken, rows[ucol] == taken[f"_taken_{ucol}"], "left").drop(f"_taken_{ucol}")
+            dup = dup | (kept & F.col(f"_in_use_{ucol}").isNotNull())
+        extra = _add_reason(extra, dup, f"duplicate {ucol}")
+
+    # Foreign keys: every non-NULL reference of a kept row must match an accepted parent exactly.
+    for i, fk in enumerate(spec.foreign_keys):
         parent = parents.get(fk.parent)
         if parent is None:
             continue
-        # Parent keys are unique (accepted rows), so no de-duplication is needed before the join.
-        pk = parent.select(F.col(fk.parent_column).alias("_pk"), F.lit(True).alias("_found"))
-        j = kept.join(pk, kept[fk.column] == pk["_pk"], "left").drop("_pk")
-        missing = F.col(fk.column).isNotNull() & F.col("_found").isNull()
-        reason = F.lit(f"unknown {fk.column}")
-        kept = j.withColumn(
-            REASON,
-            F.when(missing, F.when(F.col(REASON).isNull(), reason).otherwise(F.concat_ws("; ", F.col(REASON), reason)))
-            .otherwise(F.col(REASON)),
-        ).drop("_found")
-
-    kept = kept.withColumn(STATUS, F.when(F.col(REASON).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
-    if REASON not in kept.columns:
-        kept = kept.withColumn(REASON, F.lit(None).cast("string"))
-    cols = raw.columns + [REASON, STATUS]
-    out = bad.select(*cols).unionByName(later.select(*cols)).unionByName(kept.select(*cols))
-    if in_target is not None:
-        out = out.unionByName(in_target.select(*cols))
-    return out
+        pk = parent.select(F.col(fk.parent_column).alias(f"_pk{i}"), F.lit(True).alias(f"_found{i}"))
+        rows = rows.join(pk, rows[fk.column] == pk[f"_pk{i}"], "left").drop(f"_pk{i}")
+        extra = _add_reason(extra, kept & F.col(fk.column).isNotNull() & F.col(f"_found{i}").isNull(),
+                            f"unknown {fk.column}")
+
+    status = (F.when(~passes, F.lit(REJECTED))
+              .when(~kept, F.lit(IGNORED))
+              .when(extra.isNotNull(), F.lit(REJECTED))
+              .otherwise(F.lit(ACCEPTED)))
+    reason = F.when(~passes, F.col(REASON)).when(kept, extra)
+    return rows.select(*raw.columns, reason.alias(REASON), status.alias(STATUS))
 
 
 def accepted_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
@@ -194,7 +196,7 @@ def drop_order_cols(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in ORDER_COLS if c in df.columns])
 
 
-# Reference SQL (DuckDB) for the accepted rows of every export, as CTEs named
+# Equivalent DuckDB SQL for the accepted rows of every export, as CTEs named
 # acc_<table>.  The raw exports are views named after their tables; file order
 # is the scan order, numbered with row_number() OVER ().  Queries append their
 # own SELECT (or further CTEs) to this WITH list.
@@ -290,7 +292,7 @@ acc_feedbacks AS (
     AND user_phone IN (SELECT user_phone FROM acc_users))
 """
 
-# Per-table reference SQL of the load reports.
+# Per-table DuckDB SQL of the loads.
 LOAD_SQL = {name: ACCEPTED_TABLES_SQL + f"SELECT * FROM acc_{name}" for name in
             ("bike_types", "stations", "users", "bikes", "rentals", "maintenance", "payments", "feedbacks")}
 

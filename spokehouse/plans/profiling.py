@@ -229,7 +229,7 @@ def conflicting_key_versions_job(spark: SparkSession, base_dir: str) -> DataFram
     return conflicting_key_versions(_raw(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _key_text(col: str) -> str:
     return f"CAST({col} AS VARCHAR)"

@@ -149,7 +149,7 @@ def top_users_by_spend_job(spark, base_dir):
     return top_users_by_spend(a["rentals"], a["payments"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
     from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
@@ -196,4 +196,4 @@ FROM t GROUP BY 1"""
     return q
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

@@ -379,7 +379,7 @@ def open_rentals_as_of_job(spark, base_dir, as_of: dt.datetime = AS_OF_MOMENT):
     return open_rentals_as_of(_acc(spark, base_dir, "rentals")["rentals"], as_of)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
     from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
@@ -506,4 +506,4 @@ WHERE start_time <= TIMESTAMP '2024-07-01 08:00:00' AND (end_time IS NULL OR end
     return q
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

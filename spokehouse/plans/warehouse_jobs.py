@@ -293,8 +293,8 @@ def etl_resume_after_stop(spark, base_dir, stop_after: str = "fact_rentals"):
     return etl.orphan_counts(wh)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Surrogate ids are open, so only id-free results get reference SQL.  Minutes
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
+# Surrogate ids are open, so only id-free results get DuckDB SQL.  Minutes
 # are rounded half away from zero with integer arithmetic on microseconds.
 
 def round_us_to_minutes_sql(us: str) -> str:

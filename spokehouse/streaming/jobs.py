@@ -275,7 +275,7 @@ def stream_rentals_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame
     return rentals_to_warehouse(spark, base_dir, ops, wh, f"{root}/checkpoint", as_of=FIXED_AS_OF)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
     from spokehouse.plans.loads import ACCEPTED_TABLES_SQL as A
@@ -309,4 +309,4 @@ SELECT rental_id, user_phone, bike_serial_number, station_name, start_time FROM
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

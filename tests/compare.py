@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with DuckDB reference SQL over the same Parquet files."""
+"""Helpers for comparing a Spark result with equivalent DuckDB SQL over the same Parquet files."""
 
 from __future__ import annotations
 

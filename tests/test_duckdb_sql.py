@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows in Spark and DuckDB over the same Parquet files."""
+"""Every query with DuckDB SQL gives the same rows in Spark and DuckDB over the same Parquet files."""
 
 import pytest
 from compare import data_dir, diff, duckdb_rows
@@ -30,14 +30,14 @@ CASES = {
     "feedback_rate_violations": (profiling.feedback_rate_violations_job, profiling.FEEDBACK_RATE_VIOLATIONS_SQL),
     "exact_duplicate_rows": (profiling.exact_duplicate_rows_job, profiling.EXACT_DUPLICATE_ROWS_SQL),
     "conflicting_key_versions": (profiling.conflicting_key_versions_job, profiling.CONFLICTING_KEY_VERSIONS_SQL),
-    "merge_rental_corrections": (history.merge_rental_corrections_job, history.REFERENCE_SQL["merge_rental_corrections"]),
-    "late_arrivals": (history.late_arrivals_job, history.REFERENCE_SQL["late_arrivals"]),
+    "merge_rental_corrections": (history.merge_rental_corrections_job, history.DUCKDB_SQL["merge_rental_corrections"]),
+    "late_arrivals": (history.late_arrivals_job, history.DUCKDB_SQL["late_arrivals"]),
 }
-for _name, _sql in usage.REFERENCE_SQL.items():
+for _name, _sql in usage.DUCKDB_SQL.items():
     CASES[_name] = (getattr(usage, f"{_name}_job"), _sql)
-for _name, _sql in revenue.REFERENCE_SQL.items():
+for _name, _sql in revenue.DUCKDB_SQL.items():
     CASES[_name] = (getattr(revenue, f"{_name}_job"), _sql)
-for _name, _sql in fleet.REFERENCE_SQL.items():
+for _name, _sql in fleet.DUCKDB_SQL.items():
     CASES[_name] = (getattr(fleet, f"{_name}_job"), _sql)
 
 # The refresh runs write twice; they are checked at one scale to keep the suite short.
@@ -46,7 +46,7 @@ SLOW = {"etl_incremental_run", "etl_strict_rerun", "etl_resume_after_stop", "imp
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_duckdb_sql(spark, scale, name):
     if name in SLOW and scale != "sf0.001":
         pytest.skip("checked at sf0.001")
     fn, sql = CASES[name]

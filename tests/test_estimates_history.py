@@ -17,7 +17,7 @@ def test_distinct_user_estimates_within_bounds(spark):
     base = data_dir("sf0.01")
     got = {(r.station_name, r.month): r.approx_users
            for r in estimates.approx_distinct_users_by_station_month_job(spark, base).collect()}
-    _, exact = duckdb_rows(estimates.REFERENCE_SQL["exact_distinct_users_by_station_month"], base)
+    _, exact = duckdb_rows(estimates.DUCKDB_SQL["exact_distinct_users_by_station_month"], base)
     assert len(got) == len(exact)
     for station, month, n in exact:
         est = got[(station, month)]
@@ -51,7 +51,7 @@ def test_quantiles_within_rank_error(spark):
 def test_heavy_hitters_thresholds(spark):
     base = data_dir("sf0.01")
     got = {r.user_phone: r.approx_rentals for r in estimates.heavy_hitter_users_job(spark, base).collect()}
-    _, rows = duckdb_rows(estimates.REFERENCE_SQL["exact_rentals_per_user"], base)
+    _, rows = duckdb_rows(estimates.DUCKDB_SQL["exact_rentals_per_user"], base)
     for phone, n, total in rows:
         if n >= 0.01 * total:
             assert phone in got and abs(got[phone] - n) <= 0.001 * total

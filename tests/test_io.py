@@ -37,7 +37,7 @@ def test_csv_short_or_long_line_fails(spark, tmp_dir):
 
 
 def test_csv_user_dates_in_file_column_order(spark, tmp_dir):
-    # The export puts registration before birth date, as the reference sample does.
+    # The export puts registration before birth date, unlike the table.
     path = _write(os.path.join(tmp_dir, "u.csv"),
                   "user_phone,name,email,registration_date,birth_date\n"
                   "70000000001,Ann,ann@example.com,03/04/2024,1990-05-05\n")

@@ -1,4 +1,4 @@
-"""Streaming jobs: results equal the batch reference, and a restart neither loses nor repeats rows."""
+"""Streaming jobs: results equal the batch answer in DuckDB SQL, and a restart neither loses nor repeats rows."""
 
 import os
 import shutil
@@ -21,10 +21,10 @@ SIMPLE = {
 
 
 @pytest.mark.parametrize("name", sorted(SIMPLE))
-def test_stream_matches_reference(spark, name):
+def test_stream_matches_duckdb_sql(spark, name):
     base = data_dir("odd")
     df = SIMPLE[name](spark, base)
-    cols, want = duckdb_rows(jobs.REFERENCE_SQL[name], base)
+    cols, want = duckdb_rows(jobs.DUCKDB_SQL[name], base)
     assert list(df.columns) == cols
     problem = diff([tuple(r) for r in df.collect()], want)
     assert not problem, problem
@@ -57,7 +57,7 @@ def test_restart_continues_without_repeats(spark, tmp_dir):
         shutil.copy(p, inbox)
     jobs.station_hourly_counts(spark, stream_dir, state, ck)
     again = jobs.station_hourly_counts(spark, stream_dir, state, ck)  # nothing new: a no-op
-    _, want = duckdb_rows(jobs.REFERENCE_SQL["stream_station_hourly_counts"], base)
+    _, want = duckdb_rows(jobs.DUCKDB_SQL["stream_station_hourly_counts"], base)
     assert not diff([tuple(r) for r in again.collect()], want)
 
 
