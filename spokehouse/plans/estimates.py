@@ -40,12 +40,14 @@ def heavy_hitter_users(rentals: DataFrame, share: float = 0.01) -> DataFrame:
     """Riders holding at least ``share`` of all rentals.
 
     Counts per rider are combined map-side (one partial count per task and
-    rider), so the shuffle carries at most one row per rider and task; the
-    total is one global count.  Counts are exact, well inside any stated
-    error bound.
+    rider), so the shuffle carries at most one row per rider and task.  The
+    per-rider counts are written once; the grand total is summed from them.
+    Counts are exact, well inside any stated error bound.
     """
-    per = rentals.groupBy("user_phone").agg(F.count(F.lit(1)).alias("n"))
-    total = rentals.count()
+    from spokehouse.sources.store import stage
+
+    per = stage(rentals.groupBy("user_phone").agg(F.count(F.lit(1)).alias("n")), "rentals-per-user")
+    total = per.agg(F.sum("n")).first()[0] or 0
     return per.filter(F.col("n") >= F.lit(share * total)).select(
         "user_phone", F.col("n").cast("double").alias("approx_rentals"))
 
