@@ -23,6 +23,7 @@ _BLANK_EDGES = r"(?U)^\s+|\s+$"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -45,10 +46,12 @@ def parse_user_date(c: str | Column) -> Column:
 
 
 def to_calendar_date(c: str | Column) -> Column:
+    """The calendar date of a timestamp (time of day dropped)."""
     return col_(c).cast("date")
 
 
 def quarter_of(c: str | Column) -> Column:
+    """Quarter of the year, 1 for January to March up to 4."""
     return F.quarter(col_(c))
 
 
@@ -93,6 +96,7 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
 
 
 def month_start(c: str | Column) -> Column:
+    """First day of the month of a date or timestamp."""
     return F.trunc(col_(c), "month")
 
 

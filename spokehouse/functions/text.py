@@ -13,6 +13,7 @@ def length_without_trailing_blanks(c: Column) -> Column:
 
 
 def too_long(c: Column, max_len: int) -> Column:
+    """True for a non-NULL text longer than ``max_len`` characters, trailing blanks not counted."""
     return c.isNotNull() & (length_without_trailing_blanks(c) > F.lit(max_len))
 
 

@@ -20,6 +20,7 @@ def days_covered(start_date: Column, end_date: Column) -> Column:
 
 
 def explode_days(df: DataFrame, start_date: Column, end_date: Column, out: str = "_day") -> DataFrame:
+    """One row per calendar day from start to end date (none when the end is earlier)."""
     return df.withColumn(out, F.explode(days_covered(start_date, end_date)))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def differs(tracked: list[str], left: str = "_old_", right: str = "") -> F.Column:
+    """True when any tracked column differs between old and new values (NULL equal to NULL)."""
     cond = F.lit(False)
     for c in tracked:
         cond = cond | ~F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}"))

@@ -76,8 +76,10 @@ def _delete_job(spark: SparkSession, base_dir: str, root: str, predicate: Column
 
 
 def cascade_delete_user_job(spark: SparkSession, base_dir: str, phones=("78000000017",)) -> DataFrame:
+    """Delete the given phones' users with their rentals, payments and feedback; counts per table."""
     return _delete_job(spark, base_dir, "users", F.col("user_phone").isin(*phones))
 
 
 def cascade_delete_bike_type_job(spark: SparkSession, base_dir: str, bike_types=("City Cruiser",)) -> DataFrame:
+    """Delete the given bike types with their bikes, rentals, jobs, payments and feedback; counts per table."""
     return _delete_job(spark, base_dir, "bike_types", F.col("bike_type").isin(*bike_types))

@@ -23,12 +23,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_users_by_station_month(rentals: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct riders per start station and month (exact below the sketch size)."""
     sketch = F.theta_sketch_agg(F.col("user_phone"), lg_entries)
     return rentals.groupBy("station_name", month_start("start_time").alias("month")).agg(
         F.theta_sketch_estimate(sketch).cast("double").alias("approx_users"))
 
 
 def approx_duration_quantiles_by_station(rentals: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median, 90th and 99th percentile ride minutes per station, with exact ride counts."""
     minutes = (elapsed_seconds("start_time", "end_time") / F.lit(60)).cast("double")
     closed = rentals.filter(F.col("end_time").isNotNull()).select("station_name", minutes.alias("m"))
     q = F.percentile_approx("m", [0.5, 0.9, 0.99], accuracy)
@@ -77,18 +79,22 @@ def _rentals(spark, base_dir):
 
 
 def approx_distinct_users_by_station_month_job(spark, base_dir):
+    """Estimated distinct riders per station and month over the accepted rentals."""
     return approx_distinct_users_by_station_month(_rentals(spark, base_dir))
 
 
 def approx_duration_quantiles_by_station_job(spark, base_dir):
+    """Approximate ride-length percentiles per station over the accepted rentals."""
     return approx_duration_quantiles_by_station(_rentals(spark, base_dir))
 
 
 def heavy_hitter_users_job(spark, base_dir):
+    """Riders with at least 1% of the accepted rentals."""
     return heavy_hitter_users(_rentals(spark, base_dir))
 
 
 def stratified_rental_sample_job(spark, base_dir, seed: int = 42):
+    """A repeatable one-percent sample of each station's accepted rentals."""
     return stratified_rental_sample(_rentals(spark, base_dir), seed)
 
 

@@ -82,6 +82,7 @@ def new_rental_facts(rentals: DataFrame, dims: dict[str, DataFrame], existing: D
 
 
 def maintenance_candidates(maintenance: DataFrame, dims: dict[str, DataFrame], year: int = DEFAULT_YEAR) -> DataFrame:
+    """Maintenance fact candidates for one year with natural keys, ids and per-bike lifetime totals."""
     totals = (maintenance.groupBy("bike_serial_number").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.sum("cost").alias("_cost"),

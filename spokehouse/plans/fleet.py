@@ -16,10 +16,12 @@ MONEY_SUM = "decimal(20,2)"
 
 
 def fleet_status_summary(bikes: DataFrame) -> DataFrame:
+    """Bikes per bike type and recorded status (status text as stored)."""
     return bikes.groupBy("bike_type", "status").agg(F.count(F.lit(1)).alias("bikes"))
 
 
 def maintenance_backlog_as_of(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per workshop station: jobs open on ``as_of``, their oldest start and committed cost."""
     d = F.lit(as_of).cast("date")
     open_jobs = maintenance.filter((F.col("date_start") <= d) & (F.col("date_end").isNull() | (F.col("date_end") > d)))
     return open_jobs.groupBy("station_name").agg(
@@ -28,6 +30,7 @@ def maintenance_backlog_as_of(maintenance: DataFrame, as_of: dt.date) -> DataFra
 
 
 def maintenance_cost_by_bike_type(maintenance: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Per bike type and year of start: jobs, cost, open jobs and mean days of closed jobs."""
     j = maintenance.join(bikes.select("bike_serial_number", "bike_type"), "bike_serial_number")
     days = F.when(F.col("date_end").isNotNull(), elapsed_days("date_start", "date_end"))
     return j.groupBy("bike_type", F.year("date_start").alias("year")).agg(
@@ -71,6 +74,7 @@ def rentals_during_maintenance(rentals: DataFrame, maintenance: DataFrame) -> Da
 
 
 def feedback_by_station(feedbacks: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Per start station: feedback, rated feedback, mean rating and share of ratings 1 or 2."""
     j = feedbacks.join(rentals.select("rental_id", "station_name"), "rental_id")
     rated = F.count("rate")
     low = F.count(F.when(F.col("rate").isin(1, 2), 1))
@@ -80,6 +84,7 @@ def feedback_by_station(feedbacks: DataFrame, rentals: DataFrame) -> DataFrame:
 
 
 def feedback_by_bike_type(feedbacks: DataFrame, rentals: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Per bike type: rated feedback, mean rating and feedback with a non-blank comment."""
     r = rentals.select("rental_id", "bike_serial_number").join(
         bikes.select("bike_serial_number", "bike_type"), "bike_serial_number")
     j = feedbacks.join(r, "rental_id")
@@ -95,33 +100,40 @@ BACKLOG_AS_OF = dt.date(2024, 6, 30)
 
 
 def fleet_status_summary_job(spark, base_dir):
+    """Fleet counts by type and status over the accepted bikes."""
     return fleet_status_summary(accepted(spark, base_dir, ("bikes",))["bikes"])
 
 
 def maintenance_backlog_as_of_job(spark, base_dir, as_of: dt.date = BACKLOG_AS_OF):
+    """Open maintenance per station on ``as_of`` (default 2024-06-30)."""
     return maintenance_backlog_as_of(accepted(spark, base_dir, ("maintenance",))["maintenance"], as_of)
 
 
 def maintenance_cost_by_bike_type_job(spark, base_dir):
+    """Maintenance cost and job lengths per bike type and year."""
     a = accepted(spark, base_dir, ("maintenance",))
     return maintenance_cost_by_bike_type(a["maintenance"], a["bikes"])
 
 
 def bike_time_between_failures_job(spark, base_dir):
+    """Days between consecutive maintenance starts per bike."""
     return bike_time_between_failures(accepted(spark, base_dir, ("maintenance",))["maintenance"])
 
 
 def rentals_during_maintenance_job(spark, base_dir):
+    """Rentals that started on a day their bike was in a maintenance job."""
     a = accepted(spark, base_dir, ("rentals", "maintenance"), materialise=True)
     return rentals_during_maintenance(a["rentals"], a["maintenance"])
 
 
 def feedback_by_station_job(spark, base_dir):
+    """Rider ratings per start station over the accepted feedback."""
     a = accepted(spark, base_dir, ("feedbacks",))
     return feedback_by_station(a["feedbacks"], a["rentals"])
 
 
 def feedback_by_bike_type_job(spark, base_dir):
+    """Rider ratings and comments per bike type over the accepted feedback."""
     a = accepted(spark, base_dir, ("feedbacks",))
     return feedback_by_bike_type(a["feedbacks"], a["rentals"], a["bikes"])
 

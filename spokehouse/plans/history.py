@@ -132,10 +132,12 @@ def _raw(spark, base_dir, *names):
 
 
 def dim_users_history_job(spark, base_dir):
+    """Dated versions of each rider's name and e-mail from the raw user exports."""
     return dim_users_history(_raw(spark, base_dir, "users")["users"])
 
 
 def dim_bikes_status_history_job(spark, base_dir):
+    """Dated versions of each bike's type, model and status from the raw exports."""
     r = _raw(spark, base_dir, "bikes", "bike_types")
     return dim_bikes_status_history(r["bikes"], r["bike_types"])
 
@@ -155,10 +157,12 @@ def merge_rental_corrections_job(spark, base_dir):
 
 
 def late_arrivals_job(spark, base_dir):
+    """Rentals that reached the export more than a day after rentals that started later."""
     return late_arrivals(_raw(spark, base_dir, "rentals")["rentals"])
 
 
 def user_identity_clusters_job(spark, base_dir):
+    """Phones that share an e-mail address, directly or through a chain."""
     return user_identity_clusters(_raw(spark, base_dir, "users")["users"])
 
 

@@ -19,6 +19,7 @@ FIXED_AS_OF = dt.date(2024, 12, 31)
 
 
 def raw(spark: SparkSession, base_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
+    """The raw exports under ``base_dir`` with their file order."""
     return read_raw_tables(spark, base_dir, names)
 
 

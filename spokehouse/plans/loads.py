@@ -120,10 +120,12 @@ def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | No
 
 
 def accepted_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
+    """The accepted rows of a classified export, in the table's declared types."""
     return typed(classified.filter(F.col(STATUS) == ACCEPTED), spec)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The rejected rows of a classified export, with their reasons."""
     return classified.filter(F.col(STATUS) == REJECTED)
 
 
@@ -193,6 +195,7 @@ def load_sources(raw: dict[str, DataFrame], store: TableStore, batch_id: str, st
 
 
 def drop_order_cols(df: DataFrame) -> DataFrame:
+    """The rows without the file-order column."""
     return df.drop(*[c for c in ORDER_COLS if c in df.columns])
 
 

@@ -180,28 +180,34 @@ def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def null_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Required columns that are NULL in the raw exports, per table, row key and column."""
     return null_violations(_raw(spark, base_dir))
 
 
 def type_bound_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw values that are too long or unreadable dates, with row counts."""
     return type_bound_violations(_raw(spark, base_dir))
 
 
 def user_date_parse_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct raw user date text, parsed or flagged."""
     from spokehouse.plans.inputs import raw
 
     return user_date_parse(raw(spark, base_dir, ("users",))["users"])
 
 
 def unique_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key values (first columns, e-mail, location) held by two or more raw rows."""
     return unique_violations(_raw(spark, base_dir))
 
 
 def orphan_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw child values without a raw parent, for every declared reference."""
     return orphan_rows(_raw(spark, base_dir))
 
 
 def feedback_rate_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw feedback rows with a rating outside 1 to 5."""
     from spokehouse.plans.inputs import raw
 
     return feedback_rate_violations(raw(spark, base_dir, ("feedbacks",))["feedbacks"])
@@ -226,6 +232,7 @@ def exact_duplicate_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conflicting_key_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys that arrive in several versions, with the columns that disagree."""
     return conflicting_key_versions(_raw(spark, base_dir))
 
 

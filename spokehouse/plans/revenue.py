@@ -40,6 +40,7 @@ def payment_reconciliation(rentals: DataFrame, payments: DataFrame) -> DataFrame
 
 
 def unpaid_rentals(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Closed rentals with a positive price and no accepted payment."""
     closed = rentals.filter(F.col("end_time").isNotNull() & (F.col("total_price") > 0))
     paid = payments.select("rental_id")
     return closed.join(paid, "rental_id", "left_anti").select(
@@ -47,6 +48,7 @@ def unpaid_rentals(rentals: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def duplicate_payment_candidates(payments: DataFrame) -> DataFrame:
+    """Several positive payments of one amount for one rental: possible double charges."""
     return (payments.filter(F.col("amount") > 0).groupBy("rental_id", "amount")
             .agg(F.count(F.lit(1)).alias("payments"), F.min("date").alias("first_date"),
                  F.max("date").alias("last_date"))
@@ -54,6 +56,7 @@ def duplicate_payment_candidates(payments: DataFrame) -> DataFrame:
 
 
 def revenue_by_month(payments: DataFrame) -> DataFrame:
+    """Per calendar month of payment: payments, gross takings, refunds and net."""
     a = F.col("amount")
     return payments.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("payments"),
@@ -64,6 +67,7 @@ def revenue_by_month(payments: DataFrame) -> DataFrame:
 
 
 def revenue_by_station_quarter(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Net payments and paid rentals per start station and quarter of the rental's start."""
     per = _per_rental(payments)
     r = rentals.select("rental_id", "station_name", F.year("start_time").alias("year"),
                        F.quarter("start_time").alias("quarter"))
@@ -117,34 +121,41 @@ def _acc(spark, base_dir):
 
 
 def payment_reconciliation_job(spark, base_dir):
+    """Each rental's price against what was paid, with a status."""
     a = _acc(spark, base_dir)
     return payment_reconciliation(a["rentals"], a["payments"])
 
 
 def unpaid_rentals_job(spark, base_dir):
+    """Closed, priced rentals without any accepted payment."""
     a = _acc(spark, base_dir)
     return unpaid_rentals(a["rentals"], a["payments"])
 
 
 def duplicate_payment_candidates_job(spark, base_dir):
+    """Possible double charges among the accepted payments."""
     return duplicate_payment_candidates(_acc(spark, base_dir)["payments"])
 
 
 def revenue_by_month_job(spark, base_dir):
+    """Monthly gross, refunds and net over the accepted payments."""
     return revenue_by_month(_acc(spark, base_dir)["payments"])
 
 
 def revenue_by_station_quarter_job(spark, base_dir):
+    """Net payments per station and quarter over accepted payments and rentals."""
     a = _acc(spark, base_dir)
     return revenue_by_station_quarter(a["rentals"], a["payments"])
 
 
 def tariff_price_audit_job(spark, base_dir):
+    """Charged prices against the hourly tariff per bike type."""
     a = accepted(spark, base_dir, ("rentals",))
     return tariff_price_audit(a["rentals"], a["bikes"], a["bike_types"])
 
 
 def top_users_by_spend_job(spark, base_dir):
+    """The 100 riders who paid the most, net of refunds."""
     a = _acc(spark, base_dir)
     return top_users_by_spend(a["rentals"], a["payments"])
 

@@ -67,6 +67,7 @@ def user_station_affinity(rentals: DataFrame) -> DataFrame:
 
 
 def time_to_first_rental(users: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Per rider with a rental: registration date, first start and the days between."""
     first = rentals.groupBy("user_phone").agg(F.min("start_time").alias("first_start"))
     u = users.select("user_phone", "registration_date")
     return u.join(first, "user_phone").select(
@@ -85,6 +86,7 @@ def inactive_users_as_of(users: DataFrame, rentals: DataFrame, as_of: dt.date, d
 
 
 def registration_trend(users: DataFrame) -> DataFrame:
+    """New riders per registration month with the running total."""
     per = users.groupBy(month_start("registration_date").alias("month")).agg(F.count(F.lit(1)).alias("new_users"))
     # One row per month: a small table, ordered in one task.
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -92,6 +94,7 @@ def registration_trend(users: DataFrame) -> DataFrame:
 
 
 def user_cohort_retention(users: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Active riders per registration-month cohort and months since registration."""
     cohorts = users.select("user_phone", month_start("registration_date").alias("cohort_month"))
     size = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = rentals.select("user_phone", month_start("start_time").alias("active_month")).distinct()
@@ -111,6 +114,7 @@ AGE_BANDS = (("under 18", None), ("18-24", 18), ("25-34", 25), ("35-44", 35), ("
 
 
 def age_band(age: F.Column) -> F.Column:
+    """The age band label of an age in whole years."""
     expr = None
     for label, low in reversed(AGE_BANDS):
         cond = F.lit(True) if low is None else age >= low
@@ -119,6 +123,7 @@ def age_band(age: F.Column) -> F.Column:
 
 
 def user_age_band_usage(users: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Rentals, riders and mean exact minutes of closed rides per age band at ride time."""
     u = users.select("user_phone", "birth_date")
     r = rentals.join(u, "user_phone")
     band = age_band(age_in_years("birth_date", F.col("start_time").cast("date")))
@@ -154,6 +159,7 @@ def user_trip_chains(rentals: DataFrame, gap_minutes: int = 30, partitions: int
 # ------------------------------------------------------------ stations
 
 def station_daily_activity(rentals: DataFrame) -> DataFrame:
+    """Per start station and day: rentals, distinct riders, open rides and priced revenue."""
     return rentals.groupBy("station_name", F.col("start_time").cast("date").alias("date")).agg(
         F.count(F.lit(1)).alias("rentals"),
         F.count_distinct("user_phone").alias("distinct_users"),
@@ -163,6 +169,7 @@ def station_daily_activity(rentals: DataFrame) -> DataFrame:
 
 
 def stations_without_rentals(stations: DataFrame, rentals: DataFrame, year: int) -> DataFrame:
+    """Stations with no rental starting in ``year``, with their last rental ever."""
     per = rentals.groupBy("station_name").agg(
         F.max("start_time").alias("last_start"),
         F.max(F.when(F.year("start_time") == year, 1).otherwise(0)).alias("_in_year"))
@@ -171,6 +178,7 @@ def stations_without_rentals(stations: DataFrame, rentals: DataFrame, year: int)
 
 
 def top_stations_per_quarter(rentals: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` busiest start stations of each quarter (ties: smaller name first)."""
     per = rentals.groupBy(F.year("start_time").alias("year"), F.quarter("start_time").alias("quarter"),
                           "station_name").agg(F.count(F.lit(1)).alias("rentals"))
     # Ranked within (year, quarter): groups hold one row per station, a bounded size.
@@ -203,6 +211,7 @@ def station_peak_concurrency(rentals: DataFrame, stations: DataFrame, partitions
 
 
 def hourly_demand_profile(rentals: DataFrame) -> DataFrame:
+    """Rentals per weekday (1 Monday) and hour, with each cell's share of all rentals."""
     per = rentals.groupBy((F.weekday("start_time") + 1).alias("weekday"), F.hour("start_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("rentals"))
     # At most 168 cells: the grand total is taken over the aggregated table.
@@ -212,6 +221,7 @@ def hourly_demand_profile(rentals: DataFrame) -> DataFrame:
 
 
 def weekend_weekday_split(rentals: DataFrame) -> DataFrame:
+    """Rentals and mean exact minutes per quarter, split by the Friday-Saturday weekend flag."""
     closed = F.when(F.col("end_time").isNotNull(), _exact_minutes_double())
     d = F.col("start_time").cast("date")
     return rentals.groupBy(F.year(d).alias("year"), F.quarter(d).alias("quarter"),
@@ -221,6 +231,7 @@ def weekend_weekday_split(rentals: DataFrame) -> DataFrame:
 
 
 def rental_duration_histogram(rentals: DataFrame, width: int = 5, cap: int = 240) -> DataFrame:
+    """Closed rides per five-minute bin of exact minutes, 240 minutes and more pooled."""
     minutes = elapsed_seconds("start_time", "end_time") / F.lit(60)
     bin_start = F.when(minutes >= cap, F.lit(cap)).otherwise((F.floor(minutes / width) * width))
     return (rentals.filter(F.col("end_time").isNotNull())
@@ -253,6 +264,7 @@ def duration_percentiles_by_station(rentals: DataFrame, partitions: int | None =
 # ------------------------------------------------------------ bikes
 
 def bike_usage_monthly(rentals: DataFrame) -> DataFrame:
+    """Per bike and month of start: rentals and minutes ridden (rounded once)."""
     return rentals.groupBy("bike_serial_number", F.year("start_time").alias("year"),
                            F.month("start_time").alias("month")).agg(
         F.count(F.lit(1)).alias("rentals"), _sum_minutes(_closed_seconds()).alias("ridden_minutes"),
@@ -261,6 +273,7 @@ def bike_usage_monthly(rentals: DataFrame) -> DataFrame:
 
 
 def bike_idle_days(bikes: DataFrame, rentals: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per bike: the last end of a closed ride and the days from it to ``as_of``."""
     last = rentals.filter(F.col("end_time").isNotNull()).groupBy("bike_serial_number").agg(
         F.max("end_time").alias("last_end"))
     return bikes.select("bike_serial_number").join(last, "bike_serial_number", "left").select(
@@ -269,6 +282,7 @@ def bike_idle_days(bikes: DataFrame, rentals: DataFrame, as_of: dt.date) -> Data
 
 
 def overlapping_bike_rentals(rentals: DataFrame) -> DataFrame:
+    """Pairs of closed rides of one bike whose intervals overlap, with the overlap in seconds."""
     closed = rentals.filter(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
     pairs = overlapping_pairs(closed, "bike_serial_number", "rental_id", "start_time", "end_time")
     overlap = elapsed_seconds(F.greatest("start_time_a", "start_time_b"), F.least("end_time_a", "end_time_b"))
@@ -277,6 +291,7 @@ def overlapping_bike_rentals(rentals: DataFrame) -> DataFrame:
 
 
 def open_rentals_as_of(rentals: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Rentals in progress at the wall-clock moment ``as_of``."""
     t = F.lit(as_of).cast("timestamp_ntz")
     return rentals.filter((F.col("start_time") <= t) & (F.col("end_time").isNull() | (F.col("end_time") > t))).select(
         "rental_id", "user_phone", "bike_serial_number", "station_name", "start_time", "end_time")
@@ -293,89 +308,109 @@ def _acc(spark, base_dir, *tables):
 
 
 def user_lifetime_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime rentals, minutes, spend and first and last ride per rider."""
     return user_lifetime_totals(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def user_station_affinity_job(spark, base_dir):
+    """Each rider's home station and its share of their rentals."""
     return user_station_affinity(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def time_to_first_rental_job(spark, base_dir):
+    """Days from registration to the first rental per rider."""
     a = _acc(spark, base_dir, "rentals")
     return time_to_first_rental(a["users"], a["rentals"])
 
 
 def inactive_users_as_of_job(spark, base_dir, as_of: dt.date = AS_OF_DATE):
+    """Riders without a rental start in the 90 days up to ``as_of`` (default 2024-12-31)."""
     a = _acc(spark, base_dir, "rentals")
     return inactive_users_as_of(a["users"], a["rentals"], as_of)
 
 
 def registration_trend_job(spark, base_dir):
+    """New riders per month with the running total."""
     return registration_trend(_acc(spark, base_dir, "users")["users"])
 
 
 def user_cohort_retention_job(spark, base_dir):
+    """Monthly retention of registration cohorts."""
     a = _acc(spark, base_dir, "rentals")
     return user_cohort_retention(a["users"], a["rentals"])
 
 
 def user_age_band_usage_job(spark, base_dir):
+    """Usage per rider age band at the time of the ride."""
     a = _acc(spark, base_dir, "rentals")
     return user_age_band_usage(a["users"], a["rentals"])
 
 
 def user_trip_chains_job(spark, base_dir):
+    """Each rider's rides grouped into chains at most 30 minutes apart."""
     return user_trip_chains(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def station_daily_activity_job(spark, base_dir):
+    """Daily activity per start station."""
     return station_daily_activity(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def stations_without_rentals_job(spark, base_dir, year: int = 2024):
+    """Stations without a rental in ``year`` (default 2024)."""
     a = _acc(spark, base_dir, "rentals")
     return stations_without_rentals(a["stations"], a["rentals"], year)
 
 
 def top_stations_per_quarter_job(spark, base_dir):
+    """The ten busiest start stations per quarter."""
     return top_stations_per_quarter(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def station_peak_concurrency_job(spark, base_dir):
+    """Peak rides in progress per station and day against dock capacity."""
     a = _acc(spark, base_dir, "rentals")
     return station_peak_concurrency(a["rentals"], a["stations"])
 
 
 def hourly_demand_profile_job(spark, base_dir):
+    """Demand by weekday and hour over the whole history."""
     return hourly_demand_profile(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def weekend_weekday_split_job(spark, base_dir):
+    """Rentals and ride length per quarter, weekend against weekday."""
     return weekend_weekday_split(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def rental_duration_histogram_job(spark, base_dir):
+    """Ride lengths in five-minute bins."""
     return rental_duration_histogram(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def duration_percentiles_by_station_job(spark, base_dir):
+    """Exact median, 90th and 99th percentile ride minutes per station."""
     return duration_percentiles_by_station(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def bike_usage_monthly_job(spark, base_dir):
+    """Rentals and minutes ridden per bike and month."""
     return bike_usage_monthly(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def bike_idle_days_job(spark, base_dir, as_of: dt.date = AS_OF_DATE):
+    """Days each bike has stood since its last completed ride, as of ``as_of``."""
     a = _acc(spark, base_dir, "rentals")
     return bike_idle_days(a["bikes"], a["rentals"], as_of)
 
 
 def overlapping_bike_rentals_job(spark, base_dir):
+    """Overlapping rides of the same bike, a sign of bad dock data."""
     return overlapping_bike_rentals(_acc(spark, base_dir, "rentals")["rentals"])
 
 
 def open_rentals_as_of_job(spark, base_dir, as_of: dt.datetime = AS_OF_MOMENT):
+    """Rentals in progress at ``as_of`` (default 2024-07-01 08:00:00)."""
     return open_rentals_as_of(_acc(spark, base_dir, "rentals")["rentals"], as_of)
 
 

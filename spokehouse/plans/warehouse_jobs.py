@@ -65,38 +65,47 @@ def load_one(spark: SparkSession, base_dir: str, table: str, strict: bool = Fals
 
 
 def load_bike_types(spark, base_dir):
+    """Load the tariff export into a fresh operational store; return the accepted types."""
     return load_one(spark, base_dir, "bike_types")
 
 
 def load_stations(spark, base_dir):
+    """Load the station export (unique locations enforced); return the accepted stations."""
     return load_one(spark, base_dir, "stations")
 
 
 def load_users(spark, base_dir):
+    """Load the user export (dates parsed, unique e-mail enforced); return the accepted users."""
     return load_one(spark, base_dir, "users")
 
 
 def load_bikes(spark, base_dir):
+    """Load bike types, then the fleet export; return the accepted bikes."""
     return load_one(spark, base_dir, "bikes")
 
 
 def load_rentals(spark, base_dir):
+    """Load the rentals' parents, then the rental export; return the accepted rentals."""
     return load_one(spark, base_dir, "rentals")
 
 
 def load_maintenance(spark, base_dir):
+    """Load the jobs' parents, then the maintenance export; return the accepted jobs."""
     return load_one(spark, base_dir, "maintenance")
 
 
 def load_payments(spark, base_dir):
+    """Load the payments' ancestors, then the payment export; return the accepted payments."""
     return load_one(spark, base_dir, "payments")
 
 
 def load_feedbacks(spark, base_dir):
+    """Load the feedback's ancestors, then the feedback export; return the accepted feedback."""
     return load_one(spark, base_dir, "feedbacks")
 
 
 def load_counts_frame(spark: SparkSession, counts: list[loads.LoadCounts]) -> DataFrame:
+    """Load counts as a DataFrame: table_name, accepted, ignored, rejected."""
     data = [(c.table_name, int(c.accepted), int(c.ignored), int(c.rejected)) for c in counts]
     return spark.createDataFrame(data, "table_name string, accepted bigint, ignored bigint, rejected bigint")
 
@@ -177,17 +186,20 @@ def _empty(spark, spec):
 
 
 def dim_users(spark, base_dir):
+    """The user dimension rows a first refresh adds, with ids."""
     ops = accepted(spark, base_dir, ("users",))
     return add_ids(new_dim_users(ops["users"], _empty(spark, DIM_USERS)), DIM_USERS, _empty(spark, DIM_USERS))
 
 
 def dim_bike_types(spark, base_dir):
+    """The bike type dimension rows a first refresh adds, with ids."""
     ops = accepted(spark, base_dir, ("bike_types",))
     e = _empty(spark, DIM_BIKE_TYPES)
     return add_ids(new_dim_bike_types(ops["bike_types"], e), DIM_BIKE_TYPES, e)
 
 
 def dim_bikes(spark, base_dir, as_of: dt.date = FIXED_AS_OF):
+    """The bike dimension rows a first refresh adds, linked to their type ids and stamped ``as_of``."""
     ops = accepted(spark, base_dir, ("bikes",))
     e = _empty(spark, DIM_BIKE_TYPES)
     types = add_ids(new_dim_bike_types(ops["bike_types"], e), DIM_BIKE_TYPES, e)
@@ -196,12 +208,14 @@ def dim_bikes(spark, base_dir, as_of: dt.date = FIXED_AS_OF):
 
 
 def dim_stations(spark, base_dir):
+    """The station dimension rows a first refresh adds, with ids."""
     ops = accepted(spark, base_dir, ("stations",))
     e = _empty(spark, DIM_STATIONS)
     return add_ids(new_dim_stations(ops["stations"], e), DIM_STATIONS, e)
 
 
 def dim_time(spark, base_dir):
+    """The sparse calendar rows a first refresh adds: every rental or job start date."""
     ops = accepted(spark, base_dir, ("rentals", "maintenance"))
     e = _empty(spark, DIM_TIME)
     return add_ids(new_dim_time(ops["rentals"], ops["maintenance"], e), DIM_TIME, e)
@@ -298,6 +312,7 @@ def etl_resume_after_stop(spark, base_dir, stop_after: str = "fact_rentals"):
 # are rounded half away from zero with integer arithmetic on microseconds.
 
 def round_us_to_minutes_sql(us: str) -> str:
+    """DuckDB SQL rounding microseconds to minutes, halves away from zero."""
     return (f"(CASE WHEN {us} IS NULL THEN NULL WHEN {us} >= 0 THEN ({us} + 30000000) // 60000000 "
             f"ELSE -((-({us}) + 30000000) // 60000000) END)")
 

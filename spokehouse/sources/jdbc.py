@@ -39,4 +39,5 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                mode: str = "append") -> None:
+    """Write a table to another database over JDBC."""
     df.write.mode(mode).jdbc(url, table, properties=dict(properties or {}))

@@ -24,6 +24,7 @@ RAW_TABLES = ("bike_types", "stations", "users", "bikes", "rentals", "maintenanc
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The path of a table's export under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -71,4 +72,5 @@ def file_position() -> Column:
 
 
 def drop_order(df: DataFrame) -> DataFrame:
+    """The rows without the file-order column."""
     return df.drop(*[c for c in ORDER_COLS if c in df.columns])

@@ -235,16 +235,19 @@ def _state(spark: SparkSession, label: str) -> tuple[TableStore, str]:
 
 
 def stream_payment_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the payment export, delivering each payment id once."""
     state, ck = _state(spark, "stream-payments")
     return dedup_payments(spark, base_dir, state, ck)
 
 
 def stream_station_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the rental export into rentals per station and hour."""
     state, ck = _state(spark, "stream-hourly")
     return station_hourly_counts(spark, base_dir, state, ck)
 
 
 def stream_rental_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream new rentals enriched with bike type, hourly rate and station capacity."""
     from spokehouse.plans.inputs import accepted
 
     masters = accepted(spark, base_dir, ("bikes", "stations"))
@@ -253,11 +256,13 @@ def stream_rental_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_bike_last_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream each bike's latest rental and whether it is still out."""
     state, ck = _state(spark, "stream-bikes")
     return bike_last_state(spark, base_dir, state, ck)
 
 
 def stream_open_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the set of rides still open."""
     state, ck = _state(spark, "stream-open")
     return open_rentals(spark, base_dir, state, ck)
 
