@@ -292,7 +292,8 @@ def overlapping_bike_rentals(rentals: DataFrame) -> DataFrame:
 
 def open_rentals_as_of(rentals: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rentals in progress at the wall-clock moment ``as_of``."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    # Built from text, so the wall-clock moment never passes through a time zone.
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return rentals.filter((F.col("start_time") <= t) & (F.col("end_time").isNull() | (F.col("end_time") > t))).select(
         "rental_id", "user_phone", "bike_serial_number", "station_name", "start_time", "end_time")
 

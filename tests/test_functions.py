@@ -63,3 +63,19 @@ def test_age_with_leap_day_birthday(spark):
             (dt.date(2000, 2, 29), dt.date(2024, 2, 29)), (dt.date(1990, 6, 15), dt.date(2024, 6, 14))]
     got = [r[0] for r in spark.createDataFrame(rows, "b date, d date").select(age_in_years("b", "d")).collect()]
     assert got == [22, 23, 24, 33]
+
+
+def test_open_rentals_moment_is_wall_clock(spark):
+    from spokehouse.plans.usage import open_rentals_as_of
+
+    rows = [(1, "7", 1, "N", dt.datetime(2024, 7, 1, 7, 0), None),
+            (2, "7", 1, "N", dt.datetime(2024, 7, 1, 7, 0), dt.datetime(2024, 7, 1, 8, 0)),
+            (3, "7", 1, "N", dt.datetime(2024, 7, 1, 8, 0), dt.datetime(2024, 7, 1, 8, 1))]
+    df = spark.createDataFrame(rows, "rental_id long, user_phone string, bike_serial_number long, "
+                                     "station_name string, start_time timestamp_ntz, end_time timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(r.rental_id for r in open_rentals_as_of(df, dt.datetime(2024, 7, 1, 8, 0)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1, 3]
