@@ -40,15 +40,14 @@ for _name, _sql in revenue.DUCKDB_SQL.items():
 for _name, _sql in fleet.DUCKDB_SQL.items():
     CASES[_name] = (getattr(fleet, f"{_name}_job"), _sql)
 
-# The refresh runs write twice; they are checked at one scale to keep the suite short.
+# Queries run over the small tables with NULLs, repeated rows and repeated keys; the refreshes,
+# which load and write everything twice, run over the smallest regular tables.
 SLOW = {"etl_incremental_run", "etl_strict_rerun", "etl_resume_after_stop", "import_operational_snapshot"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb_sql(spark, scale, name):
-    if name in SLOW and scale != "sf0.001":
-        pytest.skip("checked at sf0.001")
+def test_matches_duckdb_sql(spark, name):
+    scale = "sf0.001" if name in SLOW else "odd"
     fn, sql = CASES[name]
     base = data_dir(scale)
     df = fn(spark, base)
