@@ -57,7 +57,7 @@ def dim_users_history(users_raw: DataFrame, as_of: dt.date = CHANGE_DATE) -> Dat
     initial = with_new_keys(accepted.select(
         "user_phone", "name", "email", F.lit(True).alias("is_current"),
         F.col("registration_date").alias("start_date"), F.lit(None).cast("date").alias("end_date")),
-        "user_id", accepted.sparkSession.createDataFrame([], "user_id long")).select(*cols)
+        "user_id", None).select(*cols)
     initial = stage(initial, "history-users")
     changes = later_versions(classified, passes_row_rules(users_raw, USERS), USERS)
     merged = scd2_merge(initial, changes, "user_phone", ["name", "email"], as_of)
@@ -74,7 +74,7 @@ def dim_bikes_status_history(bikes_raw: DataFrame, bike_types_raw: DataFrame,
     initial = with_new_keys(accepted.select(
         "bike_serial_number", "bike_type", "model", "status", F.lit(True).alias("is_current"),
         F.lit(valid_from).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date")),
-        "bike_id", accepted.sparkSession.createDataFrame([], "bike_id long")).select(*cols)
+        "bike_id", None).select(*cols)
     initial = stage(initial, "history-bikes")
     known_types = types.select(F.col("bike_type").alias("_t"))
     valid = passes_row_rules(bikes_raw, BIKES)

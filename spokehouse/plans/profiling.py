@@ -13,15 +13,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from spokehouse.functions import as_key_text, parse_user_date, strip_blanks, too_long
+from spokehouse.functions import as_key_text, parse_user_date
 from spokehouse.operators.constraints import null_violations as null_rows
 from spokehouse.operators.constraints import orphans as orphan_children
 from spokehouse.operators.constraints import type_violations
 from spokehouse.operators.dedup import drop_exact_duplicates
 from spokehouse.sources.raw import drop_order
-from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME, USERS, TableSpec
+from spokehouse.specs import OPERATIONAL, USERS, TableSpec
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -33,8 +33,6 @@ from spokehouse.specs import (
     DIM_STATIONS,
     DIM_TIME,
     DIM_USERS,
-    FACT_MAINTENANCE,
-    FACT_RENTALS,
     OPERATIONAL,
     OPERATIONAL_BY_NAME,
 )
@@ -181,44 +179,35 @@ def import_operational_snapshot(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------------------- dimensions
 
 
-def _empty(spark, spec):
-    return spark.createDataFrame([], spec.schema)
-
-
 def dim_users(spark, base_dir):
     """The user dimension rows a first refresh adds, with ids."""
     ops = accepted(spark, base_dir, ("users",))
-    return add_ids(new_dim_users(ops["users"], _empty(spark, DIM_USERS)), DIM_USERS, _empty(spark, DIM_USERS))
+    return add_ids(new_dim_users(ops["users"]), DIM_USERS, None)
 
 
 def dim_bike_types(spark, base_dir):
     """The bike type dimension rows a first refresh adds, with ids."""
     ops = accepted(spark, base_dir, ("bike_types",))
-    e = _empty(spark, DIM_BIKE_TYPES)
-    return add_ids(new_dim_bike_types(ops["bike_types"], e), DIM_BIKE_TYPES, e)
+    return add_ids(new_dim_bike_types(ops["bike_types"]), DIM_BIKE_TYPES, None)
 
 
 def dim_bikes(spark, base_dir, as_of: dt.date = FIXED_AS_OF):
     """The bike dimension rows a first refresh adds, linked to their type ids and stamped ``as_of``."""
     ops = accepted(spark, base_dir, ("bikes",))
-    e = _empty(spark, DIM_BIKE_TYPES)
-    types = add_ids(new_dim_bike_types(ops["bike_types"], e), DIM_BIKE_TYPES, e)
-    eb = _empty(spark, DIM_BIKES)
-    return add_ids(new_dim_bikes(ops["bikes"], types, eb, as_of), DIM_BIKES, eb)
+    types = add_ids(new_dim_bike_types(ops["bike_types"]), DIM_BIKE_TYPES, None)
+    return add_ids(new_dim_bikes(ops["bikes"], types, None, as_of), DIM_BIKES, None)
 
 
 def dim_stations(spark, base_dir):
     """The station dimension rows a first refresh adds, with ids."""
     ops = accepted(spark, base_dir, ("stations",))
-    e = _empty(spark, DIM_STATIONS)
-    return add_ids(new_dim_stations(ops["stations"], e), DIM_STATIONS, e)
+    return add_ids(new_dim_stations(ops["stations"]), DIM_STATIONS, None)
 
 
 def dim_time(spark, base_dir):
     """The sparse calendar rows a first refresh adds: every rental or job start date."""
     ops = accepted(spark, base_dir, ("rentals", "maintenance"))
-    e = _empty(spark, DIM_TIME)
-    return add_ids(new_dim_time(ops["rentals"], ops["maintenance"], e), DIM_TIME, e)
+    return add_ids(new_dim_time(ops["rentals"], ops["maintenance"]), DIM_TIME, None)
 
 
 # ------------------------------------------------------------------ facts
@@ -236,7 +225,7 @@ def fact_rentals(spark, base_dir, year: int = DEFAULT_YEAR, statuses=DEFAULT_STA
     """Rental facts of one year against empty facts, with natural keys beside the ids."""
     ops, dims = _dims(spark, base_dir)
     cand = rental_candidates(ops["rentals"], dims, year, statuses).drop("duration_exact")
-    keyed = with_new_keys(cand, "rental_id", _empty(spark, FACT_RENTALS))
+    keyed = with_new_keys(cand, "rental_id", None)
     return keyed.select("rental_id", "user_id", "bike_id", "station_id", "time_id", "user_phone",
                         "bike_serial_number", "station_name", "date", "duration_minutes", "total_rentals_count",
                         "total_rentals_duration", "total_rentals_price")
@@ -246,7 +235,7 @@ def fact_maintenance(spark, base_dir, year: int = DEFAULT_YEAR):
     """Maintenance facts of one year against empty facts, with natural keys beside the ids."""
     ops, dims = _dims(spark, base_dir)
     cand = maintenance_candidates(ops["maintenance"], dims, year)
-    keyed = with_new_keys(cand, "maintenance_id", _empty(spark, FACT_MAINTENANCE))
+    keyed = with_new_keys(cand, "maintenance_id", None)
     return keyed.select("maintenance_id", "bike_id", "station_id", "time_id", "bike_serial_number", "station_name",
                         "date", "duration_days", "total_bikes_in_maintenance", "total_maintenance_cost",
                         "total_maintenance_duration")
