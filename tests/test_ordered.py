@@ -65,3 +65,23 @@ def test_overlapping_pairs_match_brute_force(spark):
     want = sorted((a[1], b[1]) for a in rows for b in rows
                   if a[0] == b[0] and a[1] < b[1] and a[2] < b[3] and b[2] < a[3] and a[3] > a[2] and b[3] > b[2])
     assert got == want
+
+
+def test_first_per_key_with_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from spokehouse.operators.dedup import flag_first
+
+    # Made-up rows: key 0 holds a third of them; positions are the file order.
+    n = 3000
+    rows = [((0 if i % 3 == 0 else i), i * 7 % n, f"v{i}") for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, _src_pos long, v string").repartition(6)
+    flagged = flag_first(df, ["k"], "_first")
+    got = {r.k: r.v for r in flagged.filter(F.col("_first")).collect()}
+    want = {}
+    for k, pos, v in sorted(rows, key=lambda r: r[1]):
+        want.setdefault(k, v)
+    assert got == want
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert "partial_min" in plan
