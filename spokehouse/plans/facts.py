@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import elapsed_days, elapsed_minutes, elapsed_seconds, round_half_away, to_calendar_date
 from spokehouse.operators.joins import lookup_keys, skip_loaded
-from spokehouse.specs import FACT_MAINTENANCE, FACT_RENTALS, MONEY
+from spokehouse.specs import MONEY
 
 DEFAULT_YEAR = 2024
 DEFAULT_STATUSES = ("available",)
@@ -115,9 +115,3 @@ def new_maintenance_facts(maintenance: DataFrame, dims: dict[str, DataFrame], ex
     if existing is not None:
         cand = skip_loaded(cand, existing, MAINTENANCE_MATCH, null_safe=strict)
     return cand
-
-
-FACT_COLUMNS = {
-    "fact_rentals": FACT_RENTALS.names,
-    "fact_maintenance": FACT_MAINTENANCE.names,
-}

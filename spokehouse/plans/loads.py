@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import parse_user_date
 from spokehouse.operators.constraints import failure_reasons
-from spokehouse.sources.raw import ORDER_COLS, SRC_POS
+from spokehouse.sources.raw import SRC_POS
 from spokehouse.sources.store import TableStore, stage
 from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME, TableSpec
 
@@ -194,10 +194,6 @@ def load_sources(raw: dict[str, DataFrame], store: TableStore, batch_id: str, st
     return out
 
 
-def drop_order_cols(df: DataFrame) -> DataFrame:
-    """The rows without the file-order column."""
-    return df.drop(*[c for c in ORDER_COLS if c in df.columns])
-
 
 # Equivalent DuckDB SQL for the accepted rows of every export, as CTEs named
 # acc_<table>.  The raw exports are views named after their tables; file order
