@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import secrets, simhash
+from spokehouse.llm import packing, quality, secrets, simhash, word_bpe
+
+
+#: A document is accepted if its quality score reaches this.
+GOOD = 0.7
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,3 +39,29 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes decoded from them."""
+    decoded = word_bpe.decode(word_bpe.encode(_table(spark, base_dir, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    return packing.pack(_table(spark, base_dir, "documents"), with_ids=False)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document.
+
+    A quarter of the documents, chosen by a checksum of the id, never lends its
+    labels to the fit, so that scores can be judged on it.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, base_dir, "labels").filter(~held_out)
+    scored = quality.scores(_table(spark, base_dir, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
