@@ -6,10 +6,24 @@ per document, page, vector or match.
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import packing, quality, secrets, simhash, word_bpe
+from spokehouse.llm import (
+    cap_filters,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    surrogates,
+    tree_forest,
+    trie_counts,
+    warc,
+    word_bpe,
+)
+from spokehouse.session import scratch_path
 
 
 #: A document is accepted if its quality score reaches this.
@@ -65,3 +79,38 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = quality.scores(_table(spark, base_dir, "documents"), labels)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def vector_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors whose cosine is 0.9 or more, with each vector's number of links."""
+    return cap_filters.near_duplicates(_table(spark, base_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return tree_forest.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives without repeated payloads, read them back and list the records."""
+    path = scratch_path(spark, "archives")
+    pages = _table(spark, base_dir, "pages")
+    warc.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.resolved(warc.read_archives(spark, path)).select(
+        warc.page_id(F.col("record_id")).cast(kind).alias("page_id"), F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), "record_type",
+        warc.page_id(F.col("refers_to")).cast(kind).alias("refers_to"))
+
+
+def documents_without_personal_data(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
+    """All documents with made-up values in place of personal data.
+
+    Without a key, a new one is drawn and forgotten, so nobody can undo it.
+    """
+    return surrogates.replace_personal_data(_table(spark, base_dir, "documents"), key or token_bytes(32))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of each document under a unigram model, for budgets and mixing weights."""
+    return trie_counts.token_counts(_table(spark, base_dir, "documents"))
