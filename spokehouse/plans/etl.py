@@ -49,6 +49,10 @@ from spokehouse.specs import (
 STEPS = ("dim_users", "dim_bike_types", "dim_bikes", "dim_stations", "dim_time", "fact_rentals", "fact_maintenance")
 
 
+#: Ids of runs that wrote every table.
+FINISHED = "finished_runs"
+
+
 @dataclass
 class RefreshResult:
     run_id: str
@@ -74,10 +78,13 @@ def refresh_warehouse(ops: dict[str, DataFrame], warehouse: TableStore, run_id:
                       steps: tuple[str, ...] = STEPS) -> RefreshResult:
     """Append this run's rows to the warehouse tables from accepted operational rows.
 
-    Missing warehouse tables are created.  ``steps`` limits the run to some
+    A run that stopped resumes under its own id; the id of a finished run is
+    refused.  Missing warehouse tables are created.  ``steps`` limits the run to some
     tables (in their fixed order); ``strict`` switches the fact guard to
     rounded, NULL-safe comparison so a rerun adds nothing.
     """
+    if warehouse.has_batch(FINISHED, run_id):
+        raise ValueError(f"run {run_id} has finished; a new run needs a new id")
     result = RefreshResult(run_id)
     for spec in WAREHOUSE:
         if spec.name not in steps:
@@ -103,6 +110,8 @@ def refresh_warehouse(ops: dict[str, DataFrame], warehouse: TableStore, run_id:
     if "fact_maintenance" in steps:
         rows = new_maintenance_facts(ops["maintenance"], dims, read(FACT_MAINTENANCE), year, strict)
         _append_keyed(warehouse, FACT_MAINTENANCE, rows, run_id, result)
+    if set(steps) == set(STEPS):
+        warehouse.append(warehouse.spark.createDataFrame([(run_id,)], "run_id string"), None, run_id, name=FINISHED)
     return result
 
 

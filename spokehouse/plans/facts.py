@@ -16,7 +16,7 @@ must never be summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import elapsed_days, elapsed_minutes, elapsed_seconds, round_half_away, to_calendar_date
@@ -30,10 +30,21 @@ RENTAL_MATCH = ["user_id", "bike_id", "station_id", "time_id", "duration_minutes
 MAINTENANCE_MATCH = ["bike_id", "station_id", "time_id", "duration_days"]
 
 
-def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int = DEFAULT_YEAR,
-                      statuses: tuple[str, ...] = DEFAULT_STATUSES) -> DataFrame:
-    """Rental fact candidates with natural keys, ids, and ``duration_exact`` (unrounded minutes)."""
-    totals = (rentals.groupBy("user_phone").agg(
+def _in_year(column: str, year: int, kind: str) -> Column:
+    """A range of values, which Parquet scans can use to skip data."""
+    first = lambda y: F.lit(f"{y:04d}-01-01").cast(kind)
+    return (F.col(column) >= first(year)) & (F.col(column) < first(year + 1))
+
+
+def _of_year(facts: DataFrame, times: DataFrame, year: int) -> DataFrame:
+    """The facts dated in the year: the only ones that its candidates can repeat."""
+    ids = times.filter(F.col("year") == F.lit(year)).select(F.col("time_id").alias("_yt"))
+    return facts.join(ids, facts["time_id"] == ids["_yt"], "left_semi")
+
+
+def rider_totals(rentals: DataFrame) -> DataFrame:
+    """Lifetime totals per rider, whose phone is ``_tu``."""
+    return (rentals.groupBy("user_phone").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.sum(elapsed_seconds("start_time", "end_time")).alias("_secs"),
         F.sum("total_price").alias("_price"),
@@ -43,7 +54,15 @@ def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int
         round_half_away(F.col("_secs") / F.lit(60)).cast("int").alias("total_rentals_duration"),
         F.col("_price").cast(MONEY).alias("total_rentals_price"),
     ))
-    in_year = rentals.filter(F.year("start_time") == F.lit(year)).select(
+
+
+def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int = DEFAULT_YEAR,
+                      statuses: tuple[str, ...] = DEFAULT_STATUSES, with_totals: bool = True) -> DataFrame:
+    """Rental fact candidates with natural keys, ids, and ``duration_exact`` (unrounded minutes).
+
+    Without totals, the lifetime columns are null and the riders' other years aren't read.
+    """
+    in_year = rentals.filter(_in_year("start_time", year, "timestamp_ntz")).select(
         "user_phone", "bike_serial_number", "station_name",
         to_calendar_date("start_time").alias("date"),
         elapsed_minutes("start_time", "end_time").alias("duration_exact"),
@@ -54,7 +73,13 @@ def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int
     df = lookup_keys(df, dims["dim_users"], "user_phone", "user_id")
     df = lookup_keys(df, dims["dim_stations"], "station_name", "station_id")
     df = lookup_keys(df, dims["dim_time"], "date", "time_id")
-    df = df.join(totals, df["user_phone"].eqNullSafe(totals["_tu"]), "left").drop("_tu")
+    if with_totals:
+        totals = rider_totals(rentals)
+        df = df.join(totals, df["user_phone"].eqNullSafe(totals["_tu"]), "left").drop("_tu")
+    else:
+        df = df.withColumns({"total_rentals_count": F.lit(None).cast("int"),
+                             "total_rentals_duration": F.lit(None).cast("int"),
+                             "total_rentals_price": F.lit(None).cast(MONEY)})
     return df.select(
         "user_id", "bike_id", "station_id", "time_id", "user_phone", "bike_serial_number", "station_name", "date",
         round_half_away(F.col("duration_exact")).cast("int").alias("duration_minutes"),
@@ -74,8 +99,7 @@ def new_rental_facts(rentals: DataFrame, dims: dict[str, DataFrame], existing: D
     """
     cand = rental_candidates(rentals, dims, year, statuses)
     if existing is not None:
-        year_times = dims["dim_time"].filter(F.col("year") == F.lit(year)).select(F.col("time_id").alias("_yt"))
-        ex = existing.join(year_times, existing["time_id"] == year_times["_yt"], "left_semi") if not strict else existing
+        ex = _of_year(existing, dims["dim_time"], year)
         cmp = {} if strict else {"duration_minutes": "duration_exact"}
         cand = skip_loaded(cand, ex, RENTAL_MATCH, cmp, null_safe=strict)
     return cand.drop("duration_exact")
@@ -93,7 +117,7 @@ def maintenance_candidates(maintenance: DataFrame, dims: dict[str, DataFrame], y
         F.col("_cost").cast(MONEY).alias("total_maintenance_cost"),
         F.col("_days").cast("int").alias("total_maintenance_duration"),
     ))
-    in_year = maintenance.filter(F.year("date_start") == F.lit(year)).select(
+    in_year = maintenance.filter(_in_year("date_start", year, "date")).select(
         "bike_serial_number", "station_name", to_calendar_date("date_start").alias("date"),
         elapsed_days("date_start", "date_end").alias("duration_days"),
     )
@@ -113,5 +137,5 @@ def new_maintenance_facts(maintenance: DataFrame, dims: dict[str, DataFrame], ex
     """Maintenance facts to append, for any bike status; the guard works as for rentals."""
     cand = maintenance_candidates(maintenance, dims, year)
     if existing is not None:
-        cand = skip_loaded(cand, existing, MAINTENANCE_MATCH, null_safe=strict)
+        cand = skip_loaded(cand, _of_year(existing, dims["dim_time"], year), MAINTENANCE_MATCH, null_safe=strict)
     return cand

@@ -60,17 +60,18 @@ def bike_time_between_failures(maintenance: DataFrame, partitions: int | None =
 def rentals_during_maintenance(rentals: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Rental / job pairs of one bike where the rental starts on a day the job covers.
 
-    Jobs are expanded into the days they cover (open jobs up to the last
-    rental start date) and joined on (bike, day): no pair of a bike is
-    compared unless it shares that day.
+    Closed jobs are expanded into the days they cover and joined on (bike,
+    day), so only pairs that share a day are compared.  An open job covers
+    every later day, so it joins on the bike alone: each pair that isn't
+    earlier is part of the result.
     """
-    last_day = rentals.agg(F.max(to_calendar_date("start_time"))).first()[0]
-    end = F.coalesce(F.col("date_end"), F.lit(last_day).cast("date")) if last_day else F.col("date_end")
-    jobs = explode_days(maintenance.select("maintenance_id", "bike_serial_number", "date_start", "date_end"),
-                        F.col("date_start"), end, "_day")
+    all_jobs = maintenance.select("maintenance_id", "bike_serial_number", "date_start", "date_end")
+    jobs = explode_days(all_jobs.filter(F.col("date_end").isNotNull()), F.col("date_start"), F.col("date_end"), "_day")
+    still_open = all_jobs.filter(F.col("date_end").isNull())
     r = rentals.select("rental_id", "bike_serial_number", "start_time", to_calendar_date("start_time").alias("_day"))
-    return r.join(jobs, ["bike_serial_number", "_day"]).select(
-        "rental_id", "maintenance_id", "bike_serial_number", "start_time", "date_start", "date_end")
+    columns = ["rental_id", "maintenance_id", "bike_serial_number", "start_time", "date_start", "date_end"]
+    return r.join(jobs, ["bike_serial_number", "_day"]).select(*columns).unionByName(
+        r.join(still_open, "bike_serial_number").filter(F.col("_day") >= F.col("date_start")).select(*columns))
 
 
 def feedback_by_station(feedbacks: DataFrame, rentals: DataFrame) -> DataFrame:

@@ -142,18 +142,23 @@ def dim_bikes_status_history_job(spark, base_dir):
     return dim_bikes_status_history(r["bikes"], r["bike_types"])
 
 
-def merge_rental_corrections_job(spark, base_dir):
-    """Upsert the latest version of every rental into a fresh operational rentals table; return it."""
+def merge_rental_corrections_job(spark, base_dir, store=None):
+    """Upsert the latest version of every rental into the operational rentals of ``store``; return those rentals.
+
+    A new store, the default, first gets each rental's first exported version, as a load leaves it.
+    """
     from spokehouse.session import scratch_path
     from spokehouse.sources.store import TableStore
 
-    latest = latest_rental_versions(_raw(spark, base_dir, "rentals")["rentals"])
-    store = TableStore(spark, scratch_path(spark, "operational"))
-    store.ensure(RENTALS)
+    exported = _raw(spark, base_dir, "rentals")["rentals"]
+    latest = latest_rental_versions(exported)
+    if store is None:
+        store = TableStore(spark, scratch_path(spark, "operational"))
+        valid = passes_row_rules(exported, RENTALS)
+        store.append(typed(flag_first(valid, ["rental_id"], "_f").filter("_f"), RENTALS), RENTALS, "load")
     merged = upsert(store.read(RENTALS), latest.select(*RENTALS.names), "rental_id")
-    store.append(merged, RENTALS, "merge", name="rentals_merged")
-    written = store.read(RENTALS, name="rentals_merged")
-    return written.join(latest.select("rental_id", "versions"), "rental_id")
+    store.replace(merged, RENTALS)
+    return store.read(RENTALS).join(latest.select("rental_id", "versions"), "rental_id")
 
 
 def late_arrivals_job(spark, base_dir):

@@ -20,6 +20,7 @@ is written.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -157,7 +158,12 @@ def accept_all(raw: dict[str, DataFrame], specs=OPERATIONAL, materialise: bool =
 
 def load_table(raw: DataFrame, spec: TableSpec, store: TableStore, batch_id: str,
                strict: bool = False) -> LoadCounts:
-    """Load one raw export into ``store``: append accepted rows, quarantine rejected ones."""
+    """Load one raw export into ``store``: append accepted rows, quarantine rejected ones.
+
+    ``batch_id`` must be new to the table: a batch is written once.
+    """
+    if store.has_batch(spec.name, batch_id):
+        raise ValueError(f"{spec.name} already has a batch {batch_id}")
     existing = store.read(spec)
     parents = {p: store.read(OPERATIONAL_BY_NAME[p]) for p in spec.parents}
     # Deterministic, so a lost cached block is recomputed to the same rows.
@@ -180,12 +186,13 @@ def load_sources(raw: dict[str, DataFrame], store: TableStore, batch_id: str, st
                  specs=OPERATIONAL) -> list[LoadCounts]:
     """Load every raw export found in ``raw``, parents before children.
 
-    Creates missing operational tables first.  A stopped load is safe to
-    rerun with a new ``batch_id``: rows it already wrote are in the target and
-    are ignored.  In strict mode the first table with a rejection stops the
+    Creates missing operational tables first.  Each attempt writes batches of
+    its own, named after ``batch_id``, so a stopped load can be rerun and a
+    later load may use the same name: rows already in the target are ignored.  In strict mode the first table with a rejection stops the
     load; later tables stay unloaded.
     """
     out = []
+    batch_id = f"{batch_id}.{uuid.uuid4().hex[:12]}"
     for spec in specs:
         if spec.name in raw:
             out.append(load_table(raw[spec.name], spec, store, batch_id, strict))

@@ -1,41 +1,27 @@
 """Runnable warehouse jobs: each takes a session and the folder of raw exports.
 
 Loads and refreshes write to a fresh folder inside the session's shared
-checkpoint folder and return what they wrote; dimension, fact and report
-jobs build their rows from the accepted operational rows.
+checkpoint folder and return what they wrote.  Dimension and fact jobs append
+to a warehouse that the caller may pass; reports build their rows from the
+accepted operational rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.keys import with_new_keys
 from spokehouse.plans import etl, loads, reports
-from spokehouse.plans.dimensions import (
-    add_ids,
-    build_dimensions,
-    new_dim_bike_types,
-    new_dim_bikes,
-    new_dim_stations,
-    new_dim_time,
-    new_dim_users,
-)
+from spokehouse.plans.dimensions import build_dimensions
+from spokehouse.plans.etl import WAREHOUSE_SPECS, refresh_warehouse
 from spokehouse.plans.facts import DEFAULT_STATUSES, DEFAULT_YEAR, maintenance_candidates, rental_candidates
 from spokehouse.plans.inputs import FIXED_AS_OF, accepted, raw
 from spokehouse.session import scratch_path
 from spokehouse.sources.store import TableStore
-from spokehouse.specs import (
-    DIM_BIKE_TYPES,
-    DIM_BIKES,
-    DIM_STATIONS,
-    DIM_TIME,
-    DIM_USERS,
-    OPERATIONAL,
-    OPERATIONAL_BY_NAME,
-)
+from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME
 
 # ------------------------------------------------------------------ loads
 
@@ -179,41 +165,46 @@ def import_operational_snapshot(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------------------- dimensions
 
 
-def dim_users(spark, base_dir):
-    """The user dimension rows a first refresh adds, with ids."""
-    ops = accepted(spark, base_dir, ("users",))
-    return add_ids(new_dim_users(ops["users"]), DIM_USERS, None)
+def _refresh(spark, base_dir, inputs: tuple[str, ...], steps: tuple[str, ...], warehouse: TableStore | None,
+             **settings) -> tuple[TableStore, DataFrame]:
+    """Append to some warehouse tables; return the store and the rows added to the last of them."""
+    warehouse = warehouse or TableStore(spark, scratch_path(spark, "warehouse"))
+    run_id = uuid.uuid4().hex
+    refresh_warehouse(accepted(spark, base_dir, inputs, materialise=len(steps) > 1), warehouse, run_id, steps=steps,
+                      strict=True, **settings)
+    return warehouse, warehouse.read_batch(WAREHOUSE_SPECS[steps[-1]], run_id)
 
 
-def dim_bike_types(spark, base_dir):
-    """The bike type dimension rows a first refresh adds, with ids."""
-    ops = accepted(spark, base_dir, ("bike_types",))
-    return add_ids(new_dim_bike_types(ops["bike_types"]), DIM_BIKE_TYPES, None)
+def dim_users(spark, base_dir, warehouse: TableStore | None = None):
+    """Append unseen users to the user dimension of ``warehouse`` (a new one by default); return the rows added."""
+    return _refresh(spark, base_dir, ("users",), ("dim_users",), warehouse)[1]
 
 
-def dim_bikes(spark, base_dir, as_of: dt.date = FIXED_AS_OF):
-    """The bike dimension rows a first refresh adds, linked to their type ids and stamped ``as_of``."""
-    ops = accepted(spark, base_dir, ("bikes",))
-    types = add_ids(new_dim_bike_types(ops["bike_types"]), DIM_BIKE_TYPES, None)
-    return add_ids(new_dim_bikes(ops["bikes"], types, None, as_of), DIM_BIKES, None)
+def dim_bike_types(spark, base_dir, warehouse: TableStore | None = None):
+    """Append unseen types to the bike type dimension; return the rows added."""
+    return _refresh(spark, base_dir, ("bike_types",), ("dim_bike_types",), warehouse)[1]
 
 
-def dim_stations(spark, base_dir):
-    """The station dimension rows a first refresh adds, with ids."""
-    ops = accepted(spark, base_dir, ("stations",))
-    return add_ids(new_dim_stations(ops["stations"]), DIM_STATIONS, None)
+def dim_bikes(spark, base_dir, as_of: dt.date = FIXED_AS_OF, warehouse: TableStore | None = None):
+    """Append unseen bikes, linked to their types' ids and stamped ``as_of``; return the rows added."""
+    return _refresh(spark, base_dir, ("bikes",), ("dim_bike_types", "dim_bikes"), warehouse, as_of=as_of)[1]
 
 
-def dim_time(spark, base_dir):
-    """The sparse calendar rows a first refresh adds: every rental or job start date."""
-    ops = accepted(spark, base_dir, ("rentals", "maintenance"))
-    return add_ids(new_dim_time(ops["rentals"], ops["maintenance"]), DIM_TIME, None)
+def dim_stations(spark, base_dir, warehouse: TableStore | None = None):
+    """Append unseen stations to the station dimension; return the rows added."""
+    return _refresh(spark, base_dir, ("stations",), ("dim_stations",), warehouse)[1]
+
+
+def dim_time(spark, base_dir, warehouse: TableStore | None = None):
+    """Append unseen start dates of rentals and jobs to the sparse calendar; return the rows added."""
+    return _refresh(spark, base_dir, ("rentals", "maintenance"), ("dim_time",), warehouse)[1]
 
 
 # ------------------------------------------------------------------ facts
 
 
 _WAREHOUSE_INPUTS = ("users", "bike_types", "bikes", "stations", "rentals", "maintenance")
+_DIMENSIONS = ("dim_users", "dim_bike_types", "dim_bikes", "dim_stations", "dim_time")
 
 
 def _dims(spark, base_dir, as_of=FIXED_AS_OF):
@@ -221,24 +212,32 @@ def _dims(spark, base_dir, as_of=FIXED_AS_OF):
     return ops, build_dimensions(ops, None, as_of)
 
 
-def fact_rentals(spark, base_dir, year: int = DEFAULT_YEAR, statuses=DEFAULT_STATUSES):
-    """Rental facts of one year against empty facts, with natural keys beside the ids."""
-    ops, dims = _dims(spark, base_dir)
-    cand = rental_candidates(ops["rentals"], dims, year, statuses).drop("duration_exact")
-    keyed = with_new_keys(cand, "rental_id", None)
-    return keyed.select("rental_id", "user_id", "bike_id", "station_id", "time_id", "user_phone",
-                        "bike_serial_number", "station_name", "date", "duration_minutes", "total_rentals_count",
-                        "total_rentals_duration", "total_rentals_price")
+def _with_natural_keys(facts: DataFrame, warehouse: TableStore) -> DataFrame:
+    """Fact rows with the keys that their dimension ids stand for."""
+    for table, key, name in (("dim_users", "user_id", "user_phone"), ("dim_bikes", "bike_id", "bike_serial_number"),
+                             ("dim_stations", "station_id", "station_name"), ("dim_time", "time_id", "date")):
+        if key in facts.columns:
+            facts = facts.join(warehouse.read(WAREHOUSE_SPECS[table]).select(key, name), key, "left")
+    return facts
 
 
-def fact_maintenance(spark, base_dir, year: int = DEFAULT_YEAR):
-    """Maintenance facts of one year against empty facts, with natural keys beside the ids."""
-    ops, dims = _dims(spark, base_dir)
-    cand = maintenance_candidates(ops["maintenance"], dims, year)
-    keyed = with_new_keys(cand, "maintenance_id", None)
-    return keyed.select("maintenance_id", "bike_id", "station_id", "time_id", "bike_serial_number", "station_name",
-                        "date", "duration_days", "total_bikes_in_maintenance", "total_maintenance_cost",
-                        "total_maintenance_duration")
+def fact_rentals(spark, base_dir, year: int = DEFAULT_YEAR, statuses=DEFAULT_STATUSES,
+                 warehouse: TableStore | None = None):
+    """Append one year's new rental facts, dimensions first; return the rows added, with natural keys."""
+    warehouse, added = _refresh(spark, base_dir, _WAREHOUSE_INPUTS, (*_DIMENSIONS, "fact_rentals"), warehouse,
+                                year=year, statuses=statuses, as_of=FIXED_AS_OF)
+    return _with_natural_keys(added, warehouse).select(
+        "rental_id", "user_id", "bike_id", "station_id", "time_id", "user_phone", "bike_serial_number", "station_name",
+        "date", "duration_minutes", "total_rentals_count", "total_rentals_duration", "total_rentals_price")
+
+
+def fact_maintenance(spark, base_dir, year: int = DEFAULT_YEAR, warehouse: TableStore | None = None):
+    """Append one year's new maintenance facts, dimensions first; return the rows added, with natural keys."""
+    warehouse, added = _refresh(spark, base_dir, _WAREHOUSE_INPUTS, (*_DIMENSIONS, "fact_maintenance"), warehouse,
+                                year=year, as_of=FIXED_AS_OF)
+    return _with_natural_keys(added, warehouse).select(
+        "maintenance_id", "bike_id", "station_id", "time_id", "bike_serial_number", "station_name", "date",
+        "duration_days", "total_bikes_in_maintenance", "total_maintenance_cost", "total_maintenance_duration")
 
 
 # ---------------------------------------------------------------- reports
@@ -252,7 +251,7 @@ def _first_run_warehouse(spark, base_dir, year=DEFAULT_YEAR):
 def report_rentals(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, stations=None):
     """Quarter / station rental report over the warehouse a first refresh builds."""
     ops, dims, year = _first_run_warehouse(spark, base_dir, year)
-    facts = rental_candidates(ops["rentals"], dims, year, DEFAULT_STATUSES)
+    facts = rental_candidates(ops["rentals"], dims, year, DEFAULT_STATUSES, with_totals=False)
     return reports.report_rentals(facts, dims["dim_time"], dims["dim_stations"], year, quarters, stations)
 
 

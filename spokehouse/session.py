@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,9 +43,10 @@ def build_session(master: str | None = None, app: str = "spokehouse", shuffle_pa
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set.  Only when nothing is
-    configured (a local run) is a private folder under the system temp
-    directory created.
+    Uses the cluster's ``spark.checkpoint.dir`` when set.  A session whose
+    executors run inside the driver may do without and gets a private folder
+    under the system temp directory; on a cluster that folder would be another
+    one on each machine, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="spokehouse-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

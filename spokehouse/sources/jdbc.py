@@ -13,17 +13,17 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
               num_partitions: int = 8) -> DataFrame:
     """Read a table over JDBC, in parallel ranges of an integer key when given.
 
-    Range bounds come from the table's own min and max of that key (an
-    aggregate pushed down to the database), so every row falls in exactly one
+    Range bounds come from the table's own min and max of that key (one
+    query that the database answers), so every row falls in exactly one
     range whatever the split.  Timestamps are read as wall-clock
     ``timestamp_ntz``.  With a spec, columns are cast to the declared types.
     """
     props = dict(properties or {})
     reader = spark.read.option("preferTimestampNTZ", True)
     if partition_column:
-        whole = reader.option("pushDownAggregate", True).jdbc(url, table, properties=props)
-        key = {c.lower(): c for c in whole.columns}[partition_column.lower()]
-        lo, hi = whole.agg(F.min(F.col(key)), F.max(F.col(key))).first()
+        key = partition_column
+        bounds = f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {table}) bounds"
+        lo, hi = reader.jdbc(url, bounds, properties=props).first()
         if lo is None:
             df = reader.jdbc(url, table, properties=props)
         else:

@@ -20,14 +20,18 @@ from spokehouse.specs import OPERATIONAL, TableSpec
 
 def import_sources(spark: SparkSession, reader: Callable[[TableSpec], DataFrame], specs=OPERATIONAL,
                    materialise: bool = True) -> dict[str, DataFrame]:
-    """Read each table, (optionally) pin it, and register it as a temp view under its name."""
+    """Read each table, (optionally) pin it, and register it as a temp view under its name.
+
+    Views are registered once all tables are read, so a failure leaves the old ones.
+    """
     out = {}
     for spec in specs:
         df = reader(spec).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         if materialise:
             df = df.checkpoint(eager=True)
-        df.createOrReplaceTempView(spec.name)
         out[spec.name] = df
+    for name, df in out.items():
+        df.createOrReplaceTempView(name)
     return out
 
 

@@ -7,6 +7,9 @@ visible.  A batch carries a caller-chosen id: appending an id that already has
 a complete batch does nothing, which lets a stopped refresh resume without
 writing a table twice.  Files are never deleted or overwritten; an incomplete
 batch folder is simply ignored and a new attempt gets its own folder.
+
+A table can also be replaced as a whole.  Its new rows and later appends go to
+a new generation, a subfolder that readers turn to once the rows are complete.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.specs import TableSpec
 
+_GENERATION = re.compile(r"^g-\d{9}$")
+_REPLACED = "replaced"
 _BATCH = re.compile(r"^b-(?P<batch>[A-Za-z0-9_.=-]+?)--(?P<attempt>[0-9a-f]{12})$")
 
 
@@ -42,14 +47,25 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
 
+    def _current(self, name: str) -> str:
+        """The folder of the table's latest complete generation."""
+        path = self.table_path(name)
+        for folder in reversed(self._list(path)):
+            if _GENERATION.match(folder) and _REPLACED in self._batches(f"{path}/{folder}"):
+                return f"{path}/{folder}"
+        return path
+
     def committed_batches(self, name: str) -> dict[str, str]:
         """Complete batches of a table: batch id -> folder (first complete attempt)."""
+        return self._batches(self._current(name))
+
+    def _batches(self, path: str) -> dict[str, str]:
         out: dict[str, str] = {}
-        for folder in self._list(self.table_path(name)):
+        for folder in self._list(path):
             m = _BATCH.match(folder)
             if not m:
                 continue
-            full = f"{self.table_path(name)}/{folder}"
+            full = f"{path}/{folder}"
             if m["batch"] in out:
                 continue
             if self._fs.exists(self._Path(f"{full}/_SUCCESS")):
@@ -72,6 +88,10 @@ class TableStore:
         df = self.spark.read.schema(spec.schema).parquet(*paths)
         return df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
 
+    def read_batch(self, spec: TableSpec, batch_id: str) -> DataFrame:
+        """The rows of one complete batch."""
+        return self.spark.read.schema(spec.schema).parquet(self.committed_batches(spec.name)[batch_id])
+
     def read_any(self, name: str) -> DataFrame | None:
         """Read a table whose schema is taken from its files; None if it has no batch."""
         paths = list(self.committed_batches(name).values())
@@ -101,10 +121,22 @@ class TableStore:
         name = name or spec.name
         if self.has_batch(name, batch_id):
             return None
+        return self._write(df, spec, self._current(name), batch_id)
+
+    def replace(self, df: DataFrame, spec: TableSpec) -> str:
+        """Make ``df``, which may read the table itself, the table's only rows; return their folder."""
+        used = [int(f[2:]) for f in self._list(self.table_path(spec.name)) if _GENERATION.match(f)]
+        generation = f"{self.table_path(spec.name)}/g-{max(used, default=0) + 1:09d}"
+        return self._write(df, spec, generation, _REPLACED)
+
+    def _write(self, df: DataFrame, spec: TableSpec | None, path: str, batch_id: str) -> str:
         if spec is not None:
             df = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-        folder = f"{self.table_path(name)}/b-{batch_id}--{uuid.uuid4().hex[:12]}"
+        folder = f"{path}/b-{batch_id}--{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
+        if not self._fs.exists(self._Path(f"{folder}/_SUCCESS")):
+            raise RuntimeError(f"{folder} has no _SUCCESS marker; turn mapreduce.fileoutputcommitter."
+                               "marksuccessfuljobs on, or readers take the batch for unfinished")
         return folder
 
     def count_batch(self, folder: str) -> int:

@@ -205,26 +205,36 @@ def rentals_to_warehouse(spark: SparkSession, base_dir: str, ops: TableStore, wa
 
     Parents (users, bikes, stations, types, maintenance) are loaded before the
     stream starts.  Each micro-batch loads its rentals into the operational
-    store (ignoring ids already loaded), then appends new calendar rows and
-    rental facts with the strict guard, so a replayed batch adds nothing.
+    store (ignoring ids already loaded), then appends new dimension rows and
+    the facts of just those rentals, look-alikes included.  Batches are named
+    by the micro-batch, so a replayed one adds nothing.  Lifetime totals change
+    with every later ride: they are joined when the facts are read.
     """
+    from spokehouse.operators.keys import with_new_keys
     from spokehouse.plans.etl import refresh_warehouse
+    from spokehouse.plans.facts import rental_candidates, rider_totals
     from spokehouse.plans.loads import load_table
-    from spokehouse.specs import OPERATIONAL
+    from spokehouse.specs import DIM_USERS, FACT_RENTALS, OPERATIONAL, WAREHOUSE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = f"s{batch_id:012d}"
         raw = with_batch_position(batch)
-        load_table(raw, RENTALS, ops, run_id)
+        if not ops.has_batch("rentals", run_id):
+            load_table(raw, RENTALS, ops, run_id)
         tables = {s.name: ops.read(s) for s in OPERATIONAL}
-        refresh_warehouse(tables, warehouse, run_id, year, statuses, as_of, strict=True,
-                          steps=("dim_users", "dim_bike_types", "dim_bikes", "dim_stations", "dim_time",
-                                 "fact_rentals"))
+        refresh_warehouse(tables, warehouse, run_id, year, statuses, as_of,
+                          steps=("dim_users", "dim_bike_types", "dim_bikes", "dim_stations", "dim_time"))
+        if not warehouse.has_batch("fact_rentals", run_id):
+            dims = {s.name: warehouse.read(s) for s in WAREHOUSE if s.name.startswith("dim_")}
+            facts = rental_candidates(ops.read_batch(RENTALS, run_id), dims, year, statuses, with_totals=False)
+            warehouse.append(with_new_keys(facts, "rental_id", warehouse.read(FACT_RENTALS)), FACT_RENTALS, run_id)
 
     _run(read_stream(spark, base_dir, RENTALS, files_per_batch), handle, checkpoint)
-    from spokehouse.specs import FACT_RENTALS
-
-    return warehouse.read(FACT_RENTALS)
+    totals = rider_totals(ops.read(RENTALS))
+    riders = warehouse.read(DIM_USERS).select("user_id", "user_phone").join(
+        totals, F.col("user_phone") == F.col("_tu"), "left")
+    facts = warehouse.read(FACT_RENTALS)
+    return facts.drop(*[c for c in totals.columns if c != "_tu"]).join(riders, "user_id", "left").select(*facts.columns)
 
 
 # ------------------------------------------------------------------ job entry points
