@@ -6,7 +6,6 @@ import base64
 import functools
 import os
 import re
-from collections.abc import Iterator
 
 import regex
 import tiktoken
@@ -14,8 +13,8 @@ import tiktoken
 #: What a byte-level vocabulary never merges across: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(PATTERN)
-#: A lone space between two visible characters: no match of PATTERN crosses its start.
-_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+#: White space next to a space, or a space at the end: there, matches depend on what surrounds them.
+_RUN = re.compile(r" (?:\s|$)|[^\S ] ")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -47,6 +46,19 @@ def split(text: str) -> list[str]:
     return _SPLIT.findall(text)
 
 
-def units(text: str) -> Iterator[str]:
-    """Parts of a text that the pattern splits independently, so that repeated parts need one split."""
-    return _LONE_SPACE.split(text) if text else []
+def units(text: str) -> list[str | tuple[str]]:
+    """Parts of a text that the pattern splits independently, so that repeated parts need one split.
+
+    A part has a space before it that isn't listed; a part in a tuple has none.
+    No match of PATTERN crosses the start of a lone space.
+    """
+    if _RUN.search(text):
+        return [(text,)]
+    parts = text.split(" ")
+    parts[0] = parts[0],
+    return parts
+
+
+def split_unit(unit: str | tuple[str]) -> list[str]:
+    """The matches in one of ``units``."""
+    return split(unit[0] if isinstance(unit, tuple) else " " + unit)

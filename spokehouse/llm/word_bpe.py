@@ -7,16 +7,16 @@ the chunks that hold it, where the texts are put together by position.
 
 What is shuffled is small: a word travels once for each chunk it occurs in,
 not once for each occurrence, and a position is a number in its chunk's list,
-where frequent words have small numbers.  No word is hot, however frequent.
+where most frequent words have small numbers.  No word is hot, however frequent.
 Decoding looks ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from spokehouse.llm import tokens
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Bytes of text whose words are listed together, and about as many for each group of words.
-CHUNK_BYTES = 8 << 20
+#: Characters of text whose words are listed together, and about as many for each group of words.
+CHUNK_SIZE = 4 << 20
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -41,7 +41,7 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[int, list, list[str]]]:
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_size: int) -> Iterator[tuple[int, list, list[str]]]:
     """(chunk number, ids, texts), unique over all tasks and the same whenever a partition is read again."""
     number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
     for batch in batches:
@@ -50,24 +50,33 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[tup
             ids.append(key)
             texts.append(text)
             size += len(text)
-            if size >= chunk_bytes:
+            if size >= chunk_size:
                 yield number, ids, texts
                 number, ids, texts, size = number + 1, [], [], 0
     if ids:
         yield number, ids, texts
 
 
-def _words(texts: list[str]) -> tuple[list[str], dict[str, tuple[str, ...]]]:
-    """The distinct words, frequent ones first, and the words of each distinct unit of the texts."""
-    seen = Counter()
-    for text in texts:
-        seen.update(tokens.units(text))
-    parts = {unit: tuple(tokens.split(unit)) for unit in seen}
-    counts = Counter()
-    for unit, n in seen.items():
-        for word in parts[unit]:
-            counts[word] += n
-    return [word for word, _ in counts.most_common()], parts
+def _gather(values: np.ndarray, start: np.ndarray, length: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values[start[i]:start[i] + length[i]]`` for each ``i`` of ``at``, joined."""
+    n = length[at]
+    ends = np.cumsum(n)
+    return values[np.repeat(start[at] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)]
+
+
+def _words(units: Iterable) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of distinct units, by first appearance, which puts most frequent words first.
+
+    Also the numbers of all units' words, joined, and where each unit's begin
+    and how many they are.
+    """
+    number, places, lengths = defaultdict(count().__next__), [], []
+    for unit in units:
+        words = tokens.split_unit(unit)
+        places += map(number.__getitem__, words)
+        lengths.append(len(words))
+    lengths = np.array(lengths, int)
+    return list(number), np.array(places, int), np.cumsum(lengths) - lengths, lengths
 
 
 def _groups(words: list[str], groups: int) -> tuple[list[bytes], np.ndarray]:
@@ -77,7 +86,7 @@ def _groups(words: list[str], groups: int) -> tuple[list[bytes], np.ndarray]:
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str = VOCABULARY,
-           folder: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+           folder: str | None = None, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """(id_col, ids) for every row: the token ids of the whole text.
 
     A null text has no ids.  Null and repeated ids are kept as they are, and
@@ -88,11 +97,14 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
     ranks = spark.sparkContext.broadcast(tokens.vocabulary_file(vocabulary, folder))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = int(size // chunk_bytes) + 1
+    groups = int(size // chunk_size) + 1
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, _, texts in _chunks(batches, chunk_bytes):
-            raw, group = _groups(_words(texts)[0], groups)
+        for number, _, texts in _chunks(batches, chunk_size):
+            units = {}
+            for text in texts:
+                units.update(dict.fromkeys(tokens.units(text)))
+            raw, group = _groups(_words(units)[0], groups)
             order = np.argsort(group, kind="stable")
             ends = np.searchsorted(group[order], np.arange(groups), "right")
             for g, own in enumerate(np.split(order, ends[:-1])):
@@ -118,15 +130,15 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
                          "ids": pa.array([b for _, b in out], pa.binary())})
 
     def place_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, ids, texts in _chunks(batches, chunk_bytes):
-            words, parts = _words(texts)
-            number_of = {w: i for i, w in enumerate(words)}
-            places = {unit: [number_of[w] for w in own] for unit, own in parts.items()}
-            texts = [_pack(list(chain.from_iterable(map(places.__getitem__, tokens.units(t))))) for t in texts]
+        for chunk, ids, texts in _chunks(batches, chunk_size):
+            number = defaultdict(count().__next__)
+            numbers = [np.fromiter(map(number.__getitem__, tokens.units(t)), np.int32) for t in texts]
+            words, *places = _words(number)
+            texts = [_pack(_gather(*places, at)) for at in numbers]
             for at in range(0, len(ids), 1000):
                 part = ids[at:at + 1000]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([number] * len(part)), pa.array(part, id_type), pa.array(texts[at:at + 1000], pa.binary()),
+                    pa.array([chunk] * len(part)), pa.array(part, id_type), pa.array(texts[at:at + 1000], pa.binary()),
                     pa.array([_pack(_groups(words, groups)[1]) if not at and not i else None for i in range(len(part))],
                              pa.binary())], ["chunk", "id", "places", "word_groups"])
 
@@ -143,11 +155,8 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
         start[order], length[order] = np.cumsum(lengths) - lengths, lengths
         ends, out = [0], []
         for places in placed["places"]:
-            at = _unpack(places.as_py())
-            n = length[at]
-            total = int(n.sum())
-            out.append(ids[np.repeat(start[at] - np.cumsum(n) + n, n) + np.arange(total)].astype(np.int32))
-            ends.append(ends[-1] + total)
+            out.append(_gather(ids, start, length, _unpack(places.as_py())).astype(np.int32))
+            ends.append(ends[-1] + len(out[-1]))
         values = pa.array(np.concatenate(out))
         return pa.table({"id": placed["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
 
@@ -169,7 +178,9 @@ def decode(encoded: DataFrame, id_col: str = "doc_id", vocabulary: str = VOCABUL
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {i: b for b, i in tokens.token_bytes(ranks.value).items()}
         for batch in batches:
-            decoded = [b"".join(map(table.__getitem__, x.as_py() or ())) for x in batch.column(1)]
+            flat, ends = batch.column(1).flatten().to_numpy(), np.cumsum(
+                batch.column(1).value_lengths().fill_null(0).to_numpy()).tolist()
+            decoded = [b"".join(map(table.__getitem__, flat[a:b].tolist())) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(decoded, pa.binary())],
                                              ["id", "ids", "decoded"])
 
