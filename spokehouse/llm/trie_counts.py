@@ -26,7 +26,7 @@ from spokehouse.llm.tokens import vocabulary_file
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Nodes of a task's trie before it starts afresh.
-MOST_NODES = 400_000
+MOST_NODES = 1_000_000
 SPACE = "▁"
 #: No piece has a space after another character, or a line end.
 _WORD = re.compile(r"\n| *[^ \n]+| +")
@@ -44,41 +44,41 @@ def piece_scores(model: bytes) -> tuple[dict[str, float], float]:
     return scores, min((score(i) for i in range(size) if processor.is_byte(i)), default=score(size))
 
 
-class Trie:
-    """Forward scores of word prefixes.
+class Trie(dict):
+    """(tokens, log-probability) of each word asked for; a new word is put into the trie first.
 
     A node is [score, tokens, children]: of the likeliest split of its prefix,
     and of splits equally likely the one with the fewest tokens.
     """
 
     def __init__(self, pieces: dict[str, float], byte: float, most_nodes: int = MOST_NODES):
-        self.pieces, self.byte, self.most_nodes = pieces, byte, most_nodes
-        self.longest = max(map(len, pieces), default=1)
-        self.clear()
-
-    def clear(self) -> None:
-        self.root, self.nodes, self.known = [0.0, 0, {}], 0, {}
-
-    def tokens(self, word: str) -> tuple[int, float]:
-        """Token count and log-probability of a word."""
-        found = self.known.get(word)
-        if found is None:
-            if self.nodes > self.most_nodes:
-                self.clear()
-            found = self.known[word] = self._insert(word)
+        super().__init__()
+        self.byte, self.most_nodes = byte, most_nodes
+        # Every ending of a piece, with the score of those that are pieces themselves.
+        self.endings = dict.fromkeys(piece[i:] for piece in pieces for i in range(len(piece))) | pieces
+        self.root, self.nodes = [0.0, 0, {}], 0
+
+    def __missing__(self, word: str) -> tuple[int, float]:
+        if self.nodes > self.most_nodes:
+            self.clear()
+            self.root, self.nodes = [0.0, 0, {}], 0
+        found = self[word] = self._insert(word)
         return found
 
     def _insert(self, word: str) -> tuple[int, float]:
-        path, node = [self.root], self.root
+        path, node, endings = [self.root], self.root, self.endings
         for end, character in enumerate(word, 1):
             after = node[2].get(character)
             if after is None:
                 size = len(character.encode())
                 best, count = node[0] + size * self.byte, node[1] + size
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.pieces.get(word[start:end])
+                for start in range(end - 1, -1, -1):
+                    piece = endings.get(word[start:end], False)
+                    if piece is False:  # no piece ends like this, nor with more before it
+                        break
                     if piece is not None:
-                        score, tokens = path[start][0] + piece, path[start][1] + 1
+                        before = path[start]
+                        score, tokens = before[0] + piece, before[1] + 1
                         if score > best or score == best and tokens < count:
                             best, count = score, tokens
                 after = node[2][character] = [best, count, {}]
@@ -104,9 +104,10 @@ def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for text in batch.column(1):
                 text = text.as_py()
                 # The vocabulary expects a space before the first word.
-                words = [trie.tokens(word) for word in _WORD.findall(" " + text)] if text else []
-                counts.append(sum(n for n, _ in words))
-                scores.append(math.fsum(score for _, score in words))
+                words = map(trie.__getitem__, _WORD.findall(" " + text)) if text else [(0, 0.0)]
+                tokens, parts = zip(*words)
+                counts.append(sum(tokens))
+                scores.append(math.fsum(parts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(scores, pa.float64())],
                                              ["id", "n_tokens", "log_probability"])
 
