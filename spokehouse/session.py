@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from measured
 # sizes (broadcast only what turned out small), splits skewed join partitions
-# and coalesces small shuffle partitions.
+# and coalesces small shuffle partitions.  Streams keep one record for each key
+# they have seen; RocksDB holds them on disk, not on the executors' heap.
 SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

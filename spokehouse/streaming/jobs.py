@@ -1,205 +1,182 @@
 """Structured Streaming versions of the arrival-order jobs.
 
-Raw exports are read as a stream of Parquet files.  Each micro-batch carries
-every row's position (file name, row index), so "first row per key in file
-order" holds inside a batch; across batches, earlier batches come first.
-The file source takes files in the order they arrive (``maxFilesPerTrigger``
-files per batch), which is name order when exports are written in sequence.
-
-Every job runs its micro-batches through ``foreachBatch`` with the same
-DataFrame operators as the batch jobs, and writes each batch's output as one
-batch folder of a ``TableStore`` named by the micro-batch id:
-
-* the streaming checkpoint records which files were read;
-* a batch replayed after a restart finds its folder already committed and
-  writes nothing again, so nothing is delivered or counted twice;
-* the keys seen so far are themselves a table, so state survives restarts.
+Raw exports are read as a stream of Parquet files.  Each run takes all waiting
+files in one micro-batch, and every row carries its position (file name, path,
+row index), so "first row per key in file order" doesn't depend on when files
+were written.  Files that arrive after a run come after those it delivered.
+
+Which ids were delivered, and each rental's newest version, is Spark's own
+streaming state: one small record for each key, kept in the checkpoint.  Each
+micro-batch appends what changed as one batch folder of a ``TableStore`` named
+by its id.  A batch replayed after a restart starts from the same state and
+finds its folder already complete, so nothing is delivered or counted twice.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spokehouse.operators.constraints import failure_reasons
-from spokehouse.operators.dedup import flag_first
 from spokehouse.plans.loads import typed
-from spokehouse.session import local_path, scratch_path
+from spokehouse.session import scratch_path
 from spokehouse.sources.raw import ROW_BITS, SRC_POS
 from spokehouse.sources.store import TableStore
 from spokehouse.specs import PAYMENTS, RENTALS, TableSpec
 
-BATCH_COL = "_batch"
+#: A row's place in file order: files by name, then by path, then rows as stored.
+FILE_ORDER = ("_src_file", "_src_path", "_src_row")
 
 
-def stream_source(base_dir: str, table: str) -> str:
-    """A streaming path for ``<base_dir>/<table>.parquet``: the folder itself, or a glob matching the one file."""
-    path = f"{base_dir.rstrip('/')}/{table}.parquet"
-    local = local_path(path)
-    if local is not None and os.path.isfile(local):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+def read_stream(spark: SparkSession, base_dir: str, spec: TableSpec) -> DataFrame:
+    """The raw export as a stream, with the columns of ``FILE_ORDER``."""
+    path = f"{base_dir.rstrip('/')}/{spec.name}.parquet"
+    # A stream reads folders only; a pattern also matches an export that is a single file.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern).select(
+        "*", F.col("_metadata.file_name").alias("_src_file"), F.col("_metadata.file_path").alias("_src_path"),
+        F.col("_metadata.row_index").alias("_src_row"))
 
 
-def read_stream(spark: SparkSession, base_dir: str, spec: TableSpec, files_per_batch: int = 1,
-                raw_schema: T.StructType | None = None) -> DataFrame:
-    """The raw export as a stream, with ``_src_file`` and ``_src_row`` for file order."""
-    schema = raw_schema or spark.read.parquet(f"{base_dir.rstrip('/')}/{spec.name}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_source(base_dir, spec.name))
-            .select("*", F.col("_metadata.file_name").alias("_src_file"), F.col("_metadata.row_index").alias("_src_row")))
+def with_batch_position(batch: DataFrame) -> DataFrame:
+    """Pack the file's rank in the batch and the row index into ``_src_pos``."""
+    order = Window.orderBy("_src_file", "_src_path")
+    ranks = batch.select("_src_file", "_src_path").distinct().withColumn("_ord", F.dense_rank().over(order).cast("long"))
+    return (batch.join(ranks.drop("_src_file"), "_src_path")
+            .withColumn(SRC_POS, F.shiftleft(F.col("_ord"), ROW_BITS) + F.col("_src_row"))
+            .drop("_ord", *FILE_ORDER))
 
 
-def with_batch_position(batch: DataFrame) -> DataFrame:
-    """Pack (file rank by name within the batch, row index) into ``_src_pos``.
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Pass everything that waits to ``handler``, then stop."""
+    (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
-    The batch's file names are few (at most ``files_per_batch``); their ranks
-    come from a small aggregate joined back.
-    """
-    files = batch.select("_src_file").distinct()
-    ranks = files.select("_src_file", F.dense_rank().over(Window.orderBy("_src_file")).cast("long").alias("_ord"))
-    return (batch.join(F.broadcast(ranks), "_src_file")
-            .withColumn(SRC_POS, F.shiftleft(F.col("_ord"), ROW_BITS) + F.col("_src_row"))
-            .drop("_ord", "_src_row", "_src_file"))
 
+def _values(spec: TableSpec) -> Column:
+    return F.struct(*[c.name for c in spec.columns]).alias("_row")
+
+
+def _deliver_first(raw: DataFrame, spec: TableSpec, valid: Column, handler: Callable[[DataFrame, int], None],
+                   checkpoint: str) -> None:
+    """Pass the first valid row of each key to ``handler``, in the batch that brings the key's first row."""
+    arrived = F.col("_arrived")
+    firsts = (raw.filter(valid).withColumn("_arrived", F.current_timestamp())
+              .groupBy(F.col(spec.key).alias("_key"))
+              .agg(F.min_by(_values(spec), F.struct(*FILE_ORDER)).alias("_row"),
+                   F.min(arrived).alias("_first"), F.max(arrived).alias("_last")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # All rows of a batch have one time of arrival, so two times mean that the key was delivered before.
+        handler(typed(batch.filter(F.col("_first") == F.col("_last")).select("_row.*"), spec), batch_id)
 
-def _first_new(batch: DataFrame, spec: TableSpec, seen: DataFrame | None, check_rows: bool = True) -> DataFrame:
-    """Rows passing the row rules (optional), first per key in the batch, whose key was not seen before."""
-    rows = with_batch_position(batch)
-    if check_rows:
-        rows = rows.filter(failure_reasons(spec).isNull())
-    else:
-        rows = rows.filter(F.col(spec.key).isNotNull())
-    first = flag_first(rows, [spec.key], "_f").filter(F.col("_f")).drop("_f")
-    if seen is not None:
-        keys = seen.select(F.col(spec.key).alias("_seen"))
-        first = first.join(keys, first[spec.key] == keys["_seen"], "left_anti")
-    return first
+    _run(firsts, handle, checkpoint, "update")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
 
 
 # ------------------------------------------------------------------ payments
 
-def dedup_payments(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+def dedup_payments(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str) -> DataFrame:
     """Deliver each payment id once: the first row in file order; later copies are dropped."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = state.read_any("payments_delivered")
-        new = _first_new(batch, PAYMENTS, seen, check_rows=False)
-        state.append(typed(new, PAYMENTS), PAYMENTS, f"{batch_id:012d}", name="payments_delivered")
+    def handle(new: DataFrame, batch_id: int) -> None:
+        state.append(new, PAYMENTS, _batch_name(batch_id), name="payments_delivered")
 
-    _run(read_stream(spark, base_dir, PAYMENTS, files_per_batch), handle, checkpoint)
+    _deliver_first(read_stream(spark, base_dir, PAYMENTS), PAYMENTS, F.col("payment_id").isNotNull(), handle, checkpoint)
     return state.read(PAYMENTS, name="payments_delivered")
 
 
 # ------------------------------------------------------------------ rentals
 
-_SEEN = "rental_ids_seen"
+def _each_new_rental(spark: SparkSession, base_dir: str, handler: Callable[[DataFrame, int], None],
+                     checkpoint: str) -> None:
+    _deliver_first(read_stream(spark, base_dir, RENTALS), RENTALS, failure_reasons(RENTALS).isNull(), handler, checkpoint)
 
 
-def _new_rentals(state: TableStore, batch: DataFrame) -> DataFrame:
-    """First valid row of each rental id not seen in earlier batches."""
-    return typed(_first_new(batch, RENTALS, state.read_any(_SEEN)), RENTALS)
+def _read(state: TableStore, name: str, schema: str) -> DataFrame:
+    rows = state.read_any(name)
+    return state.spark.createDataFrame([], schema) if rows is None else rows
 
 
-def _deliver(state: TableStore, out: DataFrame, name: str, new: DataFrame, batch_id: int) -> None:
-    """Append a batch's output, then record its rental ids as seen.
-
-    Both appends are idempotent by batch id and the output goes first: a
-    batch replayed after a restart either redoes both or finds both written.
-    """
-    state.append(out, None, f"{batch_id:012d}", name=name)
-    state.append(new.select("rental_id"), None, f"{batch_id:012d}", name=_SEEN)
+def station_hourly_counts(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str) -> DataFrame:
+    """Rentals per start station and hour; each batch appends the new counts of the hours it changes."""
+    key = ["station_name", "window_start"]
 
+    def counts() -> DataFrame:
+        # Counts only grow, so an hour's largest is its newest.
+        rows = _read(state, "hourly_counts", "station_name string, window_start timestamp_ntz, rentals bigint")
+        return rows.groupBy(*key).agg(F.max("rentals").alias("rentals"))
 
-def station_hourly_counts(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Rentals per start station and hour; each batch appends count increments, late rows included."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_rentals(state, batch)
-        inc = new.groupBy("station_name", F.date_trunc("hour", "start_time").cast("timestamp_ntz")
-                          .alias("window_start")).agg(F.count(F.lit(1)).alias("rentals"))
-        _deliver(state, inc, "hourly_increments", new, batch_id)
+    def handle(new: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("window_start")
+        added = new.groupBy("station_name", hour).agg(F.count(F.lit(1)).alias("added"))
+        changed = added.join(counts(), key, "left").select(
+            *key, (F.col("added") + F.coalesce("rentals", F.lit(0))).alias("rentals"))
+        state.append(changed, None, _batch_name(batch_id), name="hourly_counts")
 
-    _run(read_stream(spark, base_dir, RENTALS, files_per_batch), handle, checkpoint)
-    inc = state.read_any("hourly_increments")
-    if inc is None:
-        return spark.createDataFrame([], "station_name string, window_start timestamp_ntz, rentals bigint")
-    return inc.groupBy("station_name", "window_start").agg(F.sum("rentals").cast("long").alias("rentals"))
+    _each_new_rental(spark, base_dir, handle, checkpoint)
+    return counts()
 
 
 def rental_enrichment(spark: SparkSession, base_dir: str, masters: dict[str, DataFrame], state: TableStore,
-                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint: str) -> DataFrame:
     """Each new rental once, with its bike type, hourly rate and station capacity."""
     bikes = masters["bikes"].select("bike_serial_number", "bike_type")
     types = masters["bike_types"].select("bike_type", "hourly_rate")
     stations = masters["stations"].select("station_name", "capacity")
     lookup = bikes.join(types, "bike_type", "left")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_rentals(state, batch)
+    def handle(new: DataFrame, batch_id: int) -> None:
         out = (new.select("rental_id", "bike_serial_number", "station_name", "start_time")
                .join(lookup, "bike_serial_number", "left").join(stations, "station_name", "left")
                .select("rental_id", "bike_serial_number", "station_name", "start_time", "bike_type",
                        "hourly_rate", "capacity"))
-        _deliver(state, out, "enriched_rentals", new, batch_id)
+        state.append(out, None, _batch_name(batch_id), name="enriched_rentals")
 
-    _run(read_stream(spark, base_dir, RENTALS, files_per_batch), handle, checkpoint)
-    return state.read_any("enriched_rentals")
+    _each_new_rental(spark, base_dir, handle, checkpoint)
+    return _read(state, "enriched_rentals", "rental_id long, bike_serial_number long, station_name string, "
+                 "start_time timestamp_ntz, bike_type string, hourly_rate decimal(10,2), capacity int")
 
 
-def bike_last_state(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+def bike_last_state(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str) -> DataFrame:
     """Per bike, its latest rental by (start_time, rental_id); a late row wins only if it is later."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_rentals(state, batch)
+    def handle(new: DataFrame, batch_id: int) -> None:
         best = new.groupBy("bike_serial_number").agg(F.max(F.struct(
             "start_time", "rental_id", "station_name", F.col("end_time").isNull().alias("is_open"))).alias("s"))
-        _deliver(state, best, "bike_candidates", new, batch_id)
+        state.append(best, None, _batch_name(batch_id), name="bike_states")
 
-    _run(read_stream(spark, base_dir, RENTALS, files_per_batch), handle, checkpoint)
-    cand = state.read_any("bike_candidates")
-    if cand is None:
-        return spark.createDataFrame([], "bike_serial_number long, last_rental_id long, last_start timestamp_ntz, "
-                                         "last_station string, is_open boolean")
-    s = cand.groupBy("bike_serial_number").agg(F.max("s").alias("s"))
-    return s.select("bike_serial_number", F.col("s.rental_id").alias("last_rental_id"),
-                    F.col("s.start_time").alias("last_start"), F.col("s.station_name").alias("last_station"),
-                    F.col("s.is_open").alias("is_open"))
+    _each_new_rental(spark, base_dir, handle, checkpoint)
+    states = _read(state, "bike_states", "bike_serial_number long, s struct<start_time:timestamp_ntz,rental_id:long,"
+                   "station_name:string,is_open:boolean>")
+    return states.groupBy("bike_serial_number").agg(F.max("s").alias("s")).select(
+        "bike_serial_number", F.col("s.rental_id").alias("last_rental_id"), F.col("s.start_time").alias("last_start"),
+        F.col("s.station_name").alias("last_station"), F.col("s.is_open").alias("is_open"))
 
 
-def open_rentals(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str,
-                 files_per_batch: int = 1) -> DataFrame:
+def open_rentals(spark: SparkSession, base_dir: str, state: TableStore, checkpoint: str) -> DataFrame:
     """Rides whose newest version (last row in file order) is still open."""
+    place = F.struct(*FILE_ORDER)
+    newest = read_stream(spark, base_dir, RENTALS).filter(failure_reasons(RENTALS).isNull()).groupBy(
+        F.col("rental_id").alias("_key")).agg(F.max_by(_values(RENTALS), place).alias("_row"), F.max(place).alias("_place"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_batch_position(batch).filter(failure_reasons(RENTALS).isNull())
-        last = flag_first(rows, ["rental_id"], "_l", last=True).filter(F.col("_l"))
-        versions = last.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in RENTALS.columns],
-                               F.col(SRC_POS), F.lit(batch_id).cast("long").alias(BATCH_COL))
-        state.append(versions, None, f"{batch_id:012d}", name="rental_versions")
-
-    _run(read_stream(spark, base_dir, RENTALS, files_per_batch), handle, checkpoint)
-    v = state.read_any("rental_versions")
-    if v is None:
-        return spark.createDataFrame([], "rental_id long, user_phone string, bike_serial_number long, "
-                                         "station_name string, start_time timestamp_ntz")
-    latest = v.groupBy(F.col("rental_id").alias("_rid")).agg(F.max(F.struct(BATCH_COL, SRC_POS)).alias("_v"))
-    cur = v.join(latest, (F.col("rental_id") == F.col("_rid"))
-                 & (F.col(BATCH_COL) == F.col("_v")[BATCH_COL]) & (F.col(SRC_POS) == F.col("_v")[SRC_POS]))
-    return cur.filter(F.col("end_time").isNull()).select(
+        columns = [F.col(f"_row.{c.name}").cast(c.dtype).alias(c.name) for c in RENTALS.columns]
+        state.append(batch.select(*columns, "_place"), None, _batch_name(batch_id), name="rental_versions")
+
+    _run(newest, handle, checkpoint, "update")
+    versions = _read(state, "rental_versions", ", ".join(f"{c.name} {c.dtype}" for c in RENTALS.columns)
+                     + ", _place struct<_src_file:string,_src_path:string,_src_row:long>")
+    latest = versions.groupBy(F.col("rental_id").alias("_key")).agg(F.max_by(_values(RENTALS), "_place").alias("_row"))
+    return latest.select("_row.*").filter(F.col("end_time").isNull()).select(
         "rental_id", "user_phone", "bike_serial_number", "station_name", "start_time")
 
 
 def rentals_to_warehouse(spark: SparkSession, base_dir: str, ops: TableStore, warehouse: TableStore,
-                         checkpoint: str, files_per_batch: int = 1, year: int = 2024,
+                         checkpoint: str, year: int = 2024,
                          statuses: tuple[str, ...] = ("available",), as_of=None) -> DataFrame:
     """Load arriving rentals and append their fact rows, batch by batch, restartable.
 
@@ -229,7 +206,7 @@ def rentals_to_warehouse(spark: SparkSession, base_dir: str, ops: TableStore, wa
             facts = rental_candidates(ops.read_batch(RENTALS, run_id), dims, year, statuses, with_totals=False)
             warehouse.append(with_new_keys(facts, "rental_id", warehouse.read(FACT_RENTALS)), FACT_RENTALS, run_id)
 
-    _run(read_stream(spark, base_dir, RENTALS, files_per_batch), handle, checkpoint)
+    _run(read_stream(spark, base_dir, RENTALS), handle, checkpoint)
     totals = rider_totals(ops.read(RENTALS))
     riders = warehouse.read(DIM_USERS).select("user_id", "user_phone").join(
         totals, F.col("user_phone") == F.col("_tu"), "left")

@@ -31,34 +31,49 @@ def test_stream_matches_duckdb_sql(spark, name):
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
-    """Cut one export into ``parts`` files named in arrival order."""
+    """Cut one export into ``parts`` files named in file order but written last part first."""
     table = pq.read_table(src)
     step = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
         p = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), p)
+        os.utime(p, (1_700_000_000 - i * 3600,) * 2)
         paths.append(p)
     return paths
 
 
-def test_restart_continues_without_repeats(spark, tmp_dir):
-    base = data_dir("sf0.001")
-    staging, inbox = os.path.join(tmp_dir, "staging"), os.path.join(tmp_dir, "in", "rentals.parquet")
+def _runner(spark, name, base):
+    """The stream ``name`` as a function of (folder, state, checkpoint)."""
+    if name == "stream_rental_enrichment":
+        masters = accepted(spark, base, ("bikes", "stations"))
+        return lambda *where: jobs.rental_enrichment(spark, where[0], masters, *where[1:])
+    job = {"stream_payment_dedup": jobs.dedup_payments, "stream_station_hourly_counts": jobs.station_hourly_counts,
+           "stream_bike_last_state": jobs.bike_last_state, "stream_open_rentals": jobs.open_rentals}[name]
+    return lambda *where: job(spark, *where)
+
+
+@pytest.mark.parametrize("name", sorted(SIMPLE))
+def test_files_count_by_name_and_a_restart_repeats_nothing(spark, tmp_dir, name):
+    base = data_dir("odd")
+    table = "payments" if name == "stream_payment_dedup" else "rentals"
+    staging, inbox = os.path.join(tmp_dir, "staging"), os.path.join(tmp_dir, "in", f"{table}.parquet")
     os.makedirs(staging)
     os.makedirs(inbox)
-    parts = _split(os.path.join(base, "rentals.parquet"), staging, 3)
-    state, ck = TableStore(spark, f"{tmp_dir}/state"), f"{tmp_dir}/ck"
-    stream_dir = os.path.join(tmp_dir, "in")
-    shutil.copy(parts[0], inbox)
-    first = jobs.station_hourly_counts(spark, stream_dir, state, ck)
-    assert first.count() > 0
-    for p in parts[1:]:
+    parts = _split(os.path.join(base, f"{table}.parquet"), staging, 4)
+    run = _runner(spark, name, base)
+    where = os.path.join(tmp_dir, "in"), TableStore(spark, f"{tmp_dir}/state"), f"{tmp_dir}/checkpoint"
+    for p in parts[:2]:
+        shutil.copy2(p, inbox)
+    assert run(*where).count() > 0
+    for p in parts[2:]:
         shutil.copy(p, inbox)
-    jobs.station_hourly_counts(spark, stream_dir, state, ck)
-    again = jobs.station_hourly_counts(spark, stream_dir, state, ck)  # nothing new: a no-op
-    _, want = duckdb_rows(jobs.DUCKDB_SQL["stream_station_hourly_counts"], base)
-    assert not diff([tuple(r) for r in again.collect()], want)
+        os.utime(os.path.join(inbox, os.path.basename(p)), (1_800_000_000 - int(p[-9]) * 3600,) * 2)
+    run(*where)
+    again = run(*where)  # nothing new: a no-op
+    _, want = duckdb_rows(jobs.DUCKDB_SQL[name], base)
+    problem = diff([tuple(r) for r in again.collect()], want)
+    assert not problem, problem
 
 
 def test_rentals_stream_into_facts(spark):
