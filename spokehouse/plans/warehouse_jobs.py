@@ -105,18 +105,16 @@ def load_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 MULTILINE_CSV = ("maintenance", "feedbacks")
 
 
-def read_csv_exports(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
-    """Raw rows of the CSV exports ``<csv_dir>/<table>.csv`` found (a file or a folder of parts)."""
-    import os
-
-    from spokehouse.session import local_path
+def read_csv_exports(spark: SparkSession, csv_dir: str, optional: tuple[str, ...] = ("feedbacks",)
+                     ) -> dict[str, DataFrame]:
+    """Raw rows of the CSV exports ``<csv_dir>/<table>.csv`` (files or folders of parts); optional ones may be missing."""
+    from spokehouse.session import path_exists
     from spokehouse.sources.csv import read_csv_export
 
     out = {}
     for spec in OPERATIONAL:
         path = f"{csv_dir.rstrip('/')}/{spec.name}.csv"
-        local = local_path(path)
-        if local is not None and not os.path.exists(local):
+        if spec.name in optional and not path_exists(spark, path):
             continue
         out[spec.name] = read_csv_export(spark, path, spec, multiline=spec.name in MULTILINE_CSV)
     return out

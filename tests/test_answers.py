@@ -4,7 +4,11 @@ import datetime as dt
 from decimal import Decimal as D
 from types import SimpleNamespace
 
+import fixtures as fx
+from rawdata import write_raw
+
 from spokehouse.plans import history, revenue, usage
+from spokehouse.plans.warehouse_jobs import quarantine_summary
 from spokehouse.sources.jdbc import read_jdbc
 from spokehouse.sources.raw import SRC_POS
 
@@ -87,6 +91,18 @@ def test_a_changed_bike_gets_a_new_version(spark):
     assert versions.select("bike_id").distinct().count() == 3
 
 
+def test_quarantine_counts_rows_by_all_their_reasons(spark, tmp_dir):
+    tables = dict(fx.TABLES)
+    tables["bikes"] = [*fx.BIKES, (8, "Boat", "M8", "available"), (9, "Boat", "M9", "available")]
+    tables["users"] = [*fx.USERS, ("70000000009", "Dee", "ann@example.com", "01/01/2023", "01/01/1990"),
+                       ("7000000000999", "Eve", None, "soon", "01/01/1990")]
+    for name, rows in tables.items():
+        write_raw(tmp_dir, name, rows)
+    assert _rows(quarantine_summary(spark, tmp_dir)) == [
+        ("bikes", "unknown bike_type", 2), ("users", "duplicate email", 1),
+        ("users", "too long user_phone; bad date registration_date", 1)]
+
+
 def test_a_database_answers_the_bounds_of_a_parallel_read(spark):
     calls = []
 

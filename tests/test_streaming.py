@@ -1,14 +1,20 @@
 """Streaming jobs: results equal the batch answer in DuckDB SQL, and a restart neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
+import fixtures as fx
 import pyarrow.parquet as pq
 import pytest
 from compare import data_dir, diff, duckdb_rows
+from rawdata import write_raw
 
-from spokehouse.plans.inputs import accepted
+from spokehouse.plans.inputs import accepted, raw
+from spokehouse.plans.loads import load_sources
 from spokehouse.sources.store import TableStore
+from spokehouse.specs import BIKE_TYPES, BIKES, DIM_USERS, MAINTENANCE, STATIONS, USERS
 from spokehouse.streaming import jobs
 
 SIMPLE = {
@@ -84,3 +90,26 @@ def test_rentals_stream_into_facts(spark):
         "year(start_time) = 2024 AND status = 'available'")
     assert facts.count() == kept.count()
     assert facts.select("rental_id").distinct().count() == facts.count()
+
+
+def test_facts_of_a_stopped_stream_equal_one_refresh(spark, tmp_dir):
+    folder = f"{tmp_dir}/raw"
+    for table, rows in fx.TABLES.items():
+        write_raw(folder, table, rows if table != "rentals" else [])
+    ops, warehouse = TableStore(spark, f"{tmp_dir}/ops"), TableStore(spark, f"{tmp_dir}/warehouse")
+    parents = [BIKE_TYPES, STATIONS, USERS, BIKES, MAINTENANCE]
+    load_sources(raw(spark, folder, [s.name for s in parents]), ops, "parents", specs=parents)
+    # Ride 9 looks like ride 5 in all but its id, and arrives later.
+    rides = [*fx.RENTALS, (9, *fx.RENTALS[4][1:])]
+    inbox = f"{tmp_dir}/in/rentals.parquet"
+    for part in (rides[:5], rides[5:]):
+        os.makedirs(inbox, exist_ok=True)
+        shutil.copy(write_raw(f"{tmp_dir}/staging", "rentals", part), f"{inbox}/part-{part[0][0]}.parquet")
+        facts = jobs.rentals_to_warehouse(spark, f"{tmp_dir}/in", ops, warehouse, f"{tmp_dir}/checkpoint",
+                                          as_of=dt.date(2024, 12, 31))
+    found = facts.join(warehouse.read(DIM_USERS).select("user_id", "user_phone"), "user_id").select(
+        "user_phone", "duration_minutes", "total_rentals_count", "total_rentals_duration", "total_rentals_price")
+    # U2's totals over all four rides: 30 + 30 + 15 + 30 minutes.
+    others = [f for f in fx.EXPECTED_RENTAL_FACTS if f[0] != fx.U2]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        [*others, *[(fx.U2, 30, 4, 105, Decimal("19.00"))] * 3], key=repr)
