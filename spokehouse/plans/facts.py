@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import elapsed_days, elapsed_minutes, elapsed_seconds, round_half_away, to_calendar_date
+from spokehouse.operators.constraints import failure_reasons
 from spokehouse.operators.joins import lookup_keys, skip_loaded
-from spokehouse.specs import MONEY
+from spokehouse.plans.loads import IGNORED, REJECTED, STATUS
+from spokehouse.specs import MONEY, RENTALS
 
 DEFAULT_YEAR = 2024
 DEFAULT_STATUSES = ("available",)
@@ -36,7 +38,7 @@ def _in_year(column: str, year: int, kind: str) -> Column:
     return (F.col(column) >= first(year)) & (F.col(column) < first(year + 1))
 
 
-def _of_year(facts: DataFrame, times: DataFrame, year: int) -> DataFrame:
+def of_year(facts: DataFrame, times: DataFrame, year: int) -> DataFrame:
     """The facts dated in the year: the only ones that its candidates can repeat."""
     ids = times.filter(F.col("year") == F.lit(year)).select(F.col("time_id").alias("_yt"))
     return facts.join(ids, facts["time_id"] == ids["_yt"], "left_semi")
@@ -63,7 +65,7 @@ def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int
     Without totals, the lifetime columns are null and the riders' other years aren't read.
     """
     in_year = rentals.filter(_in_year("start_time", year, "timestamp_ntz")).select(
-        "user_phone", "bike_serial_number", "station_name",
+        F.col("rental_id").alias("source_rental_id"), "user_phone", "bike_serial_number", "station_name",
         to_calendar_date("start_time").alias("date"),
         elapsed_minutes("start_time", "end_time").alias("duration_exact"),
     )
@@ -83,7 +85,7 @@ def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int
     return df.select(
         "user_id", "bike_id", "station_id", "time_id", "user_phone", "bike_serial_number", "station_name", "date",
         round_half_away(F.col("duration_exact")).cast("int").alias("duration_minutes"),
-        "total_rentals_count", "total_rentals_duration", "total_rentals_price", "duration_exact",
+        "total_rentals_count", "total_rentals_duration", "total_rentals_price", "source_rental_id", "duration_exact",
     )
 
 
@@ -99,12 +101,31 @@ def new_rental_facts(rentals: DataFrame, dims: dict[str, DataFrame], existing: D
     """
     cand = rental_candidates(rentals, dims, year, statuses)
     if existing is not None:
-        ex = _of_year(existing, dims["dim_time"], year)
+        ex = of_year(existing, dims["dim_time"], year)
         cmp = {} if strict else {"duration_minutes": "duration_exact"}
         cand = skip_loaded(cand, ex, RENTAL_MATCH, cmp, null_safe=strict)
     return cand.drop("duration_exact")
 
 
+def rental_outcomes(classified: DataFrame, bikes: DataFrame, year: int = DEFAULT_YEAR,
+                    statuses: tuple[str, ...] = DEFAULT_STATUSES) -> DataFrame:
+    """Per station name as exported and outcome: how many exported rentals had it, and their prices.
+
+    ``classified`` is the export as ``loads.classify`` returns it, ``bikes``
+    the accepted bikes.  A row that reaches the year's facts is 'reported'.
+    """
+    status = bikes.select(F.col("bike_serial_number").alias("_bs"), F.col("status").alias("_bike_status"))
+    rows = classified.join(status, classified["bike_serial_number"] == F.col("_bs"), "left")
+    outcome = (F.when(failure_reasons(RENTALS).isNotNull(), "invalid")
+               .when(F.col(STATUS) == IGNORED, "repeated")
+               .when(F.col(STATUS) == REJECTED, "unknown reference")
+               .when(~_in_year("start_time", year, "timestamp_ntz"), "other year")
+               .when(~F.col("_bike_status").isin(*statuses), "bike not available")
+               .otherwise("reported"))
+    return rows.groupBy("station_name", outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("exported_rows"), F.sum("total_price").cast("decimal(20,2)").alias("price"))
+
+
 def maintenance_candidates(maintenance: DataFrame, dims: dict[str, DataFrame], year: int = DEFAULT_YEAR) -> DataFrame:
     """Maintenance fact candidates for one year with natural keys, ids and per-bike lifetime totals."""
     totals = (maintenance.groupBy("bike_serial_number").agg(
@@ -137,5 +158,5 @@ def new_maintenance_facts(maintenance: DataFrame, dims: dict[str, DataFrame], ex
     """Maintenance facts to append, for any bike status; the guard works as for rentals."""
     cand = maintenance_candidates(maintenance, dims, year)
     if existing is not None:
-        cand = skip_loaded(cand, _of_year(existing, dims["dim_time"], year), MAINTENANCE_MATCH, null_safe=strict)
+        cand = skip_loaded(cand, of_year(existing, dims["dim_time"], year), MAINTENANCE_MATCH, null_safe=strict)
     return cand

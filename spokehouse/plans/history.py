@@ -84,10 +84,15 @@ def dim_bikes_status_history(bikes_raw: DataFrame, bike_types_raw: DataFrame,
     return _with_version_ids(merged, "bike_id", cols)
 
 
-def latest_rental_versions(rentals_raw: DataFrame) -> DataFrame:
-    """Per rental_id the last raw row (in file order) that passes the row rules, with its version count."""
+def latest_rentals(rentals_raw: DataFrame) -> DataFrame:
+    """Per rental_id the last raw row (in file order) that passes the row rules."""
     valid = passes_row_rules(rentals_raw, RENTALS)
-    last = typed(flag_first(valid, ["rental_id"], "_last", last=True).filter(F.col("_last")), RENTALS)
+    return typed(flag_first(valid, ["rental_id"], "_last", last=True).filter(F.col("_last")), RENTALS)
+
+
+def latest_rental_versions(rentals_raw: DataFrame) -> DataFrame:
+    """The latest rentals, each with the number of versions exported."""
+    valid, last = passes_row_rules(rentals_raw, RENTALS), latest_rentals(rentals_raw)
     versions = version_counts(drop_order(valid), ["rental_id"], RENTALS.names).select(
         F.col("rental_id").alias("_vid"), F.col("distinct_rows").alias("versions"))
     return last.join(versions, last["rental_id"] == versions["_vid"]).drop("_vid")

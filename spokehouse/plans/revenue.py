@@ -7,10 +7,13 @@ payment rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions import month_start
+from spokehouse.operators.ordered import running
 from spokehouse.plans.inputs import accepted
+from spokehouse.sources.store import stage
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -114,6 +117,54 @@ def tariff_price_audit(rentals: DataFrame, bikes: DataFrame, bike_types: DataFra
     )
 
 
+def rider_monthly_statement(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per rider and month with a charge or payment: both balances, and what was charged, paid and refunded.
+
+    A rental is charged in the month it starts; a payment counts in its own
+    month.  A positive balance is owed by the rider.
+    """
+    none = F.lit(None).cast("decimal(10,2)")
+    charges = rentals.filter(F.col("total_price").isNotNull()).select(
+        "user_phone", month_start("start_time").alias("month"), F.col("total_price").alias("price"), none.alias("amount"))
+    paid = payments.join(rentals.select("rental_id", "user_phone"), "rental_id").select(
+        "user_phone", month_start("date").alias("month"), none.alias("price"), "amount")
+    a = F.col("amount")
+    total = lambda values: F.coalesce(F.sum(values), _zero()).cast(MONEY_SUM)
+    months = charges.unionByName(paid).groupBy("user_phone", "month").agg(
+        total(F.col("price")).alias("charged"), total(F.when(a > 0, a)).alias("paid"),
+        total(F.when(a < 0, -a)).alias("refunded"))
+    # One row per month is left, so a rider's window is short however much they ride.
+    so_far = Window.partitionBy("user_phone").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owed = F.col("charged") - F.col("paid") + F.col("refunded")
+    closing = F.sum(owed).over(so_far)
+    return months.select("user_phone", "month", (closing - owed).cast(MONEY_SUM).alias("opening_balance"), "charged",
+                         "paid", "refunded", closing.cast(MONEY_SUM).alias("closing_balance"))
+
+
+def bike_lifetime_margin(bikes: DataFrame, rentals: DataFrame, payments: DataFrame, maintenance: DataFrame,
+                         partitions: int | None = None) -> DataFrame:
+    """Per bike: takings less maintenance cost, ranked within its type from the worst.
+
+    Equal margins share a rank.  Ranks come from a running count over the
+    distinct margins of each type, so a common type is no single task.
+    """
+    ridden = rentals.join(_per_rental(payments), "rental_id", "left").groupBy("bike_serial_number").agg(
+        F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("takings"))
+    repaired = maintenance.groupBy("bike_serial_number").agg(F.count(F.lit(1)).alias("jobs"),
+                                                             F.sum("cost").alias("maintenance_cost"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    money = lambda name: F.coalesce(F.col(name), _zero()).cast(MONEY_SUM).alias(name)
+    each = bikes.select("bike_serial_number", "bike_type").join(ridden, "bike_serial_number", "left").join(
+        repaired, "bike_serial_number", "left").select(
+        "bike_serial_number", "bike_type", count("rentals"), money("takings"), count("jobs"), money("maintenance_cost"))
+    each = each.withColumn("margin", (F.col("takings") - F.col("maintenance_cost")).cast("decimal(21,2)"))
+    each = stage(each, "bike-margins")
+    margins = each.groupBy("bike_type", "margin").agg(F.count(F.lit(1)).alias("_bikes"))
+    worse = running(margins, ["bike_type"], ["margin"], "_bikes", "sum", out="_worse", partitions=partitions)
+    return each.join(worse.drop("_bikes"), ["bike_type", "margin"]).select(
+        *each.columns, (F.col("_worse") + 1).cast("long").alias("rank_in_type"))
+
+
 # ------------------------------------------------------------ job entry points
 
 def _acc(spark, base_dir):
@@ -160,6 +211,18 @@ def top_users_by_spend_job(spark, base_dir):
     return top_users_by_spend(a["rentals"], a["payments"])
 
 
+def rider_monthly_statement_job(spark, base_dir):
+    """Each rider's account by month, with the balance carried forward."""
+    a = _acc(spark, base_dir)
+    return rider_monthly_statement(a["rentals"], a["payments"])
+
+
+def bike_lifetime_margin_job(spark, base_dir):
+    """Each bike's takings against its repairs, to decide which bikes to retire."""
+    a = accepted(spark, base_dir, ("rentals", "payments", "maintenance"))
+    return bike_lifetime_margin(a["bikes"], a["rentals"], a["payments"], a["maintenance"])
+
+
 # ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
@@ -204,6 +267,38 @@ t AS (SELECT *, (((_cent_us + 1800000000) // 3600000000)::DECIMAL(20,0) / 100)::
 SELECT bike_type, count(*)::BIGINT AS rides, sum(total_price)::DECIMAL(20,2) AS charged,
   sum(tariff)::DECIMAL(20,2) AS tariff, avg((total_price - tariff)::DOUBLE) AS mean_difference
 FROM t GROUP BY 1"""
+    q["rider_monthly_statement"] = A + """
+, e AS (
+  SELECT user_phone, date_trunc('month', start_time)::DATE AS month, total_price AS price, NULL AS amount
+  FROM acc_rentals WHERE total_price IS NOT NULL
+  UNION ALL
+  SELECT r.user_phone, date_trunc('month', p.date)::DATE, NULL, p.amount
+  FROM acc_payments p JOIN acc_rentals r USING (rental_id)),
+m AS (
+  SELECT user_phone, month, coalesce(sum(price), 0) AS charged,
+    coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS paid,
+    coalesce(-sum(amount) FILTER (WHERE amount < 0), 0) AS refunded
+  FROM e GROUP BY ALL),
+b AS (SELECT *, sum(charged - paid + refunded) OVER (PARTITION BY user_phone ORDER BY month) AS closing FROM m)
+SELECT user_phone, month, coalesce(lag(closing) OVER (PARTITION BY user_phone ORDER BY month), 0)::DECIMAL(20,2)
+    AS opening_balance,
+  charged::DECIMAL(20,2) AS charged, paid::DECIMAL(20,2) AS paid, refunded::DECIMAL(20,2) AS refunded,
+  closing::DECIMAL(20,2) AS closing_balance
+FROM b"""
+    q["bike_lifetime_margin"] = A + """
+, t AS (SELECT r.bike_serial_number, sum(p.amount) AS takings
+        FROM acc_payments p JOIN acc_rentals r USING (rental_id) GROUP BY 1),
+n AS (SELECT bike_serial_number, count(*) AS rentals FROM acc_rentals GROUP BY 1),
+j AS (SELECT bike_serial_number, count(*) AS jobs, sum(cost) AS cost FROM acc_maintenance GROUP BY 1),
+m AS (
+  SELECT b.bike_serial_number, b.bike_type, coalesce(n.rentals, 0)::BIGINT AS rentals,
+    coalesce(t.takings, 0)::DECIMAL(20,2) AS takings, coalesce(j.jobs, 0)::BIGINT AS jobs,
+    coalesce(j.cost, 0)::DECIMAL(20,2) AS maintenance_cost
+  FROM acc_bikes b LEFT JOIN n USING (bike_serial_number) LEFT JOIN t USING (bike_serial_number)
+  LEFT JOIN j USING (bike_serial_number))
+SELECT *, (takings - maintenance_cost)::DECIMAL(21,2) AS margin,
+  rank() OVER (PARTITION BY bike_type ORDER BY takings - maintenance_cost)::BIGINT AS rank_in_type
+FROM m"""
     return q
 
 

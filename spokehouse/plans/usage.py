@@ -298,6 +298,23 @@ def open_rentals_as_of(rentals: DataFrame, as_of: dt.datetime) -> DataFrame:
         "rental_id", "user_phone", "bike_serial_number", "station_name", "start_time", "end_time")
 
 
+def station_flow_matrix(rentals: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rides between each pair of stations, and their share of the rides that leave the first.
+
+    A ride ends where its bike's next rental starts; a bike's last ride has no
+    end and isn't counted.  The latest earlier rental of a bike is a running
+    max in start order, so a bike with very many rentals is no single task.
+    """
+    start = F.struct("start_time", "rental_id", "station_name")
+    r = rentals.select("bike_serial_number", "start_time", "rental_id", "station_name")
+    moves = running(r, ["bike_serial_number"], ["start_time", "rental_id"], start, "max", out="_before",
+                    partitions=partitions).filter(F.col("_before").isNotNull())
+    rides = moves.groupBy(F.col("_before.station_name").alias("from_station"), F.col("station_name").alias("to_station")
+                          ).agg(F.count(F.lit(1)).alias("rides"))
+    leaving = F.sum("rides").over(Window.partitionBy("from_station"))
+    return rides.withColumn("share", F.col("rides").cast("double") / leaving)
+
+
 # ------------------------------------------------------------ job entry points
 
 AS_OF_DATE = dt.date(2024, 12, 31)
@@ -415,6 +432,11 @@ def open_rentals_as_of_job(spark, base_dir, as_of: dt.datetime = AS_OF_MOMENT):
     return open_rentals_as_of(_acc(spark, base_dir, "rentals")["rentals"], as_of)
 
 
+def station_flow_matrix_job(spark, base_dir):
+    """Where bikes go: rides between each pair of stations, to plan rebalancing."""
+    return station_flow_matrix(_acc(spark, base_dir, "rentals")["rentals"])
+
+
 # ---------------------------------------------------------------- equivalent DuckDB SQL, used by the tests
 
 def _sql():
@@ -539,6 +561,13 @@ WHERE a.start_time < b.end_time AND b.start_time < a.end_time"""
     q["open_rentals_as_of"] = A + """
 SELECT rental_id, user_phone, bike_serial_number, station_name, start_time, end_time FROM acc_rentals
 WHERE start_time <= TIMESTAMP '2024-07-01 08:00:00' AND (end_time IS NULL OR end_time > TIMESTAMP '2024-07-01 08:00:00')"""
+    q["station_flow_matrix"] = A + """
+, m AS (SELECT station_name AS from_station,
+          lead(station_name) OVER (PARTITION BY bike_serial_number ORDER BY start_time, rental_id) AS to_station
+        FROM acc_rentals)
+SELECT from_station, to_station, count(*)::BIGINT AS rides,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY from_station) AS share
+FROM m WHERE to_station IS NOT NULL GROUP BY from_station, to_station"""
     return q
 
 

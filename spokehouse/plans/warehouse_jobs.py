@@ -14,13 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.plans import etl, loads, reports
+from spokehouse.plans import corrections, etl, loads, reports
 from spokehouse.plans.dimensions import build_dimensions
 from spokehouse.plans.etl import WAREHOUSE_SPECS, refresh_warehouse
-from spokehouse.plans.facts import DEFAULT_STATUSES, DEFAULT_YEAR, maintenance_candidates, rental_candidates
+from spokehouse.plans.facts import (
+    DEFAULT_STATUSES,
+    DEFAULT_YEAR,
+    maintenance_candidates,
+    rental_candidates,
+    rental_outcomes,
+)
 from spokehouse.plans.inputs import FIXED_AS_OF, accepted, raw
 from spokehouse.session import scratch_path
-from spokehouse.sources.store import TableStore
+from spokehouse.sources.store import TableStore, stage
 from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME
 
 # ------------------------------------------------------------------ loads
@@ -120,9 +126,30 @@ def read_csv_exports(spark: SparkSession, csv_dir: str, optional: tuple[str, ...
     return out
 
 
-def load_all_csv_sources(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Load CSV exports, parents first, into a fresh store: accepted / ignored / rejected per table."""
-    store = TableStore(spark, scratch_path(spark, "operational"))
+def csv_line_audit(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """(table_name, row_key, problem, records): every record of the CSV exports that would make a load fail."""
+    from functools import reduce
+
+    from spokehouse.session import path_exists
+    from spokehouse.sources.csv import damaged_records
+
+    paths = {spec: f"{csv_dir.rstrip('/')}/{spec.name}.csv" for spec in OPERATIONAL}
+    return reduce(DataFrame.unionByName, [
+        damaged_records(spark, path, spec, spec.name in MULTILINE_CSV).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec, path in paths.items() if path_exists(spark, path)])
+
+
+def load_all_csv_sources(spark: SparkSession, csv_dir: str, strict: bool = False,
+                         store: TableStore | None = None) -> DataFrame:
+    """Load CSV exports, parents first, into a store: accepted / ignored / rejected per table.
+
+    A damaged record fails the load.  A strict load checks all exports first, so that it then stores nothing.
+    """
+    if strict:
+        damaged = csv_line_audit(spark, csv_dir).limit(1).collect()
+        if damaged:
+            raise loads.LoadRejected("{table_name} {row_key}: {problem}".format(**damaged[0].asDict()))
+    store = store or TableStore(spark, scratch_path(spark, "operational"))
     counts = loads.load_sources(read_csv_exports(spark, csv_dir), store, "load")
     return load_counts_frame(spark, counts)
 
@@ -238,6 +265,29 @@ def fact_maintenance(spark, base_dir, year: int = DEFAULT_YEAR, warehouse: Table
         "duration_days", "total_bikes_in_maintenance", "total_maintenance_cost", "total_maintenance_duration")
 
 
+def sync_rental_facts(spark, base_dir, year: int = DEFAULT_YEAR, statuses=DEFAULT_STATUSES,
+                      warehouse: TableStore | None = None):
+    """Bring rental facts in line with rentals closed or corrected after their first load; return what changed.
+
+    Without a warehouse, a new one first gets the facts of the rentals as first exported.
+    """
+    ops = accepted(spark, base_dir, _WAREHOUSE_INPUTS, materialise=True)
+    if warehouse is None:
+        warehouse = TableStore(spark, scratch_path(spark, "warehouse"))
+        refresh_warehouse(ops, warehouse, uuid.uuid4().hex, year, statuses, FIXED_AS_OF, strict=True,
+                          steps=(*_DIMENSIONS, "fact_rentals"))
+    exported = raw(spark, base_dir, ("rentals",))["rentals"]
+    rentals = stage(corrections.corrected_rentals(exported, ops), "corrected-rentals")
+    return corrections.sync_rental_facts(rentals, ops["maintenance"], warehouse, uuid.uuid4().hex, year, statuses)
+
+
+def rental_facts_reconciliation(spark, base_dir, year: int = DEFAULT_YEAR, statuses=DEFAULT_STATUSES):
+    """Account for every exported rental: how many reach the year's facts, and why the others don't."""
+    parents = accepted(spark, base_dir, ("users", "bikes", "stations"))
+    classified = loads.classify(raw(spark, base_dir, ("rentals",))["rentals"], OPERATIONAL_BY_NAME["rentals"], parents)
+    return rental_outcomes(classified, parents["bikes"], year, statuses)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -329,6 +379,52 @@ SELECT {DEFAULT_YEAR} AS year, quarter(date_start)::INT AS quarter, station_name
 FROM kept_jobs GROUP BY ALL
 """
 
+RENTAL_FACTS_RECONCILIATION_SQL = loads.ACCEPTED_TABLES_SQL + f"""
+, o AS (
+  SELECT r.station_name, r.total_price, CASE
+    WHEN r.rental_id IS NULL OR r.user_phone IS NULL OR r.bike_serial_number IS NULL OR r.station_name IS NULL
+      OR r.start_time IS NULL OR length(rtrim(r.user_phone)) > 12 OR length(rtrim(r.station_name)) > 255 THEN 'invalid'
+    WHEN r._pos NOT IN (SELECT _pos FROM first_rentals) THEN 'repeated'
+    WHEN r.rental_id NOT IN (SELECT rental_id FROM acc_rentals) THEN 'unknown reference'
+    WHEN year(r.start_time) <> {DEFAULT_YEAR} THEN 'other year'
+    WHEN b.status <> 'available' THEN 'bike not available'
+    ELSE 'reported' END AS outcome
+  FROM raw_rentals r LEFT JOIN acc_bikes b USING (bike_serial_number))
+SELECT station_name, outcome, count(*)::BIGINT AS exported_rows, sum(total_price)::DECIMAL(20,2) AS price
+FROM o GROUP BY ALL
+"""
+
+_RENTAL_MINUTES = round_us_to_minutes_sql("epoch_us(r.end_time) - epoch_us(r.start_time)")
+SYNC_RENTAL_FACTS_SQL = loads.ACCEPTED_TABLES_SQL + f"""
+, latest AS (
+  SELECT * FROM raw_rentals
+  WHERE rental_id IS NOT NULL AND user_phone IS NOT NULL AND bike_serial_number IS NOT NULL
+    AND station_name IS NOT NULL AND start_time IS NOT NULL
+    AND length(rtrim(user_phone)) <= 12 AND length(rtrim(station_name)) <= 255
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY _pos DESC) = 1),
+good AS (
+  SELECT * EXCLUDE (_pos) FROM latest
+  WHERE user_phone IN (SELECT user_phone FROM acc_users)
+    AND bike_serial_number IN (SELECT bike_serial_number FROM acc_bikes)
+    AND station_name IN (SELECT station_name FROM acc_stations)),
+corrected AS (
+  SELECT * FROM good UNION ALL SELECT * FROM acc_rentals WHERE rental_id NOT IN (SELECT rental_id FROM good)),
+before AS (
+  SELECT r.*, {_RENTAL_MINUTES}::INT AS minutes FROM acc_rentals r JOIN acc_bikes b USING (bike_serial_number)
+  WHERE year(r.start_time) = {DEFAULT_YEAR} AND b.status = 'available'),
+after AS (
+  SELECT r.*, {_RENTAL_MINUTES}::INT AS minutes FROM corrected r JOIN acc_bikes b USING (bike_serial_number)
+  WHERE year(r.start_time) = {DEFAULT_YEAR} AND b.status = 'available'),
+totals AS (SELECT user_phone, sum(total_price)::DECIMAL(10,2) AS price FROM corrected GROUP BY 1)
+SELECT coalesce(a.rental_id, b.rental_id) AS rental_id,
+  CASE WHEN b.rental_id IS NULL THEN 'added' WHEN a.rental_id IS NULL THEN 'removed'
+    WHEN (a.user_phone, a.bike_serial_number, a.station_name, a.start_time::DATE) =
+      (b.user_phone, b.bike_serial_number, b.station_name, b.start_time::DATE)
+      AND a.minutes IS NOT DISTINCT FROM b.minutes THEN 'same' ELSE 'changed' END AS change,
+  b.minutes AS minutes_before, a.minutes AS minutes_after, t.price AS total_rentals_price
+FROM after a FULL JOIN before b ON a.rental_id = b.rental_id LEFT JOIN totals t ON t.user_phone = a.user_phone
+"""
+
 _FIRST_RUN_SQL = """
 , first_run AS (
   SELECT 'dim_users' AS table_name, (SELECT count(*) FROM acc_users) AS n, 1 AS o UNION ALL

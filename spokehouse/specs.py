@@ -264,6 +264,7 @@ FACT_RENTALS = TableSpec(
         _c("total_rentals_count", I),
         _c("total_rentals_duration", I),
         _c("total_rentals_price", MONEY),
+        _c("source_rental_id", L),  # the operational rental, so that a later correction finds its fact
     ),
     key="rental_id",
     foreign_keys=(

@@ -210,7 +210,7 @@ def rentals_to_warehouse(spark: SparkSession, base_dir: str, ops: TableStore, wa
     totals = rider_totals(ops.read(RENTALS))
     riders = warehouse.read(DIM_USERS).select("user_id", "user_phone").join(
         totals, F.col("user_phone") == F.col("_tu"), "left")
-    facts = warehouse.read(FACT_RENTALS)
+    facts = warehouse.read(FACT_RENTALS).drop("source_rental_id")
     return facts.drop(*[c for c in totals.columns if c != "_tu"]).join(riders, "user_id", "left").select(*facts.columns)
 
 

@@ -78,6 +78,39 @@ def test_retention_counts_months_since_registration(spark):
         (january, 0, 1, 2), (january, 2, 2, 2), (march, 12, 1, 1)]
 
 
+def test_a_bikes_next_start_is_where_its_ride_ended(spark):
+    rides = [(1, 7, "N", "08:00"), (2, 7, "S", "09:00"), (3, 7, "N", "09:00"), (4, 7, "S", "10:00"), (5, 8, "N", "08:00")]
+    rentals = spark.createDataFrame([(i, b, n, _at(t)) for i, b, n, t in rides],
+                                    "rental_id long, bike_serial_number long, station_name string, start_time timestamp_ntz")
+    for partitions in (1, 3):
+        assert _rows(usage.station_flow_matrix(rentals, partitions)) == [("N", "S", 2, 1.0), ("S", "N", 1, 1.0)]
+
+
+def test_a_riders_balance_is_carried_forward(spark):
+    rides = [(1, "A", "2024-01-31", D(10)), (2, "A", "2024-03-01", D(0)), (3, "A", "2024-03-02", None), (4, "B", "2024-01-01", None)]
+    rentals = spark.createDataFrame([(i, u, _at("12:00", day), p) for i, u, day, p in rides], "rental_id long, "
+                                    "user_phone string, start_time timestamp_ntz, total_price decimal(10,2)")
+    paid = [(1, 1, "2024-02-01", D(12)), (2, 1, "2024-03-05", D(-3)), (3, 3, "2023-12-31", D(4))]
+    payments = spark.createDataFrame([(i, r, _at("12:00", day), a) for i, r, day, a in paid],
+                                     "payment_id long, rental_id long, date timestamp_ntz, amount decimal(10,2)")
+    month = lambda y, m: dt.date(y, m, 1)
+    got = revenue.rider_monthly_statement(rentals, payments).orderBy("month").collect()
+    assert [tuple(r) for r in got] == [  # opening balance, charged, paid, refunded, closing balance
+        ("A", month(2023, 12), D(0), D(0), D(4), D(0), D(-4)), ("A", month(2024, 1), D(-4), D(10), D(0), D(0), D(6)),
+        ("A", month(2024, 2), D(6), D(0), D(12), D(0), D(-6)), ("A", month(2024, 3), D(-6), D(0), D(0), D(3), D(-3))]
+
+
+def test_bikes_are_ranked_by_margin_within_their_type(spark):
+    bikes = spark.createDataFrame([(1, "City"), (2, "City"), (3, "City"), (4, "Cargo")],
+                                  "bike_serial_number long, bike_type string")
+    rentals = spark.createDataFrame([(1, 1), (2, 1), (3, 4)], "rental_id long, bike_serial_number long")
+    payments = spark.createDataFrame([(1, D(9)), (1, D(-2)), (3, D(5))], "rental_id long, amount decimal(10,2)")
+    jobs = spark.createDataFrame([(1, D(8)), (4, D(1)), (4, D(1))], "bike_serial_number long, cost decimal(10,2)")
+    assert _rows(revenue.bike_lifetime_margin(bikes, rentals, payments, jobs)) == [
+        (1, "City", 2, D("7.00"), 1, D("8.00"), D("-1.00"), 1), (2, "City", 0, D("0.00"), 0, D("0.00"), D("0.00"), 2),
+        (3, "City", 0, D("0.00"), 0, D("0.00"), D("0.00"), 2), (4, "Cargo", 1, D("5.00"), 2, D("2.00"), D("3.00"), 1)]
+
+
 def test_a_changed_bike_gets_a_new_version(spark):
     bikes = [(1, "City", "M1", "available"), (2, "City", "M2", "available"), (1, "City", "M1", "repair"),
              (1, "City", "M1", "broken"), (2, "City", "M2", "available"), (4, "Boat", "M4", "available")]

@@ -19,6 +19,9 @@ CASES = {
                                     warehouse_jobs.IMPORT_OPERATIONAL_SNAPSHOT_SQL),
     "report_rentals": (warehouse_jobs.report_rentals, warehouse_jobs.REPORT_RENTALS_SQL),
     "report_maintenance": (warehouse_jobs.report_maintenance, warehouse_jobs.REPORT_MAINTENANCE_SQL),
+    "rental_facts_reconciliation": (warehouse_jobs.rental_facts_reconciliation,
+                                    warehouse_jobs.RENTAL_FACTS_RECONCILIATION_SQL),
+    "sync_rental_facts": (warehouse_jobs.sync_rental_facts, warehouse_jobs.SYNC_RENTAL_FACTS_SQL),
     "etl_incremental_run": (warehouse_jobs.etl_incremental_run, warehouse_jobs.ETL_INCREMENTAL_RUN_SQL),
     "etl_strict_rerun": (warehouse_jobs.etl_strict_rerun, warehouse_jobs.ETL_STRICT_RERUN_SQL),
     "etl_resume_after_stop": (warehouse_jobs.etl_resume_after_stop, warehouse_jobs.ETL_RESUME_AFTER_STOP_SQL),

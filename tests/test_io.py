@@ -3,9 +3,12 @@ import os
 import fixtures as fx
 import pytest
 
+from spokehouse.plans import warehouse_jobs
+from spokehouse.plans.loads import LoadRejected
 from spokehouse.sources.csv import read_csv, read_csv_text, write_csv
 from spokehouse.sources.snapshot import import_sources, snapshot_counts
-from spokehouse.specs import BIKE_TYPES, RENTALS, STATIONS, USERS
+from spokehouse.sources.store import TableStore
+from spokehouse.specs import BIKE_TYPES, OPERATIONAL_BY_NAME, RENTALS, STATIONS, USERS
 
 
 def _write(path, text):
@@ -36,6 +39,24 @@ def test_csv_short_or_long_line_fails(spark, tmp_dir):
             read_csv(spark, path, STATIONS).collect()
 
 
+def test_a_strict_csv_load_with_one_damaged_record_stores_nothing(spark, tmp_dir):
+    for name, rows in fx.TABLES.items():
+        frame = spark.createDataFrame(rows, ", ".join(
+            f"{c.name} {'string' if c.text_date else c.dtype.simpleString()}" for c in OPERATIONAL_BY_NAME[name].columns))
+        write_csv(frame, os.path.join(tmp_dir, f"{name}.csv"))
+    assert warehouse_jobs.csv_line_audit(spark, tmp_dir).count() == 0
+    jobs = os.path.join(tmp_dir, "maintenance.csv", "part-99999.csv")
+    _write(jobs, "id,bike,station,text,start,end,cost\n"
+                 '8,1,N,"a, ""b""\nc",2024-01-01,,1.00,x\n9,1,N,"a, b",2024-01-01,\nten,1,N,a,2024-01-01,,1.00\n')
+    assert sorted(tuple(r) for r in warehouse_jobs.csv_line_audit(spark, tmp_dir).collect()) == [
+        ("maintenance", "8", "too many fields", 1), ("maintenance", "9", "too few fields", 1),
+        ("maintenance", "ten", "unreadable value", 1)]
+    store = TableStore(spark, os.path.join(tmp_dir, "store"))
+    with pytest.raises(LoadRejected):
+        warehouse_jobs.load_all_csv_sources(spark, tmp_dir, strict=True, store=store)
+    assert not any(store.exists(name) for name in fx.TABLES)
+
+
 def test_csv_user_dates_in_file_column_order(spark, tmp_dir):
     # The export puts registration before birth date, unlike the table.
     path = _write(os.path.join(tmp_dir, "u.csv"),

@@ -1,10 +1,12 @@
 import datetime as dt
+import os
+from decimal import Decimal as D
 
 import fixtures as fx
 from pyspark.sql import functions as F
-from rawdata import raw_tables
+from rawdata import raw_tables, write_raw
 
-from spokehouse.plans import etl, reports
+from spokehouse.plans import etl, reports, warehouse_jobs
 from spokehouse.sources.store import TableStore
 from spokehouse.specs import (
     DIM_STATIONS,
@@ -109,3 +111,25 @@ def test_reports_count_fact_rows_and_filter(spark, tmp_dir):
     assert [(r.quarter, r.station_name, r.rental_count) for r in only] == [(2, "N", 2)]
     jobs = reports.report_maintenance(wh.read(FACT_MAINTENANCE), t, s, 2024)
     assert jobs.agg(F.sum("job_count")).first()[0] == 3
+
+
+def test_facts_follow_corrected_rentals_and_keep_their_ids(spark, tmp_dir):
+    tables = dict(fx.TABLES)
+    closed = (7, fx.U3, 1, "S", fx.ts("2024-07-01 12:00:00"), fx.ts("2024-07-01 12:20:00"), D("4.00"))
+    moved = (5, fx.U2, 1, "N", fx.ts("2023-04-01 08:00:00"), fx.ts("2023-04-01 08:30:00"), D("5.00"))
+    unknown = (6, "79999999999", *fx.RENTALS[5][2:])
+    swapped = (3, fx.U1, 1, *fx.RENTALS[2][3:])
+    for name, rows in tables.items():
+        write_raw(tmp_dir, name, rows + [closed, moved, unknown, swapped] if name == "rentals" else rows)
+    warehouse = TableStore(spark, os.path.join(tmp_dir, "warehouse"))
+    first = warehouse_jobs.fact_rentals(spark, tmp_dir, warehouse=warehouse)
+    ids = {r.source_rental_id: r.rental_id for r in warehouse.read(FACT_RENTALS).collect()}
+    assert first.count() == len(ids) == 5
+    changes = warehouse_jobs.sync_rental_facts(spark, tmp_dir, warehouse=warehouse)
+    assert sorted(tuple(r) for r in changes.collect()) == [
+        (2, "same", 45, 45, D("40.00")), (3, "added", None, 60, D("40.00")), (4, "same", 11, 11, D("40.00")),
+        (5, "removed", 30, None, None), (6, "same", 30, 30, D("14.00")), (7, "changed", None, 20, D("4.00"))]
+    now = {r.source_rental_id: r.rental_id for r in warehouse.read(FACT_RENTALS).collect()}
+    assert set(now) == {2, 3, 4, 6, 7} and all(now[i] == ids[i] for i in (2, 4, 6, 7)) and now[3] not in ids.values()
+    again = warehouse_jobs.sync_rental_facts(spark, tmp_dir, warehouse=warehouse)
+    assert {r.change for r in again.collect()} == {"same"}
