@@ -8,13 +8,13 @@ All but the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm import packing, quality, secrets, simhash
-from spokehouse.llm.jobs import GOOD
+from spokehouse.llm.jobs import GOOD, training_labels
 from spokehouse.sources.store import stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.keep_good(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), GOOD)
+    return quality.keep_good(docs, training_labels(spark, base_dir), GOOD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

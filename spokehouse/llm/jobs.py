@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from secrets import token_bytes
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import (
@@ -68,16 +68,23 @@ def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack(_table(spark, base_dir, "documents"), with_ids=False)
 
 
-def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality score of each document.
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from.
 
     A quarter of the documents, chosen by a checksum of the id, never lends its
-    labels to the fit, so that scores can be judged on it.
+    labels to a fit, so that scores can be judged on it.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = _table(spark, base_dir, "labels").filter(~held_out)
-    scored = quality.scores(_table(spark, base_dir, "documents"), labels)
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+    return _table(spark, base_dir, "labels").filter(~_held_out())
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document, and whether its label was kept from the fit."""
+    scored = quality.scores(_table(spark, base_dir, "documents"), training_labels(spark, base_dir))
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 

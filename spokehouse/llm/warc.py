@@ -136,12 +136,13 @@ def resolved(records: DataFrame) -> DataFrame:
     Those of a response are taken from its payload.  A revisit has those of the
     response that it refers to; they are null if that response is missing.
     """
-    heads = records.select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"),
-                           F.sha2("payload", 256).alias("digest"))
+    heads = records.select("record_id", "record_type", "refers_to", "payload_digest",
+                           F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("digest"))
     heads = stage(heads, "warc-heads")
-    first = heads.filter(F.col("record_type") == "response").groupBy(F.col("record_id").alias("_response")).agg(
-        F.max(F.struct("bytes", "digest")).alias("original"))
+    columns = ["record_id", "record_type", "refers_to", "bytes", "digest"]
+    # Responses may repeat an id with other payloads, so the digest belongs to the key.
+    originals = heads.filter(F.col("record_type") == "response").select(
+        F.col("record_id").alias("_response"), "bytes", "digest").distinct()
     revisits = heads.filter(F.col("record_type") == "revisit").drop("bytes", "digest").join(
-        first, F.col("refers_to") == F.col("_response"), "left").select(
-        "record_id", "record_type", "refers_to", "original.bytes", "original.digest")
-    return heads.filter(F.col("record_type") == "response").unionByName(revisits)
+        originals, (F.col("refers_to") == F.col("_response")) & (F.col("payload_digest") == F.col("digest")), "left")
+    return heads.filter(F.col("record_type") == "response").select(*columns).unionByName(revisits.select(*columns))

@@ -86,3 +86,11 @@ def test_archives_keep_every_payload(spark, tmp_dir):
         assert (out[i].bytes, out[i].digest) == (len(payload), hashlib.sha256(payload).hexdigest())
     warc.write_archives(pages.limit(0), tmp_dir + "/none")
     assert warc.read_archives(spark, tmp_dir + "/none").count() == 0
+
+
+def test_a_revisit_of_a_repeated_id_keeps_its_own_payload(spark, tmp_dir):
+    pages = spark.createDataFrame([(1, None, "a" * 200), (1, None, "b" * 300), (2, None, "a" * 200)],
+                                  "page_id long, url string, html string")
+    warc.write_archives(pages, tmp_dir + "/archives")
+    out = warc.resolved(warc.read_archives(spark, tmp_dir + "/archives")).collect()
+    assert sorted((r.record_type, r.bytes) for r in out) == [("response", 200), ("response", 300), ("revisit", 200)]
