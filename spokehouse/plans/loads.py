@@ -120,6 +120,29 @@ def classify(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | No
     return rows.select(*raw.columns, reason.alias(REASON), status.alias(STATUS))
 
 
+def first_accepted(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The rows that ``classify`` accepts into an empty target, in the table's declared types.
+
+    Without a status for every other row, whole rows are shuffled once by key,
+    repeated ones merged before that, and only the first of each key meets
+    the parents.
+    """
+    def first(rows: DataFrame, column: str) -> DataFrame:
+        # Positions are unique, so the smallest struct is the first row.
+        others = [c for c in rows.columns if c not in (column, SRC_POS)]
+        return rows.groupBy(column).agg(F.min(F.struct(SRC_POS, *others)).alias("_first")).select(column, "_first.*")
+
+    rows = first(raw.filter(failure_reasons(spec).isNull()), spec.key)
+    for column in spec.unique:
+        rows = first(rows.filter(F.col(column).isNotNull()), column).unionByName(rows.filter(F.col(column).isNull()))
+    for i, fk in enumerate(spec.foreign_keys):
+        if fk.parent in (parents or {}):
+            known = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_pk{i}"))
+            rows = rows.join(known, rows[fk.column] == known[f"_pk{i}"], "left").filter(
+                F.col(fk.column).isNull() | F.col(f"_pk{i}").isNotNull()).drop(f"_pk{i}")
+    return typed(rows, spec)
+
+
 def accepted_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
     """The accepted rows of a classified export, in the table's declared types."""
     return typed(classified.filter(F.col(STATUS) == ACCEPTED), spec)
@@ -151,7 +174,7 @@ def accept_all(raw: dict[str, DataFrame], specs=OPERATIONAL, materialise: bool =
         if spec.name not in raw:
             continue
         parents = {p: accepted[p] for p in spec.parents if p in accepted}
-        rows = accepted_rows(classify(raw[spec.name], spec, parents), spec)
+        rows = first_accepted(raw[spec.name], spec, parents)
         accepted[spec.name] = stage(rows, f"accepted-{spec.name}") if materialise else rows
     return accepted
 
