@@ -128,9 +128,9 @@ def first_accepted(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame
     the parents.
     """
     def first(rows: DataFrame, column: str) -> DataFrame:
-        # Positions are unique, so the smallest struct is the first row.
-        others = [c for c in rows.columns if c not in (column, SRC_POS)]
-        return rows.groupBy(column).agg(F.min(F.struct(SRC_POS, *others)).alias("_first")).select(column, "_first.*")
+        # One aggregate for each column, so that Spark reads and shuffles only those that are used later.
+        others = [c for c in rows.columns if c != column]
+        return rows.groupBy(column).agg(*(F.min_by(c, SRC_POS).alias(c) for c in others))
 
     rows = first(raw.filter(failure_reasons(spec).isNull()), spec.key)
     for column in spec.unique:

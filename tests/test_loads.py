@@ -5,8 +5,9 @@ import pytest
 from rawdata import raw_tables
 
 from spokehouse.plans import loads
+from spokehouse.sources.raw import read_raw_tables
 from spokehouse.sources.store import TableStore
-from spokehouse.specs import FEEDBACKS, RENTALS, STATIONS, USERS
+from spokehouse.specs import FEEDBACKS, OPERATIONAL, RENTALS, STATIONS, USERS
 
 U9, U10, U11, U12 = "70000000009", "70000000010", "70000000011", "70000000012"
 
@@ -97,3 +98,12 @@ def test_strict_load_fails_and_writes_nothing(spark, tmp_dir):
 def test_money_is_never_double(spark, tmp_dir):
     store, _ = _load(spark, tmp_dir, fx.TABLES)
     assert store.read(RENTALS).filter("rental_id = 2").first().total_price == D("8.00")
+
+
+def test_first_accepted_rows_are_those_of_a_load(spark, test_data_dir):
+    tables = read_raw_tables(spark, f"{test_data_dir}/odd")
+    accepted = loads.accept_all(tables, materialise=True)
+    for spec in OPERATIONAL:
+        want = loads.accepted_rows(loads.classify(tables[spec.name], spec, accepted), spec)
+        got = accepted[spec.name]
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
