@@ -28,7 +28,8 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-ENCODED = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}"
+#: URLs write the symbols + and / as %2B and %2F.  The possessive ``+`` lets long strings match without recursion.
+ENCODED = r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]|%2[BbFf]){24,}+"
 MIN_ASSIGNED = 6
 
 HEX_SYMBOLS = "0123456789abcdef"
@@ -121,10 +122,12 @@ def randomness(value: Column, alphabet: Column) -> Column:
 
 def _tested(text: Column) -> Column:
     """(start, end, band, step) of each string that fits an encoding; a higher step is a smaller p-value."""
-    fits = F.filter(_matches(text, ENCODED), lambda m: _alphabet(m["value"]).isNotNull())
+    plain = lambda value: F.regexp_replace(F.regexp_replace(value, "%2[Bb]", "+"), "%2[Ff]", "/")
+    found = F.transform(_matches(text, ENCODED), lambda m: m.withField("value", plain(m["value"])))
+    fits = F.filter(found, lambda m: _alphabet(m["value"]).isNotNull())
 
     def test(m: Column) -> Column:
-        length = m["end"] - m["start"]
+        length = F.length(m["value"])
         band = sum(((length >= low).cast("int") for low in BANDS[1:]), F.lit(0))
         p = F.greatest(randomness(m["value"], _alphabet(m["value"])), F.lit(10.0 ** (-DEEPEST / STEPS)))
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), band.alias("band"),
