@@ -31,12 +31,27 @@ _ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Sir", "Madam", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora",
           "Sr", "Sra", "господин", "госпожа", "г-н", "г-жа", "κύριος", "κυρία")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: What may stand between the digits of a phone number.
+_GAP = r"(?: / |[ \u00a0\u202f./\u2011-])?"
+_BRACKET = rf"\)?{_GAP}\(?"
+_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_DATE = r"0\d(?P<d>[./ -])(?:0\d|1[0-2])(?P=d)(?:(?:19|20)\d\d|\d\d(?!(?P=d)\d))(?!\d)"
+#: International numbers, then national ones.  Those of known length come first, so that no number after them is taken in.
+PHONES = "|".join((
+    rf"(?:\+|00){_GAP}(?:(?:[17]|44(?:{_GAP}\(?0\)?)?)(?:{_BRACKET}\d){{10}}|3[34](?:{_GAP}\(?0\)?)?(?:{_BRACKET}\d){{9}})(?!\w)",
+    rf"(?:\+|00){_GAP}(?!1){_CODE}(?:(?:{_GAP}\(\d{{1,5}}\)){{1,2}}(?:{_GAP}\d){{4,12}}|(?:{_GAP}\d){{6,12}})(?!\w)",
+    r"(?<!\d[.,])0[1-9](?P<s>[ \u00a0\u202f./-])\d\d(?:(?P=s)\d\d){3}(?!\w)",
+    rf"(?<!\d[.,])(?!{_DATE})0[1-9](?:\d{{0,3}}\)(?:{_GAP}\d){{4,9}}|(?:{_GAP}\d){{7,10}})(?!\w)",
+    r"(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    rf"(?<!\d[.,])[6-9]\d(?:\d{_GAP}\d{{3}}{_GAP}\d{{3}}|\d?{_GAP}\d{{2,3}}{_GAP}\d\d{_GAP}\d\d)(?<!\d{{10}})(?!\w)"))
 VALUES = re.compile("|".join((
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)",
     rf"(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d))",
-    r"(?P<card>(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d))",
-    r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w))")))
+    r"(?P<card>(?<![\d+])(?!00[1-9]\d{0,2}[ -](?!(?:\d{4}[ -]){2}\d{4}(?!\d)))\d(?:[ -]?\d){12,18}(?!\d))",
+    rf"(?P<phone>(?=[\d+(])(?<![\w+])(?:{PHONES}))")))
 NAMES = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.? +((?:[^\W\d_]+ +)?[^\W\d_]+)")
+#: Every one of ``VALUES`` has an @ or four digits close together; most texts have neither.
+HINT = re.compile(r"@|\d\D{0,5}\d\D{0,5}\d\D{0,5}\d")
 KINDS = ("email", "ip", "card", "phone", "name")
 
 
@@ -93,6 +108,14 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _subscriber(phone: str) -> str:
+    """The digits that name the person, in national and international writing: without country code and leading zeros."""
+    digits = re.sub(r"\D", "", phone)
+    if phone.startswith("+") or digits.startswith("00") and len(digits) > 10:
+        digits = re.sub(rf"^(?:00)?{_CODE}", "", digits)
+    return digits.lstrip("0")
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of a value of one of ``KINDS``."""
     if kind == "email":
@@ -106,8 +129,11 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "card":  # the last digit keeps the checksum as it was
         new = _replace(digits[:-1], key)
         new += next(d for d in "0123456789" if _luhn(new + d) == _luhn(digits))
-    else:  # the last ten digits name the person, with or without a country code
-        new = digits[:-10] + _replace(digits[-10:], key)
+    else:
+        own = _subscriber(value)
+        # The first digit stays above 0, so that it can't be taken for a prefix.
+        new = _next([int(d) - (i == 0) for i, d in enumerate(own)], [9, *[10] * (len(own) - 1)], key) if own else []
+        new = digits[:len(digits) - len(own)] + "".join(str(d + (i == 0)) for i, d in enumerate(new))
     out = list(value)
     for i, d in zip(places, new):
         out[i] = d
@@ -116,7 +142,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 def find(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of personal data, by start and without overlaps."""
-    found = [(m.start(), m.end(), m.lastgroup) for m in VALUES.finditer(text)]
+    found = [(m.start(), m.end(), m.lastgroup) for m in VALUES.finditer(text)] if HINT.search(text) else []
     words = {w for m in NAMES.finditer(text) for w in m[1].split() if w[0].isupper()}
     if words:
         again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(words)))})(?!\w)")
@@ -145,7 +171,9 @@ def _identity(kind: str, value: str) -> str:
     """What stays the same when one value is written in several ways."""
     if kind in ("email", "name"):
         return value.lower()
-    return value if kind == "ip" else re.sub(r"\D", "", value)[-10 if kind == "phone" else 0:]
+    if kind == "phone":
+        return _subscriber(value)
+    return value if kind == "ip" else re.sub(r"\D", "", value)
 
 
 def shared_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
