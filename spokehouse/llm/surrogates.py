@@ -49,7 +49,16 @@ VALUES = re.compile("|".join((
     rf"(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d))",
     r"(?P<card>(?<![\d+])(?!00[1-9]\d{0,2}[ -](?!(?:\d{4}[ -]){2}\d{4}(?!\d)))\d(?:[ -]?\d){12,18}(?!\d))",
     rf"(?P<phone>(?=[\d+(])(?<![\w+])(?:{PHONES}))")))
-NAMES = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.? +((?:[^\W\d_]+ +)?[^\W\d_]+)")
+PARTICLES = ("von", "vom", "van", "de", "del", "den", "der", "des", "do", "dos", "da", "di", "du", "la", "las", "le", "los",
+             "ten", "ter", "und", "y", "e", "zu", "zum", "zur")
+_UPPER = f"[{''.join(c for c in map(chr, range(0x2000)) if c.isupper())}]"
+_TITLE = rf"\b(?:{'|'.join(TITLES)})\b\.?"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) +)*(?:[dl]['’])?"
+#: An initial or a capitalised word.
+_WORD = rf"(?!{_TITLE})(?:{_UPPER}\.|(?:{_UPPER}['’])?{_UPPER}[^\W\d_]*)"
+#: A title, academic degrees or one other word, and all capitalised words that follow.
+NAMES = re.compile(rf"{_TITLE} +(?:(?:Prof|Dra?)\b\.? +)*(?:[^\W\d_]+ +)??"
+                   rf"({_PARTICLES}{_WORD}(?:(?: +{_PARTICLES}|-|(?<=\.)){_WORD})*)")
 #: Every one of ``VALUES`` has an @ or four digits close together; most texts have neither.
 HINT = re.compile(r"@|\d\D{0,5}\d\D{0,5}\d\D{0,5}\d")
 KINDS = ("email", "ip", "card", "phone", "name")
@@ -143,12 +152,22 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 def find(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of personal data, by start and without overlaps."""
     found = [(m.start(), m.end(), m.lastgroup) for m in VALUES.finditer(text)] if HINT.search(text) else []
-    words = {w for m in NAMES.finditer(text) for w in m[1].split() if w[0].isupper()}
+    words, places = set(), set()
+    for name in NAMES.finditer(text):
+        for m in re.finditer(r"[^\W\d_]+", name[1]):
+            if m[0][0].isupper():
+                places.add((name.start(1) + m.start(), name.start(1) + m.end()))
+                # Initials and particles are ordinary words elsewhere.
+                if len(m[0]) > 1 and m[0].lower() not in PARTICLES:
+                    words.add(m[0])
     if words:
-        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(words)))})(?!\w)")
+        again = "|".join(map(re.escape, sorted(words)))
+        initial = rf"{_UPPER}(?=\.[ -]?(?:{_UPPER}\.[ -]?)*(?:{again})(?!\w))"
+        places.update(m.span() for m in re.finditer(rf"(?<!\w)(?:(?:{again})(?!\w)|{initial})", text))
+    if places:
         taken = found
-        found = sorted(taken + [(m.start(), m.end(), "name") for m in again.finditer(text)
-                                if not any(a < m.end() and m.start() < b for a, b, _ in taken)])
+        found = sorted(taken + [(start, end, "name") for start, end in places
+                                if not any(a < end and start < b for a, b, _ in taken)])
     return found
 
 
