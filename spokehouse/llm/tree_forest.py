@@ -33,6 +33,8 @@ NEIGHBOURS = 5
 TREES, DEPTH = 8, 6
 #: Share of all leaves that a query visits.
 VISITED = 0.2
+#: Least vectors that the visited leaves of one tree hold, if there are so many: smaller tables are searched in full.
+LEAST_VECTORS = 100
 #: Most vectors that cuts are fitted on.
 SAMPLE_ROWS = 8_192
 #: Most vectors, and most queries, of a leaf that meet in one task.
@@ -70,14 +72,20 @@ def grow(sample: np.ndarray, width: int, trees: int = TREES, depth: int = DEPTH)
     return forest
 
 
-def visited(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-    """The best (tree, leaf) pairs for a query, from one queue over all trees."""
+def visited(forest: list[Tree], query: np.ndarray, leaves: int, sizes: np.ndarray, enough: int) -> list[tuple[int, int]]:
+    """The best (tree, leaf) pairs for a query, from one queue over all trees.
+
+    At least ``leaves`` pairs, and so many that those of one tree, which share
+    no vectors, hold ``enough`` of them by ``sizes[tree, leaf]``, or all.
+    """
+    enough, held = min(enough, sizes[0].sum()), np.zeros(len(forest), int)
     margins = [tree.directions @ query - tree.cuts for tree in forest]
     queue, out = [(-np.inf, t, 0) for t in range(len(forest))], []
-    while queue and len(out) < leaves:
+    while queue and (len(out) < leaves or held.max() < enough):
         far, t, node = heapq.heappop(queue)  # ``far``: the largest distance across a cut on the way, negative inside
         if node >= len(forest[t].cuts):
             out.append((t, node - len(forest[t].cuts)))
+            held[t] += sizes[out[-1]]
             continue
         margin = margins[t][node]
         heapq.heappush(queue, (max(far, margin), t, 2 * node + 1))
@@ -106,7 +114,6 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
         grow(unit(matrix(sample["vector"])) if count else np.empty((0, 1)), least or 1, trees, depth))
     leaves = max(1, round(share * trees * 2 ** depth))
     row_chunks = count // (2 ** depth * CHUNK_ROWS) + 1
-    query_chunks = int(asking * share) // CHUNK_QUERIES + 1
 
     kind = dict(rows.dtypes)
     schema = f"id {kind['id']}, vector {kind['vector']}, tree int, leaf int"
@@ -118,10 +125,30 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([t] * len(units), pa.int32()), pa.array(
                     tree.leaves(units), pa.int32())], ["id", "vector", "tree", "leaf"])
 
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros((trees, 2 ** depth), int)
+        for batch in batches:
+            units = unit(matrix(batch.column(0)))
+            for t, tree in enumerate(forest.value):
+                sizes[t] += np.bincount(tree.leaves(units), minlength=2 ** depth)
+        tree, leaf = np.nonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(tree, pa.int32()), pa.array(leaf, pa.int32()), pa.array(
+            sizes[tree, leaf], pa.int64())], ["tree", "leaf", "size"])
+
+    # Of rows with equal vectors, only the smallest ids can be among the nearest.
+    equal = Window.partitionBy("vector").orderBy("id")
+    candidates = rows.drop("asks").withColumn("nth", F.row_number().over(equal)).filter(
+        F.col("nth") <= neighbours + 1).select("id", "vector")
+    sizes, enough = np.zeros((trees, 2 ** depth), int), max(LEAST_VECTORS, neighbours + 1)
+    for r in candidates.select("vector").mapInArrow(measure, "tree int, leaf int, size long").groupBy("tree", "leaf").agg(
+            F.sum("size").alias("size")).collect():
+        sizes[r["tree"], r["leaf"]] = r["size"]
+    query_chunks = int(asking * max(share, min(1, enough / max(1, sizes[0].sum())))) // CHUNK_QUERIES + 1
+
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                found = [visited(forest.value, q, leaves) for q in unit(matrix(part.column(1)))]
+                found = [visited(forest.value, q, leaves, sizes, enough) for q in unit(matrix(part.column(1)))]
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 tree, leaf = np.array([x for f in found for x in f], int).reshape(-1, 2).T
                 yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in part.columns), pa.array(
@@ -144,10 +171,6 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
                          "id": pa.array([x for _, x, _ in out], cell["id"].type),
                          "score": pa.array([x for _, _, x in out], pa.float64())})
 
-    # Of rows with equal vectors, only the smallest ids can be among the nearest.
-    equal = Window.partitionBy("vector").orderBy("id")
-    candidates = rows.drop("asks").withColumn("nth", F.row_number().over(equal)).filter(
-        F.col("nth") <= neighbours + 1).select("id", "vector")
     queries = rows.filter("asks").select("id", "vector")
     cell = ["tree", "leaf", "row_chunk", "query_chunk"]
     chunk = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

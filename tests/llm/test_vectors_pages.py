@@ -70,6 +70,16 @@ def test_default_search_finds_most_neighbours(spark):
     assert len(true & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(true)
 
 
+@pytest.mark.parametrize("count", [3, 6, 10])
+def test_default_search_finds_all_neighbours_in_small_tables(spark, count):
+    rows = np.random.default_rng(count).normal(size=(count, 64))
+    frame = spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    _, cosines = _cosines(frame)
+    np.fill_diagonal(cosines, -2)
+    true = {(q, k + 1, int(i)) for q in range(count) for k, i in enumerate(np.argsort(-cosines[q])[:min(5, count - 1)])}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in tree_forest.nearest(frame, F.lit(True)).collect()} == true
+
+
 def test_archives_keep_every_payload(spark, tmp_dir):
     # Made up; some payloads look like record headers.
     long, tricky = "é" * 60, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 5
