@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm import (
     cap_filters,
+    fill_middle,
     packing,
+    periodic_runs,
+    piece_tokens,
     quality,
     secrets,
     simhash,
@@ -63,6 +66,35 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's ids in a vocabulary of pieces, and of the text decoded from them."""
+    decoded = piece_tokens.decode(piece_tokens.encode(_table(spark, base_dir, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_loops(docs: DataFrame) -> DataFrame:
+    """Periodic runs in each text: how many, the longest one, and digests of all and of the text without repetitions."""
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                                        .when(a["start"] != b["start"], a["start"] - b["start"])
+                                        .otherwise(a["period"] - b["period"]).cast("int")), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.mark_runs(docs).withColumn("longest", F.when(F.size("runs") > 0, longest))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length",
+                        "longest.period", F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_fill_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document: its cuts, and digests of the new text and of the one restored from it."""
+    texts = fill_middle.fill_middle(_table(spark, base_dir, "documents"))
+    return texts.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return packing.pack(_table(spark, base_dir, "documents"), with_ids=False)
