@@ -155,8 +155,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     good = F.col("id").isNotNull() & usable(F.col("vector"))
-    distinct = stage(rows.filter(good).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
-                     "distinct-vectors")
+    distinct = stage(rows.filter(good).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+                     .withColumn("key", F.monotonically_increasing_id()), "distinct-vectors")
     size = distinct.agg(F.count(F.lit(1)), F.min(F.size("vector")), F.max(F.size("vector"))).first()
     if size[1] != size[2]:
         raise ValueError(f"vectors have between {size[1]} and {size[2]} components")
@@ -169,25 +169,25 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lists, pa.list_(pa.int64()))],
                                                  [*part.schema.names, "filters"])
 
-    kinds = dict(distinct.dtypes)
-    passed = stage(distinct.mapInArrow(
-        listed, f"vector {kinds['vector']}, id {kinds['id']}, copies long, filters array<long>"), "passed-filters")
+    # Different vectors may share an id, so they are told apart by a key of their own.
+    passed = stage(distinct.select("vector", "key", "copies").mapInArrow(
+        listed, f"vector {dict(distinct.dtypes)['vector']}, key long, copies long, filters array<long>"), "passed-filters")
     # A filter that keeps many rows is cut into chunks; a row meets every chunk of its filter.
-    pairs = passed.select("id", F.explode("filters").alias("filter"))
+    pairs = passed.select("key", F.explode("filters").alias("filter"))
     chunks = pairs.groupBy("filter").agg(F.ceil(F.count(F.lit(1)) / chunk_rows).cast("int").alias("chunks"))
-    wide = pairs.join(chunks.filter("chunks > 1"), "filter").groupBy(F.col("id").alias("_id")).agg(
+    wide = pairs.join(chunks.filter("chunks > 1"), "filter").groupBy(F.col("key").alias("_key")).agg(
         F.map_from_entries(F.collect_list(F.struct("filter", "chunks"))).alias("wide"))
-    each = passed.join(wide, F.col("id") == F.col("_id"), "left").select(
-        "vector", "id", "copies", "wide", F.explode("filters").alias("filter")).select(
-        "vector", "id", "copies", "filter", F.coalesce(F.try_element_at("wide", "filter"), F.lit(1)).alias("chunks"))
-    cells = each.withColumn("own", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")).withColumn(
+    each = passed.join(wide, F.col("key") == F.col("_key"), "left").select(
+        "vector", "key", "copies", "wide", F.explode("filters").alias("filter")).select(
+        "vector", "key", "copies", "filter", F.coalesce(F.try_element_at("wide", "filter"), F.lit(1)).alias("chunks"))
+    cells = each.withColumn("own", F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "vector", "id", "copies", "filter", "own", F.least("own", "other").alias("low"),
+        "vector", "key", "copies", "filter", "own", F.least("own", "other").alias("low"),
         F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
         here, low, high = (table[c][0].as_py() for c in ("filter", "low", "high"))
-        ids, copies, side = (table[c].to_numpy() for c in ("id", "copies", "own"))
+        keys, copies, side = (table[c].to_numpy() for c in ("key", "copies", "own"))
         units = unit(matrix(table["vector"]))
         linked = units @ units.T >= min_cosine
         np.fill_diagonal(linked, False)
@@ -196,20 +196,21 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         linked = _counted_here(filters, units, linked, here)
         counts = linked @ copies
         some = np.flatnonzero(counts)
-        links = _forest(linked, ids)
-        return pa.table({"id": pa.array([*ids[some], *(x for x, _ in links)], id_type),
+        links = _forest(linked, keys)
+        return pa.table({"key": pa.array([*keys[some], *(x for x, _ in links)], pa.int64()),
                          "links": pa.array([*counts[some], *[0] * len(links)], pa.int64()),
-                         "root": pa.array([*[None] * len(some), *(r for _, r in links)], id_type)})
+                         "root": pa.array([*[None] * len(some), *(r for _, r in links)], pa.int64())})
 
-    id_type = pa.string() if kinds["id"] == "string" else pa.int32() if kinds["id"] == "int" else pa.int64()
     found = stage(cells.groupBy("filter", "low", "high").applyInArrow(
-        compare, f"id {kinds['id']}, links long, root {kinds['id']}"), "vector-links")
-    groups = components(found.filter(F.col("root").isNotNull()), "id", "root")
-    counts = found.groupBy(F.col("id").alias("_counted")).agg(F.sum("links").alias("others"))
-    known = distinct.join(counts, F.col("id") == F.col("_counted"), "left").join(
-        groups, F.col("id") == F.col("node"), "left").select(
+        compare, "key long, links long, root long"), "vector-links")
+    groups = components(found.filter(F.col("root").isNotNull()), "key", "root")
+    smallest = groups.join(distinct, F.col("node") == F.col("key")).groupBy("component").agg(F.min("id").alias("component_id"))
+    groups = groups.join(smallest, "component").select("node", "component_id")
+    counts = found.groupBy(F.col("key").alias("_counted")).agg(F.sum("links").alias("others"))
+    known = distinct.join(counts, F.col("key") == F.col("_counted"), "left").join(
+        groups, F.col("key") == F.col("node"), "left").select(
         F.col("vector").alias("_vector"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
+        F.coalesce("component_id", "id").alias("component_id"))
     linked = rows.filter(good).join(known, F.col("vector") == F.col("_vector")).select("id", "n_links", "component_id")
     alone = rows.filter(~good).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.unionByName(alone).select(F.col("id").alias(id_col), "n_links", "component_id",

@@ -86,11 +86,11 @@ def cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabul
     ranks = docs.sparkSession.sparkContext.broadcast(tokens.vocabulary_file(vocabulary, folder))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.text_encoder(ranks.value)
+        encode = tokens.ordinary_encoder(ranks.value)
         for batch in batches:
             owner, start, size, crc, total, pieces = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 cuts = _cuts(len(ids), length, part)
                 for at, end in zip(cuts, cuts[1:]):
                     piece = ids[at:end]

@@ -6,6 +6,7 @@ import base64
 import functools
 import os
 import re
+from collections.abc import Callable
 
 import regex
 import tiktoken
@@ -16,6 +17,10 @@ _SPLIT = regex.compile(PATTERN)
 #: White space next to a space, or a space at the end: there, matches depend on what surrounds them.
 _RUN = re.compile(r" (?:\s|$)|[^\S ] ")
 
+#: White space that the library is not trusted to split, in characters.
+LONG_SPACE = 50_000
+_LONG_SPACE = regex.compile(rf"\s{{{LONG_SPACE}}}")
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """The content of a vocabulary file; the folder defaults to the one in TOKENIZER_DIR."""
@@ -41,6 +46,21 @@ def word_encoder(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=token_bytes(rank_file), special_tokens={})
 
 
+def ordinary_encoder(rank_file: bytes) -> Callable[[str], list[int]]:
+    """Encodes whole texts of any content.
+
+    The library can't split very long white space, so texts that have some are split here.
+    """
+    whole, words = text_encoder(rank_file).encode_ordinary, word_encoder(rank_file).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and _LONG_SPACE.search(text):
+            return [i for word in split(text) for i in words(word)]
+        return whole(text)
+
+    return encode
+
+
 def split(text: str) -> list[str]:
     """The matches of PATTERN; together they are the text."""
     return _SPLIT.findall(text)
