@@ -3,8 +3,8 @@
 A load keeps the first exported row of a rental, and a refresh only appends.
 So a ride that was open when its fact was loaded keeps a null duration, and
 its rider's totals grow stale.  The job here rewrites one year's facts from
-the corrected rentals.  Each fact knows its source rental, which gives it its
-id back.
+the corrected rentals; the files of other years stay as they are.  Each fact
+knows its source rental, which gives it its id back.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.keys import with_new_keys
 from spokehouse.plans.dimensions import new_dim_time
-from spokehouse.plans.facts import DEFAULT_STATUSES, DEFAULT_YEAR, of_year, rental_candidates
+from spokehouse.plans.facts import DEFAULT_STATUSES, DEFAULT_YEAR, rental_candidates
 from spokehouse.plans.history import latest_rentals, upsert
 from spokehouse.sources.store import TableStore, stage
 from spokehouse.specs import DIM_TIME, DIMENSIONS, FACT_RENTALS, RENTALS
@@ -38,7 +38,7 @@ def sync_rental_facts(rentals: DataFrame, maintenance: DataFrame, warehouse: Tab
 
     Returns (rental_id, change, minutes_before, minutes_after,
     total_rentals_price) per rental with a fact before or after.  Facts that
-    stay keep their ids; facts of other years stay as they are.  If a rental
+    stay keep their ids; the files of other years aren't touched.  If a rental
     has several facts, the one with the smallest id stays.  A fact without a
     known source is replaced.  The new facts appear all at once, and a table
     in which nothing changed isn't written again.
@@ -46,8 +46,7 @@ def sync_rental_facts(rentals: DataFrame, maintenance: DataFrame, warehouse: Tab
     dates = new_dim_time(rentals, maintenance, warehouse.read(DIM_TIME))
     warehouse.append(with_new_keys(dates, DIM_TIME.id_column, warehouse.read(DIM_TIME)), DIM_TIME, run_id)
     dims = {spec.name: warehouse.read(spec) for spec in DIMENSIONS}
-    facts = warehouse.read(FACT_RENTALS)
-    old = of_year(facts, dims["dim_time"], year)
+    old = warehouse.read(FACT_RENTALS, part=year)
     before = old.filter(F.col("source_rental_id").isNotNull()).groupBy(F.col("source_rental_id").alias("_source")).agg(
         F.min(F.struct("rental_id", *_CONTENT, *_TOTALS)).alias("_old"))
     after = rental_candidates(rentals, dims, year, statuses).select("source_rental_id", *_CONTENT, *_TOTALS)
@@ -63,9 +62,9 @@ def sync_rental_facts(rentals: DataFrame, maintenance: DataFrame, warehouse: Tab
     if stale or old.count() != both.count():
         columns = [c for c in FACT_RENTALS.names if c != "rental_id"]
         kept = both.filter(F.col("change").isin("same", "changed")).select(F.col("_old.rental_id"), *columns)
-        added = with_new_keys(both.filter(F.col("change") == "added").select(*columns), "rental_id", facts)
-        others = facts.join(old.select("rental_id"), "rental_id", "left_anti").select("rental_id", *columns)
-        warehouse.replace(others.unionByName(kept).unionByName(added), FACT_RENTALS)
+        added = with_new_keys(both.filter(F.col("change") == "added").select(*columns), "rental_id",
+                              warehouse.read(FACT_RENTALS))
+        warehouse.replace(kept.unionByName(added), FACT_RENTALS, part=year)
     return both.select(F.coalesce("source_rental_id", "_source").alias("rental_id"), "change",
                        F.col("_old.duration_minutes").alias("minutes_before"),
                        F.col("duration_minutes").alias("minutes_after"), "total_rentals_price")

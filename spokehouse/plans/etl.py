@@ -1,7 +1,8 @@
 """The warehouse refresh.
 
 One run loads the raw exports into the operational store, then appends to
-the warehouse: the five dimensions first, then the two facts.  Every append
+the warehouse: the five dimensions first, then the two facts, which are kept by
+year.  Tables that don't need each other are written side by side.  Every append
 is one batch named by the run id, so
 
 * a table already written by this run is detected and not written again,
@@ -17,12 +18,15 @@ materialised before the append, so the guard never sees its own output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keys import with_new_keys
+from spokehouse.plans import lifetime
 from spokehouse.plans.dimensions import (
     new_dim_bike_types,
     new_dim_bikes,
@@ -32,6 +36,7 @@ from spokehouse.plans.dimensions import (
 )
 from spokehouse.plans.facts import DEFAULT_STATUSES, DEFAULT_YEAR, new_maintenance_facts, new_rental_facts
 from spokehouse.plans.loads import LoadCounts, load_sources
+from spokehouse.session import run_together
 from spokehouse.sources.store import TableStore
 from spokehouse.specs import (
     DIM_BIKE_TYPES,
@@ -39,9 +44,13 @@ from spokehouse.specs import (
     DIM_STATIONS,
     DIM_TIME,
     DIM_USERS,
+    DIMENSIONS,
     FACT_MAINTENANCE,
     FACT_RENTALS,
+    FACTS,
+    MAINTENANCE,
     OPERATIONAL,
+    RENTALS,
     WAREHOUSE,
     TableSpec,
 )
@@ -61,58 +70,54 @@ class RefreshResult:
     skipped: list[str] = field(default_factory=list)  # tables this run had already written
 
 
-def _append_keyed(store: TableStore, spec: TableSpec, rows: DataFrame, run_id: str, result: RefreshResult) -> None:
+def _append_keyed(store: TableStore, spec: TableSpec, rows: Callable[[], DataFrame], run_id: str,
+                  part: int | None = None) -> int | None:
+    """Append ``rows`` with new ids; return their number, or None if this run had written the table before."""
     if store.has_batch(spec.name, run_id):
-        result.skipped.append(spec.name)
-        result.added[spec.name] = 0
-        return
-    existing = store.read(spec)
-    keyed = with_new_keys(rows, spec.id_column, existing).select(*spec.names)
-    folder = store.append(keyed, spec, run_id)
-    result.added[spec.name] = store.count_batch(folder) if folder else 0
+        return None
+    keyed = with_new_keys(rows(), spec.id_column, store.read(spec)).select(*spec.names)
+    return store.count_batch(store.append(keyed, spec, run_id, part=part))
 
 
 def refresh_warehouse(ops: dict[str, DataFrame], warehouse: TableStore, run_id: str,
                       year: int = DEFAULT_YEAR, statuses: tuple[str, ...] = DEFAULT_STATUSES,
                       as_of: dt.date | None = None, strict: bool = False,
-                      steps: tuple[str, ...] = STEPS) -> RefreshResult:
+                      steps: tuple[str, ...] = STEPS, sums: dict[str, DataFrame] | None = None) -> RefreshResult:
     """Append this run's rows to the warehouse tables from accepted operational rows.
 
     A run that stopped resumes under its own id; the id of a finished run is
     refused.  Missing warehouse tables are created.  ``steps`` limits the run to some
     tables (in their fixed order); ``strict`` switches the fact guard to
-    rounded, NULL-safe comparison so a rerun adds nothing.
+    rounded, NULL-safe comparison so a rerun adds nothing.  ``sums`` holds the
+    lifetime sums of rentals and jobs, if they are kept; else all rows are summed.
     """
     if warehouse.has_batch(FINISHED, run_id):
         raise ValueError(f"run {run_id} has finished; a new run needs a new id")
-    result = RefreshResult(run_id)
     for spec in WAREHOUSE:
         if spec.name not in steps:
             warehouse.ensure(spec)
-    read = warehouse.read
-    if "dim_users" in steps:
-        _append_keyed(warehouse, DIM_USERS, new_dim_users(ops["users"], read(DIM_USERS)), run_id, result)
-    if "dim_bike_types" in steps:
-        _append_keyed(warehouse, DIM_BIKE_TYPES, new_dim_bike_types(ops["bike_types"], read(DIM_BIKE_TYPES)), run_id,
-                      result)
-    if "dim_bikes" in steps:
-        rows = new_dim_bikes(ops["bikes"], read(DIM_BIKE_TYPES), read(DIM_BIKES), as_of)
-        _append_keyed(warehouse, DIM_BIKES, rows, run_id, result)
-    if "dim_stations" in steps:
-        _append_keyed(warehouse, DIM_STATIONS, new_dim_stations(ops["stations"], read(DIM_STATIONS)), run_id, result)
-    if "dim_time" in steps:
-        rows = new_dim_time(ops["rentals"], ops["maintenance"], read(DIM_TIME))
-        _append_keyed(warehouse, DIM_TIME, rows, run_id, result)
-    dims = {s.name: read(s) for s in (DIM_USERS, DIM_BIKE_TYPES, DIM_BIKES, DIM_STATIONS, DIM_TIME)}
-    if "fact_rentals" in steps:
-        rows = new_rental_facts(ops["rentals"], dims, read(FACT_RENTALS), year, statuses, strict)
-        _append_keyed(warehouse, FACT_RENTALS, rows, run_id, result)
-    if "fact_maintenance" in steps:
-        rows = new_maintenance_facts(ops["maintenance"], dims, read(FACT_MAINTENANCE), year, strict)
-        _append_keyed(warehouse, FACT_MAINTENANCE, rows, run_id, result)
+    read, sums = warehouse.read, sums or {}
+    dims = lambda: {s.name: read(s) for s in DIMENSIONS}
+    # Each function is called after the tables it reads are written.
+    builders = {
+        DIM_USERS: lambda: new_dim_users(ops["users"], read(DIM_USERS)),
+        DIM_BIKE_TYPES: lambda: new_dim_bike_types(ops["bike_types"], read(DIM_BIKE_TYPES)),
+        DIM_BIKES: lambda: new_dim_bikes(ops["bikes"], read(DIM_BIKE_TYPES), read(DIM_BIKES), as_of),
+        DIM_STATIONS: lambda: new_dim_stations(ops["stations"], read(DIM_STATIONS)),
+        DIM_TIME: lambda: new_dim_time(ops["rentals"], ops["maintenance"], read(DIM_TIME)),
+        FACT_RENTALS: lambda: new_rental_facts(
+            ops["rentals"], dims(), read(FACT_RENTALS, part=year), year, statuses, strict, sums.get("rentals")),
+        FACT_MAINTENANCE: lambda: new_maintenance_facts(
+            ops["maintenance"], dims(), read(FACT_MAINTENANCE, part=year), year, strict, sums.get("maintenance")),
+    }
+    waits = {DIM_BIKES: (DIM_BIKE_TYPES.name,), **dict.fromkeys(FACTS, tuple(s.name for s in DIMENSIONS))}
+    added = run_together(warehouse.spark, {spec.name: (waits.get(spec, ()), partial(
+        _append_keyed, warehouse, spec, rows, run_id, year if spec in FACTS else None))
+        for spec, rows in builders.items() if spec.name in steps})
     if set(steps) == set(STEPS):
         warehouse.append(warehouse.spark.createDataFrame([(run_id,)], "run_id string"), None, run_id, name=FINISHED)
-    return result
+    return RefreshResult(run_id, added={name: added[name] or 0 for name in STEPS if name in added},
+                         skipped=[name for name in STEPS if name in added and added[name] is None])
 
 
 def run_refresh(raw: dict[str, DataFrame], operational: TableStore, warehouse: TableStore, run_id: str,
@@ -121,7 +126,10 @@ def run_refresh(raw: dict[str, DataFrame], operational: TableStore, warehouse: T
     """Load the raw exports, then refresh the warehouse from the operational tables."""
     loads = load_sources(raw, operational, run_id)
     ops = {s.name: operational.read(s) for s in OPERATIONAL}
-    result = refresh_warehouse(ops, warehouse, run_id, year, statuses, as_of, strict, steps)
+    sums = run_together(operational.spark, {
+        spec.name: ((), partial(lifetime.current, operational, spec))
+        for spec, fact in ((RENTALS, FACT_RENTALS), (MAINTENANCE, FACT_MAINTENANCE)) if fact.name in steps})
+    result = refresh_warehouse(ops, warehouse, run_id, year, statuses, as_of, strict, steps, sums)
     result.loads = loads
     return result
 

@@ -106,10 +106,13 @@ def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def late_arrivals(rentals_raw: DataFrame, hours: int = 24, partitions: int | None = None) -> DataFrame:
     """Rentals whose start is more than ``hours`` before the latest start among smaller ids.
 
+    A rental without an id or a start is not compared.
+
     The latest earlier start is a running max in rental_id order, computed
     over range partitions (no single-task global window).
     """
-    firsts = flag_first(rentals_raw.filter(F.col("start_time").isNotNull()), ["rental_id"], "_f").filter(F.col("_f"))
+    dated = rentals_raw.filter(F.col("rental_id").isNotNull() & F.col("start_time").isNotNull())
+    firsts = flag_first(dated, ["rental_id"], "_f").filter(F.col("_f"))
     r = firsts.select("rental_id", "start_time")
     prior = running(r, [], ["rental_id"], "start_time", "max", out="_prior", partitions=partitions)
     lag = elapsed_seconds("start_time", "_prior")
@@ -152,6 +155,7 @@ def merge_rental_corrections_job(spark, base_dir, store=None):
 
     A new store, the default, first gets each rental's first exported version, as a load leaves it.
     """
+    from spokehouse.plans import lifetime
     from spokehouse.session import scratch_path
     from spokehouse.sources.store import TableStore
 
@@ -161,8 +165,7 @@ def merge_rental_corrections_job(spark, base_dir, store=None):
         store = TableStore(spark, scratch_path(spark, "operational"))
         valid = passes_row_rules(exported, RENTALS)
         store.append(typed(flag_first(valid, ["rental_id"], "_f").filter("_f"), RENTALS), RENTALS, "load")
-    merged = upsert(store.read(RENTALS), latest.select(*RENTALS.names), "rental_id")
-    store.replace(merged, RENTALS)
+    lifetime.replace_corrected(store, RENTALS, latest)
     return store.read(RENTALS).join(latest.select("rental_id", "versions"), "rental_id")
 
 
@@ -192,7 +195,7 @@ nv AS (SELECT rental_id, count(*)::BIGINT AS versions FROM (SELECT DISTINCT * EX
 SELECT rental_id, user_phone, bike_serial_number, station_name, start_time, end_time, total_price, versions
 FROM last JOIN nv USING (rental_id)"""
     q["late_arrivals"] = A + """
-, f AS (SELECT rental_id, start_time FROM raw_rentals WHERE start_time IS NOT NULL
+, f AS (SELECT rental_id, start_time FROM raw_rentals WHERE rental_id IS NOT NULL AND start_time IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY _pos) = 1),
 p AS (SELECT *, max(start_time) OVER (ORDER BY rental_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
       FROM f)

@@ -22,13 +22,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokehouse.functions import parse_user_date
 from spokehouse.operators.constraints import failure_reasons
+from spokehouse.session import run_together
 from spokehouse.sources.raw import SRC_POS
 from spokehouse.sources.store import TableStore, stage
 from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME, TableSpec
@@ -183,46 +184,46 @@ def load_table(raw: DataFrame, spec: TableSpec, store: TableStore, batch_id: str
                strict: bool = False) -> LoadCounts:
     """Load one raw export into ``store``: append accepted rows, quarantine rejected ones.
 
+    Rows are classified by their position, keys and reasons alone.  What is
+    written down first is the list of rows that don't load, mostly few, while
+    all are counted by status.  Whole rows are then read once and written
+    where they belong, without being shuffled unless that list is long.
     ``batch_id`` must be new to the table: a batch is written once.
     """
     if store.has_batch(spec.name, batch_id):
         raise ValueError(f"{spec.name} already has a batch {batch_id}")
-    existing = store.read(spec)
     parents = {p: store.read(OPERATIONAL_BY_NAME[p]) for p in spec.parents}
-    # Deterministic, so a lost cached block is recomputed to the same rows.
-    classified = classify(raw, spec, parents, existing).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r[STATUS]: r["n"] for r in classified.groupBy(STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
-        rejected = counts.get(REJECTED, 0)
-        if strict and rejected:
-            raise LoadRejected(f"{spec.name}: {rejected} rejected rows")
-        if rejected:
-            quarantine = rejected_rows(classified).drop(STATUS).withColumnRenamed(REASON, "reason")
-            store.append(quarantine, None, batch_id, name=f"{spec.name}_rejected")
-        store.append(accepted_rows(classified, spec), spec, batch_id)
-    finally:
-        classified.unpersist()
-    return LoadCounts(spec.name, counts.get(ACCEPTED, 0), counts.get(IGNORED, 0), rejected)
+    existing = store.read(spec) if store.exists(spec.name) else None
+    seen = Observation()
+    classified = classify(raw, spec, parents, existing).select(SRC_POS, STATUS, REASON).observe(
+        seen, *(F.count_if(F.col(STATUS) == status).alias(status) for status in (ACCEPTED, IGNORED, REJECTED)))
+    others = stage(classified.filter(F.col(STATUS) != ACCEPTED), f"not-loaded-{spec.name}")
+    counts = LoadCounts(spec.name, *(seen.get[status] for status in (ACCEPTED, IGNORED, REJECTED)))
+    if strict and counts.rejected:
+        raise LoadRejected(f"{spec.name}: {counts.rejected} rejected rows")
+    if counts.rejected:
+        reasons = others.filter(F.col(STATUS) == REJECTED).select(SRC_POS, F.col(REASON).alias("reason"))
+        store.append(raw.join(reasons, SRC_POS).select(*raw.columns, "reason"), None, batch_id, name=f"{spec.name}_rejected")
+    accepted = raw.join(others.select(SRC_POS), SRC_POS, "left_anti") if counts.accepted else raw.limit(0)
+    store.append(typed(accepted, spec), spec, batch_id)
+    return counts
 
 
 def load_sources(raw: dict[str, DataFrame], store: TableStore, batch_id: str, strict: bool = False,
                  specs=OPERATIONAL) -> list[LoadCounts]:
-    """Load every raw export found in ``raw``, parents before children.
+    """Load every raw export found in ``raw``, parents before children and others side by side.
 
-    Creates missing operational tables first.  Each attempt writes batches of
-    its own, named after ``batch_id``, so a stopped load can be rerun and a
-    later load may use the same name: rows already in the target are ignored.  In strict mode the first table with a rejection stops the
-    load; later tables stay unloaded.
+    Creates missing operational tables.  Each attempt writes batches of its
+    own, named after ``batch_id``, so a stopped load can be rerun and a later
+    load may use the same name: rows already in the target are ignored.  In
+    strict mode tables are loaded one by one, and the first with a rejection
+    stops the load; later tables stay unloaded.
     """
-    out = []
     batch_id = f"{batch_id}.{uuid.uuid4().hex[:12]}"
-    for spec in specs:
-        if spec.name in raw:
-            out.append(load_table(raw[spec.name], spec, store, batch_id, strict))
-        else:
-            store.ensure(spec)
-    return out
-
+    tasks = {spec.name: (spec.parents, partial(load_table, raw[spec.name], spec, store, batch_id, strict)
+                         if spec.name in raw else partial(store.ensure, spec)) for spec in specs}
+    done = run_together(store.spark, tasks, at_once=1 if strict else 4)
+    return [done[spec.name] for spec in specs if spec.name in raw]
 
 
 # Equivalent DuckDB SQL for the accepted rows of every export, as CTEs named

@@ -6,7 +6,10 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from measured
@@ -74,3 +77,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that the session can read."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def run_together(spark: SparkSession, tasks: dict[str, tuple[tuple[str, ...], Callable]], at_once: int = 4) -> dict:
+    """Call each function once those it waits for have returned, up to ``at_once`` side by side; return all results.
+
+    ``tasks`` maps a name to (names to wait for, function) and lists no task
+    before one it waits for; names that aren't listed are ignored.  Small jobs
+    leave most of a cluster idle, so independent ones share it.  If a function
+    fails, those that have not begun are left out and its error is raised.
+    """
+    results: dict = {}
+    failed: list[Exception] = []
+
+    def run(name: str, parents: tuple[str, ...], function: Callable) -> None:
+        for parent in parents:
+            if parent in running:
+                running[parent].result()
+        if not failed:
+            try:
+                results[name] = function()
+            except Exception as error:
+                failed.append(error)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        running: dict = {}
+        for name, (parents, function) in tasks.items():
+            running[name] = pool.submit(inheritable_thread_target(spark)(run), name, parents, function)
+    for task in running.values():
+        task.result()
+    if failed:
+        raise failed[0]
+    return results

@@ -10,6 +10,10 @@ batch folder is simply ignored and a new attempt gets its own folder.
 
 A table can also be replaced as a whole.  Its new rows and later appends go to
 a new generation, a subfolder that readers turn to once the rows are complete.
+
+A table may be kept in parts, such as years, each with batches and generations
+of its own.  A part can be read alone, and replaced while the others' files
+stay as they are.
 """
 
 from __future__ import annotations
@@ -24,9 +28,14 @@ from spokehouse.specs import TableSpec
 
 _GENERATION = re.compile(r"^g-\d{9}$")
 _REPLACED = "replaced"
+_PART = "part="
 _BATCH = re.compile(r"^b-(?P<batch>[A-Za-z0-9_.=-]+?)--(?P<attempt>[0-9a-f]{12})$")
 
 
+def _in_part(name: str, part: object) -> str:
+    return name if part is None else f"{name}/{_PART}{part}"
+
+
 class TableStore:
     """Tables under ``root``, read and appended by name."""
 
@@ -55,9 +64,20 @@ class TableStore:
                 return f"{path}/{folder}"
         return path
 
-    def committed_batches(self, name: str) -> dict[str, str]:
-        """Complete batches of a table: batch id -> folder (first complete attempt)."""
-        return self._batches(self._current(name))
+    def parts(self, name: str) -> list[str]:
+        """The parts that a table is kept in, if any."""
+        return [f.removeprefix(_PART) for f in self._list(self.table_path(name)) if f.startswith(_PART)]
+
+    def committed_batches(self, name: str, part: object = None) -> dict[str, str]:
+        """Complete batches of a table, or of one part: batch id -> folder (first complete attempt)."""
+        if part is not None:
+            return self._batches(self._current(_in_part(name, part)))
+        out = self._batches(self._current(name))
+        for part in self.parts(name):
+            for batch, folder in self.committed_batches(name, part).items():
+                # Replaced parts all hold a batch of this name.
+                out[f"{batch}.{part}" if batch == _REPLACED else batch] = folder
+        return out
 
     def _batches(self, path: str) -> dict[str, str]:
         out: dict[str, str] = {}
@@ -79,10 +99,9 @@ class TableStore:
         return batch_id in self.committed_batches(name)
 
     # ------------------------------------------------------------ reading
-    def read(self, spec: TableSpec, name: str | None = None) -> DataFrame:
-        """The table's rows from all complete batches, in the declared types."""
-        name = name or spec.name
-        paths = list(self.committed_batches(name).values())
+    def read(self, spec: TableSpec, name: str | None = None, part: object = None) -> DataFrame:
+        """The table's rows, or those of one part, from all complete batches, in the declared types."""
+        paths = list(self.committed_batches(name or spec.name, part).values())
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
         df = self.spark.read.schema(spec.schema).parquet(*paths)
@@ -108,8 +127,9 @@ class TableStore:
         self.append(self.spark.createDataFrame([], spec.schema), spec, "create", name=name)
         return True
 
-    def append(self, df: DataFrame, spec: TableSpec | None, batch_id: str, name: str | None = None) -> str | None:
-        """Append ``df`` as batch ``batch_id`` and return its folder.
+    def append(self, df: DataFrame, spec: TableSpec | None, batch_id: str, name: str | None = None,
+               part: object = None) -> str | None:
+        """Append ``df`` as batch ``batch_id``, which goes to one ``part`` if the table has some; return its folder.
 
         A batch already complete is not written again (returns None).
 
@@ -121,12 +141,15 @@ class TableStore:
         name = name or spec.name
         if self.has_batch(name, batch_id):
             return None
-        return self._write(df, spec, self._current(name), batch_id)
-
-    def replace(self, df: DataFrame, spec: TableSpec) -> str:
-        """Make ``df``, which may read the table itself, the table's only rows; return their folder."""
-        used = [int(f[2:]) for f in self._list(self.table_path(spec.name)) if _GENERATION.match(f)]
-        generation = f"{self.table_path(spec.name)}/g-{max(used, default=0) + 1:09d}"
+        return self._write(df, spec, self._current(_in_part(name, part)), batch_id)
+
+    def replace(self, df: DataFrame, spec: TableSpec, part: object = None) -> str:
+        """Make ``df``, which may read the table itself, the only rows of the table or part; return their folder."""
+        if part is None and self.parts(spec.name):
+            raise ValueError(f"{spec.name} is kept in parts; replace each of them")
+        path = self.table_path(_in_part(spec.name, part))
+        used = [int(f[2:]) for f in self._list(path) if _GENERATION.match(f)]
+        generation = f"{path}/g-{max(used, default=0) + 1:09d}"
         return self._write(df, spec, generation, _REPLACED)
 
     def _write(self, df: DataFrame, spec: TableSpec | None, path: str, batch_id: str) -> str:

@@ -188,6 +188,7 @@ def rentals_to_warehouse(spark: SparkSession, base_dir: str, ops: TableStore, wa
     with every later ride: they are joined when the facts are read.
     """
     from spokehouse.operators.keys import with_new_keys
+    from spokehouse.plans import lifetime
     from spokehouse.plans.etl import refresh_warehouse
     from spokehouse.plans.facts import rental_candidates, rider_totals
     from spokehouse.plans.loads import load_table
@@ -198,16 +199,18 @@ def rentals_to_warehouse(spark: SparkSession, base_dir: str, ops: TableStore, wa
         raw = with_batch_position(batch)
         if not ops.has_batch("rentals", run_id):
             load_table(raw, RENTALS, ops, run_id)
-        tables = {s.name: ops.read(s) for s in OPERATIONAL}
+        # Only this batch's rentals can bring new dates.
+        tables = {s.name: ops.read(s) for s in OPERATIONAL} | {"rentals": ops.read_batch(RENTALS, run_id)}
         refresh_warehouse(tables, warehouse, run_id, year, statuses, as_of,
                           steps=("dim_users", "dim_bike_types", "dim_bikes", "dim_stations", "dim_time"))
         if not warehouse.has_batch("fact_rentals", run_id):
             dims = {s.name: warehouse.read(s) for s in WAREHOUSE if s.name.startswith("dim_")}
             facts = rental_candidates(ops.read_batch(RENTALS, run_id), dims, year, statuses, with_totals=False)
-            warehouse.append(with_new_keys(facts, "rental_id", warehouse.read(FACT_RENTALS)), FACT_RENTALS, run_id)
+            warehouse.append(with_new_keys(facts, "rental_id", warehouse.read(FACT_RENTALS)), FACT_RENTALS, run_id,
+                             part=year)
 
     _run(read_stream(spark, base_dir, RENTALS), handle, checkpoint)
-    totals = rider_totals(ops.read(RENTALS))
+    totals = rider_totals(lifetime.current(ops, RENTALS))
     riders = warehouse.read(DIM_USERS).select("user_id", "user_phone").join(
         totals, F.col("user_phone") == F.col("_tu"), "left")
     facts = warehouse.read(FACT_RENTALS).drop("source_rental_id")
