@@ -65,6 +65,7 @@ def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int
                       sums: DataFrame | None = None) -> DataFrame:
     """Rental fact candidates with natural keys, ids, and ``duration_exact`` (unrounded minutes).
 
+    Without a user dimension, riders are told apart by their phones.
     With ``sums`` of all rentals, or without totals, other years aren't read.
     Without totals, the lifetime columns are null.
     """
@@ -76,7 +77,8 @@ def rental_candidates(rentals: DataFrame, dims: dict[str, DataFrame], year: int
     bikes = dims["dim_bikes"].filter(F.col("status").isin(*statuses))
     df = in_year.join(bikes.select(F.col("bike_serial_number").alias("_bs"), "bike_id"),
                       in_year["bike_serial_number"] == F.col("_bs"), "inner").drop("_bs")
-    df = lookup_keys(df, dims["dim_users"], "user_phone", "user_id")
+    df = lookup_keys(df, dims["dim_users"], "user_phone", "user_id") if "dim_users" in dims else df.withColumn(
+        "user_id", F.col("user_phone"))
     df = lookup_keys(df, dims["dim_stations"], "station_name", "station_id")
     df = lookup_keys(df, dims["dim_time"], "date", "time_id")
     if with_totals:

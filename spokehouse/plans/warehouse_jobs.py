@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.plans import corrections, etl, loads, reports
-from spokehouse.plans.dimensions import build_dimensions
+from spokehouse.plans.dimensions import calendar_rows
 from spokehouse.plans.etl import WAREHOUSE_SPECS, refresh_warehouse
 from spokehouse.plans.facts import (
     DEFAULT_STATUSES,
@@ -232,11 +232,6 @@ _WAREHOUSE_INPUTS = ("users", "bike_types", "bikes", "stations", "rentals", "mai
 _DIMENSIONS = ("dim_users", "dim_bike_types", "dim_bikes", "dim_stations", "dim_time")
 
 
-def _dims(spark, base_dir, as_of=FIXED_AS_OF):
-    ops = accepted(spark, base_dir, _WAREHOUSE_INPUTS, materialise=True)
-    return ops, build_dimensions(ops, None, as_of)
-
-
 def _with_natural_keys(facts: DataFrame, warehouse: TableStore) -> DataFrame:
     """Fact rows with the keys that their dimension ids stand for."""
     for table, key, name in (("dim_users", "user_id", "user_phone"), ("dim_bikes", "bike_id", "bike_serial_number"),
@@ -291,22 +286,38 @@ def rental_facts_reconciliation(spark, base_dir, year: int = DEFAULT_YEAR, statu
 # ---------------------------------------------------------------- reports
 
 
-def _first_run_warehouse(spark, base_dir, year=DEFAULT_YEAR):
-    ops, dims = _dims(spark, base_dir)
-    return ops, dims, year
-
-
-def report_rentals(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, stations=None):
-    """Quarter / station rental report over the warehouse a first refresh builds."""
-    ops, dims, year = _first_run_warehouse(spark, base_dir, year)
-    facts = rental_candidates(ops["rentals"], dims, year, DEFAULT_STATUSES, with_totals=False)
+def _report_dimensions(ops: dict[str, DataFrame], year: int) -> dict[str, DataFrame]:
+    """What a report on one year needs of the dimensions, with natural keys as ids; nothing is written."""
+    first, last = (F.lit(dt.date(year, *day)) for day in ((1, 1), (12, 31)))
+    days = ops["stations"].sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("date"))
+    return {"dim_bikes": ops["bikes"].withColumn("bike_id", F.col("bike_serial_number")),
+            "dim_stations": ops["stations"].withColumn("station_id", F.col("station_name")),
+            "dim_time": calendar_rows(days).withColumn("time_id", F.col("date"))}
+
+
+def report_rentals(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, stations=None,
+                   warehouse: TableStore | None = None):
+    """Quarter / station rental report on the facts of ``warehouse``, or on those that a first refresh would store."""
+    if warehouse is not None:
+        dims = {name: warehouse.read(WAREHOUSE_SPECS[name]) for name in ("dim_time", "dim_stations")}
+        facts = warehouse.read(WAREHOUSE_SPECS["fact_rentals"], part=year)
+    else:
+        ops = accepted(spark, base_dir, ("rentals", "bikes", "stations"))
+        dims = _report_dimensions(ops, year)
+        facts = rental_candidates(ops["rentals"], dims, year, DEFAULT_STATUSES, with_totals=False)
     return reports.report_rentals(facts, dims["dim_time"], dims["dim_stations"], year, quarters, stations)
 
 
-def report_maintenance(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, stations=None):
-    """Quarter / station maintenance report over the warehouse a first refresh builds."""
-    ops, dims, year = _first_run_warehouse(spark, base_dir, year)
-    facts = maintenance_candidates(ops["maintenance"], dims, year)
+def report_maintenance(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, stations=None,
+                       warehouse: TableStore | None = None):
+    """Quarter / station maintenance report on the facts of ``warehouse``, or on those of a first refresh."""
+    if warehouse is not None:
+        dims = {name: warehouse.read(WAREHOUSE_SPECS[name]) for name in ("dim_time", "dim_stations")}
+        facts = warehouse.read(WAREHOUSE_SPECS["fact_maintenance"], part=year)
+    else:
+        ops = accepted(spark, base_dir, ("maintenance", "bikes", "stations"))
+        dims = _report_dimensions(ops, year)
+        facts = maintenance_candidates(ops["maintenance"], dims, year, with_totals=False)
     return reports.report_maintenance(facts, dims["dim_time"], dims["dim_stations"], year, quarters, stations)
 
 
