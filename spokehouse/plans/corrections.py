@@ -9,27 +9,57 @@ knows its source rental, which gives it its id back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions import round_half_away
 from spokehouse.operators.keys import with_new_keys
+from spokehouse.plans import lifetime
 from spokehouse.plans.dimensions import new_dim_time
 from spokehouse.plans.facts import DEFAULT_STATUSES, DEFAULT_YEAR, rental_candidates
 from spokehouse.plans.history import latest_rentals, upsert
+from spokehouse.plans.loads import load_sources
 from spokehouse.sources.store import TableStore, stage
-from spokehouse.specs import DIM_TIME, DIMENSIONS, FACT_RENTALS, RENTALS
+from spokehouse.specs import DIM_TIME, DIMENSIONS, FACT_RENTALS, OPERATIONAL_BY_NAME, RENTALS
 
 _CONTENT = ["user_id", "bike_id", "station_id", "time_id", "duration_minutes"]
 _TOTALS = ["total_rentals_count", "total_rentals_duration", "total_rentals_price"]
 
 
-def corrected_rentals(exported: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
-    """Accepted rentals, each in its latest exported version if that version's references match accepted parents."""
+def latest_accepted(exported: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """The latest exported version of each rental whose references match accepted parents in that version."""
     latest = latest_rentals(exported)
     for key in RENTALS.foreign_keys:
         parent = accepted[key.parent].select(F.col(key.parent_column).alias(key.column))
         latest = latest.join(parent, key.column, "left_semi")
-    return upsert(accepted["rentals"], latest, "rental_id")
+    return latest
+
+
+def corrected_rentals(exported: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """Accepted rentals, each in its latest exported version if that version's references match accepted parents."""
+    return upsert(accepted["rentals"], latest_accepted(exported, accepted), "rental_id")
+
+
+def totals_by_delivery(deliveries: list[DataFrame], corrections: DataFrame, store: TableStore) -> DataFrame:
+    """Each rider's lifetime totals after every delivery of rentals, and after corrections at the end.
+
+    ``store`` holds the rentals' parents.  A delivery's rentals are loaded and
+    summed once; totals build on the sums stored before.  Returns (delivery,
+    user_phone, rentals, total_minutes, total_price), deliveries counted from 1.
+    """
+    after = []
+    for rentals in deliveries:
+        load_sources({RENTALS.name: rentals}, store, "delivery", specs=[RENTALS])
+        after.append(lifetime.current(store, RENTALS))
+    parents = {key.parent: store.read(OPERATIONAL_BY_NAME[key.parent]) for key in RENTALS.foreign_keys}
+    lifetime.replace_corrected(store, RENTALS, latest_accepted(corrections, parents))
+    after.append(lifetime.current(store, RENTALS))
+    return reduce(DataFrame.unionByName, [sums.select(
+        F.lit(number).alias("delivery"), "user_phone", F.col("rows").alias("rentals"),
+        round_half_away(lifetime.total("seconds") / F.lit(60)).cast("long").alias("total_minutes"),
+        lifetime.total("price").cast("decimal(20,2)").alias("total_price")) for number, sums in enumerate(after, 1)])
 
 
 def sync_rental_facts(rentals: DataFrame, maintenance: DataFrame, warehouse: TableStore, run_id: str,

@@ -406,7 +406,7 @@ FROM o GROUP BY ALL
 """
 
 _RENTAL_MINUTES = round_us_to_minutes_sql("epoch_us(r.end_time) - epoch_us(r.start_time)")
-SYNC_RENTAL_FACTS_SQL = loads.ACCEPTED_TABLES_SQL + f"""
+CORRECTED_RENTALS_SQL = loads.ACCEPTED_TABLES_SQL + """
 , latest AS (
   SELECT * FROM raw_rentals
   WHERE rental_id IS NOT NULL AND user_phone IS NOT NULL AND bike_serial_number IS NOT NULL
@@ -419,8 +419,10 @@ good AS (
     AND bike_serial_number IN (SELECT bike_serial_number FROM acc_bikes)
     AND station_name IN (SELECT station_name FROM acc_stations)),
 corrected AS (
-  SELECT * FROM good UNION ALL SELECT * FROM acc_rentals WHERE rental_id NOT IN (SELECT rental_id FROM good)),
-before AS (
+  SELECT * FROM good UNION ALL SELECT * FROM acc_rentals WHERE rental_id NOT IN (SELECT rental_id FROM good))
+"""
+SYNC_RENTAL_FACTS_SQL = CORRECTED_RENTALS_SQL + f"""
+, before AS (
   SELECT r.*, {_RENTAL_MINUTES}::INT AS minutes FROM acc_rentals r JOIN acc_bikes b USING (bike_serial_number)
   WHERE year(r.start_time) = {DEFAULT_YEAR} AND b.status = 'available'),
 after AS (

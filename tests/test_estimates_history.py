@@ -144,3 +144,11 @@ def test_cascade_delete_job_reports_per_table(spark):
     assert set(rows) == {s.name for s in OPERATIONAL}
     for name, (d, r) in rows.items():
         assert d + r == a[name].count()
+
+
+def test_rentals_without_an_id_make_no_others_late(spark, tmp_dir):
+    row = lambda key, start: (key, fx.U1, 1, "N", fx.ts(start), None, None)
+    rentals = [row(None, "2030-01-01 00:00:00"), row(1, "2024-01-05 00:00:00"), row(2, "2024-01-01 00:00:00"),
+               row(3, "2024-01-06 00:00:00"), row(None, "2020-01-01 00:00:00")]
+    raw = raw_tables(spark, f"{tmp_dir}/raw", fx.TABLES | {"rentals": rentals})["rentals"]
+    assert [(r.rental_id, r.lag_hours) for r in history.late_arrivals(raw).collect()] == [(2, 96.0)]
