@@ -2,9 +2,9 @@
 
 The tables may come from another database (``read_jdbc``) or from files; a
 reader function returns each table in its declared types.  Registration
-replaces earlier views of the same names.  Each table is materialised once
-(a checkpoint in the shared folder), so every later step of the refresh sees
-the same rows even if the source changes meanwhile.
+replaces earlier views of the same names.  Each table is written once to the
+shared folder, so every later step of the refresh sees the same rows even if
+the source changes meanwhile, and reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.sources.jdbc import read_jdbc
+from spokehouse.sources.store import stage
 from spokehouse.specs import OPERATIONAL, TableSpec
 
 
@@ -28,7 +29,7 @@ def import_sources(spark: SparkSession, reader: Callable[[TableSpec], DataFrame]
     for spec in specs:
         df = reader(spec).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         if materialise:
-            df = df.checkpoint(eager=True)
+            df = stage(df, f"snapshot-{spec.name}")
         out[spec.name] = df
     for name, df in out.items():
         df.createOrReplaceTempView(name)
