@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("bike_types", "stations", "users", "bikes", "rentals", "maintenance", "payments", "feedbacks")
+TABLES = ("bike_types", "stations", "users", "bikes", "rentals", "maintenance", "payments", "feedbacks",
+          "unlock_requests")
 
 
 def data_dir(scale: str) -> str:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import fixtures as fx
 from rawdata import write_raw
 
-from spokehouse.plans import history, revenue, usage
+from spokehouse.plans import availability, history, revenue, usage
 from spokehouse.plans.warehouse_jobs import quarantine_summary
 from spokehouse.sources.jdbc import read_jdbc
 from spokehouse.sources.raw import SRC_POS
@@ -152,3 +152,33 @@ def test_a_database_answers_the_bounds_of_a_parallel_read(spark):
     assert bounds == "(SELECT min(rental_id) AS lo, max(rental_id) AS hi FROM rentals) bounds"
     assert table == "rentals"
     assert ranges == {"column": "rental_id", "lowerBound": 3, "upperBound": 91, "numPartitions": 4, "properties": {}}
+
+
+def test_refusals_in_a_row_make_a_stockout(spark):
+    asked = [(1, "N", "08:00", True), (5, "N", "08:10", False), (3, "N", "08:20", False), (4, "N", "08:20", False),
+             (4, "N", "08:20", False), (6, "N", "08:30", None), (7, "N", "08:40", True), (8, "N", "09:00", False),
+             (9, "N", "09:10", False), (10, "N", "09:10", True), (11, "n", "09:20", False), (12, "S", None, False),
+             (13, "S", "10:00", False), (14, "S", "10:01", False), (15, "S", "10:01", False)]
+    requests = spark.createDataFrame([(i, n, _at(t), r) for i, n, t, r in asked],
+                                     "request_id long, station_name string, requested_at timestamp_ntz, released boolean")
+    stations = spark.createDataFrame([("N",), ("S",)], "station_name string")
+    assert _rows(availability.station_stockouts(requests, stations)) == sorted([
+        (5, "N", _at("08:10"), _at("08:20"), 3, _at("08:40")), (13, "S", _at("10:00"), _at("10:01"), 3, None)], key=repr)
+
+
+def test_fleet_use_counts_overlapping_time_once(spark):
+    night = _at("06:00", "2024-05-02")
+    rides = [(1, 1, _at("12:00"), _at("18:00")), (2, 1, _at("13:00"), _at("14:00")), (3, 1, _at("17:00"), _at("20:00")),
+             (4, 2, _at("22:00"), night), (5, 3, _at("08:00"), None), (6, 3, _at("08:00"), _at("08:00"))]
+    rentals = spark.createDataFrame(rides, "rental_id long, bike_serial_number long, start_time timestamp_ntz, "
+                                           "end_time timestamp_ntz")
+    bikes = spark.createDataFrame([(n, "City") for n in (1, 2, 3, 4)], "bike_serial_number long, bike_type string")
+    jobs = spark.createDataFrame([(2, dt.date(2024, 5, 1), dt.date(2024, 5, 1)), (3, dt.date(2024, 5, 2), None),
+                                  (4, dt.date(2024, 5, 2), dt.date(2024, 5, 1))],
+                                 "bike_serial_number long, date_start date, date_end date")
+    days = {r.date: tuple(r)[2:] for r in availability.fleet_utilisation_daily(bikes, rentals, jobs).collect()}
+    assert len(days) == 366
+    assert days[dt.date(2024, 4, 30)] == (4, 0, 0, 4, 0.0)
+    assert days[dt.date(2024, 5, 1)] == (4, 2, 1, 2, 10 / 96)
+    assert days[dt.date(2024, 5, 2)] == (4, 1, 1, 2, 6 / 96)
+    assert days[dt.date(2024, 12, 31)] == (4, 0, 1, 3, 0.0)

@@ -3,7 +3,7 @@
 import pytest
 from compare import data_dir, diff, duckdb_rows
 
-from spokehouse.plans import fleet, history, loads, profiling, revenue, usage, warehouse_jobs
+from spokehouse.plans import availability, fleet, history, loads, profiling, revenue, usage, warehouse_jobs
 
 CASES = {
     "load_bike_types": (warehouse_jobs.load_bike_types, loads.LOAD_SQL["bike_types"]),
@@ -34,6 +34,8 @@ CASES = {
     "exact_duplicate_rows": (profiling.exact_duplicate_rows_job, profiling.EXACT_DUPLICATE_ROWS_SQL),
     "conflicting_key_versions": (profiling.conflicting_key_versions_job, profiling.CONFLICTING_KEY_VERSIONS_SQL),
     "merge_rental_corrections": (history.merge_rental_corrections_job, history.DUCKDB_SQL["merge_rental_corrections"]),
+    "station_stockouts": (availability.station_stockouts_job, availability.STATION_STOCKOUTS_SQL),
+    "fleet_utilisation_daily": (availability.fleet_utilisation_daily_job, availability.FLEET_UTILISATION_DAILY_SQL),
     "late_arrivals": (history.late_arrivals_job, history.DUCKDB_SQL["late_arrivals"]),
 }
 for _name, _sql in usage.DUCKDB_SQL.items():
