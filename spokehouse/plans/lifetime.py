@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import elapsed_days, elapsed_seconds
-from spokehouse.sources.store import TableStore, stage
+from spokehouse.sources.store import TableStore, batch_mark, stage
 from spokehouse.specs import MAINTENANCE, RENTALS, TableSpec
 
 #: What the totals are kept for, by table.
@@ -57,23 +57,10 @@ def _sums_table(spec: TableSpec) -> str:
     return f"{spec.name}_sums"
 
 
-def _mark(folder: str) -> str:
-    """What tells one written batch from all others."""
-    return folder.rsplit("--", 1)[1]
-
-
 def current(store: TableStore, spec: TableSpec) -> DataFrame:
     """The stored table's sums per key; batches that have none yet are summed and stored first."""
-    table = _sums_table(spec)
-    batches = {_mark(folder): folder for folder in store.committed_batches(spec.name).values()}
-    known = store.committed_batches(table)
-    for mark in batches.keys() - known.keys():
-        rows = store.spark.read.schema(spec.schema).parquet(batches[mark])
-        store.append(sums(rows, spec.name), None, mark, name=table)
-    if not batches:
-        return sums(store.read(spec), spec.name)
-    known = store.committed_batches(table)
-    return add_up(store.spark.read.parquet(*(known[mark] for mark in batches)), spec.name)
+    parts = store.summaries(spec, lambda rows: sums(rows, spec.name), _sums_table(spec))
+    return sums(store.read(spec), spec.name) if parts is None else add_up(parts, spec.name)
 
 
 def replace_corrected(store: TableStore, spec: TableSpec, corrected: DataFrame) -> None:
@@ -88,4 +75,4 @@ def replace_corrected(store: TableStore, spec: TableSpec, corrected: DataFrame)
     gone = sums(before.join(keys, spec.key, "left_semi"), spec.name)
     gone = gone.select(KEYS[spec.name], *((-F.col(c)).cast(gone.schema[c].dataType).alias(c) for c in gone.columns[1:]))
     parts = reduce(DataFrame.unionByName, [old, gone, sums(corrected, spec.name)])
-    store.append(add_up(parts, spec.name), None, _mark(folder), name=_sums_table(spec))
+    store.append(add_up(parts, spec.name), None, batch_mark(folder), name=_sums_table(spec))

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.plans import corrections, etl, loads, reports
+from spokehouse.plans import corrections, etl, loads, reports, riders
 from spokehouse.plans.dimensions import calendar_rows
 from spokehouse.plans.etl import WAREHOUSE_SPECS, refresh_warehouse
 from spokehouse.plans.facts import (
@@ -308,6 +308,17 @@ def report_rentals(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, sta
     return reports.report_rentals(facts, dims["dim_time"], dims["dim_stations"], year, quarters, stations)
 
 
+def report_distinct_riders(spark, base_dir, year: int = DEFAULT_YEAR, warehouse: TableStore | None = None):
+    """Rentals and distinct riders for every choice of quarters, per station and overall.
+
+    Reads the facts of ``warehouse``; without one, a first refresh fills a new one.
+    """
+    if warehouse is None:
+        warehouse = _refresh(spark, base_dir, _WAREHOUSE_INPUTS, (*_DIMENSIONS, "fact_rentals"), None, year=year,
+                             as_of=FIXED_AS_OF)[0]
+    return riders.report_distinct_riders(warehouse, year)
+
+
 def report_maintenance(spark, base_dir, year: int = DEFAULT_YEAR, quarters=None, stations=None,
                        warehouse: TableStore | None = None):
     """Quarter / station maintenance report on the facts of ``warehouse``, or on those of a first refresh."""
@@ -383,6 +394,17 @@ SELECT {DEFAULT_YEAR} AS year, quarter(start_time)::INT AS quarter, station_name
 FROM kept_rentals GROUP BY ALL
 """
 
+REPORT_DISTINCT_RIDERS_SQL = _KEPT_FACTS_SQL + """
+, choices AS (
+  SELECT DISTINCT list_sort(list_distinct([a, b, c, d])) AS members
+  FROM (SELECT unnest([1, 2, 3, 4]) AS a), (SELECT unnest([1, 2, 3, 4]) AS b), (SELECT unnest([1, 2, 3, 4]) AS c),
+       (SELECT unnest([1, 2, 3, 4]) AS d))
+SELECT array_to_string(members, ',') AS quarters, station_name, count(*)::BIGINT AS rental_count,
+       count(DISTINCT user_phone)::BIGINT AS distinct_users
+FROM kept_rentals JOIN choices ON list_contains(members, quarter(start_time))
+GROUP BY GROUPING SETS ((members, station_name), (members))
+"""
+
 REPORT_MAINTENANCE_SQL = _KEPT_FACTS_SQL + f"""
 SELECT {DEFAULT_YEAR} AS year, quarter(date_start)::INT AS quarter, station_name,
        count(*)::BIGINT AS job_count, count(DISTINCT bike_serial_number)::BIGINT AS distinct_bikes,

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ _PART = "part="
 _BATCH = re.compile(r"^b-(?P<batch>[A-Za-z0-9_.=-]+?)--(?P<attempt>[0-9a-f]{12})$")
 
 
+def batch_mark(folder: str) -> str:
+    """What tells one written batch from all others."""
+    return folder.rsplit("--", 1)[1]
+
+
 def _in_part(name: str, part: object) -> str:
     return name if part is None else f"{name}/{_PART}{part}"
 
@@ -92,6 +98,11 @@ class TableStore:
                 out[m["batch"]] = full
         return out
 
+    def by_arrival(self, name: str) -> list[str]:
+        """The folders of a table's complete batches, in the order in which they were completed."""
+        done = lambda folder: self._fs.getFileStatus(self._Path(f"{folder}/_SUCCESS")).getModificationTime()
+        return sorted(self.committed_batches(name).values(), key=lambda folder: (done(folder), folder))
+
     def exists(self, name: str) -> bool:
         return bool(self.committed_batches(name))
 
@@ -118,6 +129,19 @@ class TableStore:
             return None
         return self.spark.read.parquet(*paths)
 
+    def summaries(self, spec: TableSpec, summarise: Callable[[DataFrame], DataFrame], name: str,
+                  part: object = None) -> DataFrame | None:
+        """What ``summarise`` makes of each complete batch, or None if there is no batch.
+
+        Table ``name`` keeps the result for every batch, so that only batches
+        it doesn't know yet are read.
+        """
+        batches = {batch_mark(folder): folder for folder in self.committed_batches(spec.name, part).values()}
+        for mark in batches.keys() - self.committed_batches(name).keys():
+            self.append(summarise(self.spark.read.schema(spec.schema).parquet(batches[mark])), None, mark, name=name)
+        known = self.committed_batches(name)
+        return self.spark.read.parquet(*(known[mark] for mark in batches)) if batches else None
+
     # ------------------------------------------------------------ writing
     def ensure(self, spec: TableSpec, name: str | None = None) -> bool:
         """Create the table, empty and typed, if it does not exist; returns True if created."""
@@ -143,11 +167,12 @@ class TableStore:
             return None
         return self._write(df, spec, self._current(_in_part(name, part)), batch_id)
 
-    def replace(self, df: DataFrame, spec: TableSpec, part: object = None) -> str:
+    def replace(self, df: DataFrame, spec: TableSpec | None, part: object = None, name: str | None = None) -> str:
         """Make ``df``, which may read the table itself, the only rows of the table or part; return their folder."""
-        if part is None and self.parts(spec.name):
-            raise ValueError(f"{spec.name} is kept in parts; replace each of them")
-        path = self.table_path(_in_part(spec.name, part))
+        name = name or spec.name
+        if part is None and self.parts(name):
+            raise ValueError(f"{name} is kept in parts; replace each of them")
+        path = self.table_path(_in_part(name, part))
         used = [int(f[2:]) for f in self._list(path) if _GENERATION.match(f)]
         generation = f"{path}/g-{max(used, default=0) + 1:09d}"
         return self._write(df, spec, generation, _REPLACED)

@@ -18,6 +18,7 @@ CASES = {
     "import_operational_snapshot": (warehouse_jobs.import_operational_snapshot,
                                     warehouse_jobs.IMPORT_OPERATIONAL_SNAPSHOT_SQL),
     "report_rentals": (warehouse_jobs.report_rentals, warehouse_jobs.REPORT_RENTALS_SQL),
+    "report_distinct_riders": (warehouse_jobs.report_distinct_riders, warehouse_jobs.REPORT_DISTINCT_RIDERS_SQL),
     "report_maintenance": (warehouse_jobs.report_maintenance, warehouse_jobs.REPORT_MAINTENANCE_SQL),
     "rental_facts_reconciliation": (warehouse_jobs.rental_facts_reconciliation,
                                     warehouse_jobs.RENTAL_FACTS_RECONCILIATION_SQL),

@@ -8,9 +8,10 @@ from decimal import Decimal as D
 
 import fixtures as fx
 import pytest
+from pyspark.sql import functions as F
 from rawdata import raw_tables
 
-from spokehouse.plans import lifetime, warehouse_jobs
+from spokehouse.plans import lifetime, replay, riders, warehouse_jobs
 from spokehouse.plans.corrections import sync_rental_facts
 from spokehouse.plans.etl import run_refresh
 from spokehouse.plans.facts import bike_totals, rider_totals
@@ -18,7 +19,7 @@ from spokehouse.plans.loads import LoadRejected, load_sources
 from spokehouse.session import run_together
 from spokehouse.sources.raw import SRC_POS
 from spokehouse.sources.store import TableStore
-from spokehouse.specs import FACT_RENTALS, MAINTENANCE, RENTALS
+from spokehouse.specs import DIM_STATIONS, DIM_TIME, FACT_RENTALS, MAINTENANCE, RENTALS
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -119,3 +120,62 @@ def test_tasks_run_side_by_side_after_what_they_wait_for(spark):
     with pytest.raises(ValueError, match="no"):
         run_together(spark, {"a": ((), fail), "b": (("a",), task("never"))})
     assert "never" not in done
+
+
+def test_rows_refused_for_a_missing_parent_load_once_it_arrives(spark, tmp_dir, monkeypatch):
+    store = TableStore(spark, f"{tmp_dir}/ops")
+    rental = (20, fx.U1, 9, "N", fx.ts("2024-05-01 10:00:00"), None, None)
+    nameless = (21, None, 9, "N", fx.ts("2024-05-01 10:00:00"), None, None)
+    elsewhere = (22, fx.U1, 8, "N", fx.ts("2024-05-01 10:00:00"), None, None)
+    paid = (90, 20, D("1.00"), fx.ts("2024-05-01 11:00:00"), "Cash")
+    rows = fx.TABLES | {"rentals": [*fx.RENTALS, rental, nameless, elsewhere], "payments": [*fx.PAYMENTS, paid]}
+    load_sources(raw_tables(spark, f"{tmp_dir}/raw-1", rows), store, "first")
+    # The same rental is delivered once more, with another price, while its bike is still unknown.
+    again = {"rentals": [(*rental[:5], fx.ts("2024-05-01 10:30:00"), D("3.00"))]}
+    load_sources(raw_tables(spark, f"{tmp_dir}/raw-2", fx.TABLES | again), store, "second")
+    assert replay.replay(store) == dict.fromkeys(fx.TABLES, 0)
+
+    bikes = {"bikes": [(9, "City", "M9", "available")]}
+    load_sources(raw_tables(spark, f"{tmp_dir}/raw-3", fx.TABLES | bikes), store, "third")
+    with monkeypatch.context() as patch:  # the job stops after a table was appended to, before its quarantine is tidied
+        patch.setattr(TableStore, "replace", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replay.replay(store)
+    assert store.read(RENTALS).filter("rental_id = 20").count() == 1
+    assert replay.replay(store) == dict.fromkeys(fx.TABLES, 0) | {"payments": 1}
+    assert _rows(store.read(RENTALS).filter("rental_id = 20").select("end_time", "total_price")) == [(None, None)]
+    assert _rows(store.read_any("rentals_rejected").select("rental_id", "reason").distinct()) == [
+        (21, "null user_phone"), (22, "unknown bike_serial_number")]
+    assert store.read_any("payments_rejected").count() == 0
+    before = _files(store.root)
+    assert replay.replay(store) == dict.fromkeys(fx.TABLES, 0) and _files(store.root) == before
+
+
+def test_distinct_riders_of_any_choice_come_from_stored_bitmaps(spark, tmp_dir):
+    warehouse = TableStore(spark, f"{tmp_dir}/wh")
+    day = lambda month: dt.date(2024, month, 1)
+    dates = [(q, day(3 * q - 2), q) for q in riders.QUARTERS]
+    warehouse.append(spark.createDataFrame(dates, "time_id long, date date, quarter int").select(
+        *(F.col(c.name) if c.name in ("time_id", "date", "quarter") else F.lit(None).alias(c.name) for c in DIM_TIME.columns)),
+        DIM_TIME, "d")
+    warehouse.append(spark.createDataFrame([(1, "N"), (2, "S")], "station_id long, station_name string").select(
+        *(F.col(c.name) if c.name in ("station_id", "station_name") else F.lit(None).alias(c.name)
+          for c in DIM_STATIONS.columns)), DIM_STATIONS, "s")
+    far = 5 << 33  # ids of different ranges
+    batches = [[(1, 1, 1), (1, 1, far), (2, 1, 1), (2, 2, None)], [(1, 1, 1), (3, 2, 32768), (3, 2, 32769), (4, 1, far)]]
+    for number, rows in enumerate(batches):
+        facts = spark.createDataFrame(rows, "time_id long, station_id long, user_id long")
+        warehouse.append(facts.select(*(F.col(c.name) if c.name in facts.columns else F.lit(None).alias(c.name)
+                                        for c in FACT_RENTALS.columns)), FACT_RENTALS, f"f{number}", part=2024)
+        riders.report_distinct_riders(warehouse, 2024).collect()
+    assert len(warehouse.committed_batches("fact_rentals_riders")) == 2
+    every = [row for batch in batches for row in batch]
+    for stations in (None, ["S"]):
+        want = set()
+        for choice in riders.ALL_CHOICES:
+            for name, ids in (("N", [1]), ("S", [2]), (None, [1, 2] if stations is None else [2])):
+                found = [u for q, s, u in every if q in choice and s in ids]
+                if found and not (stations and name == "N"):
+                    want.add((",".join(map(str, choice)), name, len(found), len(set(found) - {None})))
+        got = [tuple(r) for r in riders.report_distinct_riders(warehouse, 2024, stations=stations).collect()]
+        assert len(got) == len(want) and set(got) == want
