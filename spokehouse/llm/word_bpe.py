@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from spokehouse.llm import tokens
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Characters of text whose words are listed together, and about as many for each group of words.
+#: Characters of text whose words are listed together.
 CHUNK_SIZE = 4 << 20
+#: Chunks of text for each group of words.  Every chunk sends a list to every group, so there should be few groups;
+#: what one holds, less than a tenth of this much text, has to fit in a task.
+CHUNKS_PER_GROUP = 8
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -85,6 +88,11 @@ def _groups(words: list[str], groups: int) -> tuple[list[bytes], np.ndarray]:
     return raw, np.fromiter((zlib.crc32(w) % groups for w in raw), np.int64, len(raw))
 
 
+def _checksum(raw: list[bytes]) -> int:
+    """Tells whether two reads of a chunk gave the same words in the same order."""
+    return zlib.crc32(b"\0".join(raw))
+
+
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str = VOCABULARY,
            folder: str | None = None, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """(id_col, ids) for every row: the token ids of the whole text.
@@ -97,7 +105,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
     ranks = spark.sparkContext.broadcast(tokens.vocabulary_file(vocabulary, folder))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = int(size // chunk_size) + 1
+    groups = int(size // (chunk_size * CHUNKS_PER_GROUP)) + 1
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, texts in _chunks(batches, chunk_size):
@@ -105,13 +113,13 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
             for text in texts:
                 units.update(dict.fromkeys(tokens.units(text)))
             raw, group = _groups(_words(units)[0], groups)
-            order = np.argsort(group, kind="stable")
+            order, checksum = np.argsort(group, kind="stable"), _checksum(raw)
             ends = np.searchsorted(group[order], np.arange(groups), "right")
             for g, own in enumerate(np.split(order, ends[:-1])):
                 if len(own):
                     data = [raw[i] for i in own]
                     yield pa.RecordBatch.from_pydict({
-                        "word_group": [g], "chunk": [number], "lengths": [_pack([len(w) for w in data])],
+                        "word_group": [g], "chunk": [number], "checksum": [checksum], "lengths": [_pack([len(w) for w in data])],
                         "words": [zlib.compress(b"".join(data), 1)]})
 
     def encode_words(table: pa.Table) -> pa.Table:
@@ -125,7 +133,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
                     ids = known[word] = encoder.encode_ordinary(word.decode())
                 found.append(ids)
             out.append((_pack([len(x) for x in found]), _pack(list(chain.from_iterable(found)))))
-        return pa.table({"chunk": table["chunk"], "word_group": table["word_group"],
+        return pa.table({"chunk": table["chunk"], "word_group": table["word_group"], "checksum": table["checksum"],
                          "lengths": pa.array([a for a, _ in out], pa.binary()),
                          "ids": pa.array([b for _, b in out], pa.binary())})
 
@@ -135,19 +143,22 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
             numbers = [np.fromiter(map(number.__getitem__, tokens.units(t)), np.int32) for t in texts]
             words, *places = _words(number)
             texts = [_pack(_gather(*places, at)) for at in numbers]
+            raw, group = _groups(words, groups)
+            head = _pack([_checksum(raw), *group])
             for at in range(0, len(ids), 1000):
                 part = ids[at:at + 1000]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([chunk] * len(part)), pa.array(part, id_type), pa.array(texts[at:at + 1000], pa.binary()),
-                    pa.array([_pack(_groups(words, groups)[1]) if not at and not i else None for i in range(len(part))],
-                             pa.binary())], ["chunk", "id", "places", "word_groups"])
+                    pa.array([None if at or i else head for i in range(len(part))], pa.binary())],
+                    ["chunk", "id", "places", "word_groups"])
 
     def reassemble(placed: pa.Table, encoded: pa.Table) -> pa.Table:
-        group = _unpack(next(x for x in placed["word_groups"].to_pylist() if x is not None))
+        head = _unpack(next(x for x in placed["word_groups"].to_pylist() if x is not None))
+        checksum, group = int(head[0]), head[1:]
         encoded = encoded.sort_by("word_group")
         read = lambda name: np.concatenate([np.empty(0, "<u4"), *(_unpack(x.as_py()) for x in encoded[name])]).astype(int)
         lengths, ids = read("lengths"), read("ids")
-        if len(lengths) != len(group):
+        if len(lengths) != len(group) or set(encoded["checksum"].to_pylist()) - {checksum}:
             raise RuntimeError("a second read of the documents gave other rows; write them to a table first")
         # The lists come group by group; words of one group keep their order.
         order = np.argsort(group, kind="stable")
@@ -163,8 +174,8 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
     from pyspark.sql.pandas.types import to_arrow_type
 
     kind, id_type = rows.schema["id"].dataType.simpleString(), to_arrow_type(rows.schema["id"].dataType)
-    encoded = rows.mapInArrow(list_words, "word_group long, chunk long, lengths binary, words binary").groupBy(
-        "word_group").applyInArrow(encode_words, "chunk long, word_group long, lengths binary, ids binary")
+    encoded = rows.mapInArrow(list_words, "word_group long, chunk long, checksum long, lengths binary, words binary").groupBy(
+        "word_group").applyInArrow(encode_words, "chunk long, word_group long, checksum long, lengths binary, ids binary")
     placed = rows.mapInArrow(place_words, f"chunk long, id {kind}, places binary, word_groups binary")
     return placed.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
         reassemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
