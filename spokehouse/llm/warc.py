@@ -22,8 +22,10 @@ from spokehouse.sources.store import stage
 
 #: Payloads shorter than this are always written out.
 LEAST_BYTES = 100
-#: Most records in one archive.
-RECORDS_PER_FILE = 20_000
+#: Most payload bytes in one archive, which a reader holds in memory.  Only a longer payload makes one larger.
+ARCHIVE_BYTES = 512 << 20
+#: Archives hold payloads of up to this size, or up to 16 times the size of those before.
+SHORT_PAYLOAD = 256 << 10
 END = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}{END}"
@@ -54,9 +56,13 @@ def _record_uri(page_id: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url",
-                   payload_col: str = "html", least_bytes: int = LEAST_BYTES, date: dt.datetime | None = None) -> None:
+                   payload_col: str = "html", least_bytes: int = LEAST_BYTES, date: dt.datetime | None = None,
+                   archive_bytes: int = ARCHIVE_BYTES, short_payload: int = SHORT_PAYLOAD) -> None:
     """Write one record for each row of ``pages`` to archives in the new folder ``path``.
 
+    Spark begins a new file after a number of records, not bytes.  So payloads
+    are written by size, each size with as many records to a file as fit.
+
     A null payload is empty.  A null id or address leaves its header out; line
     ends in an address become spaces.  Rows that repeat an id are written each,
     and other columns are ignored.
@@ -65,8 +71,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     rows = pages.select(F.col(id_col).alias("page_id"), F.regexp_replace(uri_col, r"[\r\n]+", " ").alias("uri"),
                         payload.alias("payload"))
     digest = F.sha2("payload", 256)
-    revisits = resolve_revisits(rows.select("page_id", digest.alias("digest"), F.octet_length("payload").alias("bytes")),
-                                least_bytes)
+    heads = stage(rows.select("page_id", digest.alias("digest"), F.octet_length("payload").alias("bytes")), "page-heads")
+    revisits = resolve_revisits(heads, least_bytes)
     # A page id may repeat with other payloads, so the digest belongs to the key.
     found = revisits.dropDuplicates(["page_id", "digest"]).select(
         F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to")
@@ -80,9 +86,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
         WARC_Profile=F.when(revisit, REVISIT_PROFILE), WARC_Refers_To=_record_uri(F.col("refers_to")),
         Content_Type=F.lit("application/http;msgtype=response"), Content_Length=F.octet_length(body).cast("string"),
     ), body)
-    # Two line ends close a record.
-    joined.select(record.alias("record")).write.mode("errorifexists").options(
-        lineSep=END * 2, compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(path)
+    longest = heads.agg(F.max("bytes")).first()[0] or 0
+    over, most = -1, short_payload
+    while over < longest:
+        size = F.octet_length("payload")
+        # Two line ends close a record.
+        joined.filter((size > over) & (size <= most)).select(record.alias("record")).write.mode("errorifexists").options(
+            lineSep=END * 2, compression="gzip", maxRecordsPerFile=max(1, archive_bytes // most)).text(f"{path}/to-{most}")
+        over, most = most, most * 16
 
 
 def _records(content: bytes) -> Iterator[dict]:
@@ -121,7 +132,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
                 yield pack(rows)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").option("recursiveFileLookup", True).load(path)
     return files.select("content").mapInArrow(run, RECORDS)
 
 

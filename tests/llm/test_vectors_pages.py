@@ -1,5 +1,6 @@
 """Vector and archive operators against brute force and round trips."""
 
+import glob
 import hashlib
 
 import numpy as np
@@ -104,3 +105,18 @@ def test_a_revisit_of_a_repeated_id_keeps_its_own_payload(spark, tmp_dir):
     warc.write_archives(pages, tmp_dir + "/archives")
     out = warc.resolved(warc.read_archives(spark, tmp_dir + "/archives")).collect()
     assert sorted((r.record_type, r.bytes) for r in out) == [("response", 200), ("response", 300), ("revisit", 200)]
+
+
+def test_archives_are_bounded_in_bytes(spark, tmp_dir):
+    sizes = [0, 50, 900, 1000, 1001, 5000, 5001, 16000, 20000, 300000] * 3
+    pages = spark.createDataFrame([(i, "http://a", f"{i:05}" + "x" * (n - 5) if n else "") for i, n in enumerate(sizes)],
+                                  "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, tmp_dir + "/archives", archive_bytes=20_000, short_payload=1000)
+    files = glob.glob(tmp_dir + "/archives/**/*.gz", recursive=True)
+    for file in files:
+        with open(file, "rb") as archive:
+            held = [len(r["payload"]) for r in warc._records(archive.read())]
+        assert sum(held) <= 20_000 or len(held) == 1
+    assert len(files) > 6
+    records = warc.read_archives(spark, tmp_dir + "/archives").select(F.octet_length("payload")).collect()
+    assert sorted(r[0] for r in records) == sorted(sizes)
