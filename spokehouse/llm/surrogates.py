@@ -1,7 +1,7 @@
 """Personal data replaced by made-up values of the same kind and form.
 
-E-mail addresses, IP addresses, card numbers, phone numbers and titled names
-each get a surrogate that depends on a secret key.  Letters become letters of
+E-mail addresses, IP addresses, card and bank account numbers, US social
+security numbers, phone numbers and titled names each get a surrogate that depends on a secret key.  Letters become letters of
 the same script and sound class, digits become digits, and separators, country
 codes and top-level domains stay.  A name keeps its title and its last letter,
 which carry gender in many languages, and is replaced wherever the document
@@ -17,6 +17,7 @@ values confirms that no two share a surrogate before any text is returned.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +30,7 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéê
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 _ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Sir", "Madam", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora",
-          "Sr", "Sra", "господин", "госпожа", "г-н", "г-жа", "κύριος", "κυρία")
+          "Sr", "Sra", "Dr", "Dra", "Prof", "господин", "госпожа", "г-н", "г-жа", "κύριος", "κυρία")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What may stand between the digits of a phone number.
 _GAP = r"(?: / |[ \u00a0\u202f./\u2011-])?"
@@ -47,8 +48,14 @@ PHONES = "|".join((
 VALUES = re.compile("|".join((
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)",
     rf"(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d))",
+    r"(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
     r"(?P<card>(?<![\d+])(?!00[1-9]\d{0,2}[ -](?!(?:\d{4}[ -]){2}\d{4}(?!\d)))\d(?:[ -]?\d){12,18}(?!\d))",
     rf"(?P<phone>(?=[\d+(])(?<![\w+])(?:{PHONES}))")))
+#: A country, two check digits and the account, in one piece or in groups of four.
+IBANS = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)")
+IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.\d)")
+#: Public, private and link-local addresses.  Words of code such as ``a::b`` would be in other networks.
+NETWORKS = tuple(map(ipaddress.IPv6Network, ("2000::/3", "fc00::/7", "fe80::/10")))
 PARTICLES = ("von", "vom", "van", "de", "del", "den", "der", "des", "do", "dos", "da", "di", "du", "la", "las", "le", "los",
              "ten", "ter", "und", "y", "e", "zu", "zum", "zur")
 _UPPER = f"[{''.join(c for c in map(chr, range(0x2000)) if c.isupper())}]"
@@ -61,7 +68,7 @@ NAMES = re.compile(rf"{_TITLE} +(?:(?:Prof|Dra?)\b\.? +)*(?:[^\W\d_]+ +)??"
                    rf"({_PARTICLES}{_WORD}(?:(?: +{_PARTICLES}|-|(?<=\.)){_WORD})*)")
 #: Every one of ``VALUES`` has an @ or four digits close together; most texts have neither.
 HINT = re.compile(r"@|\d\D{0,5}\d\D{0,5}\d\D{0,5}\d")
-KINDS = ("email", "ip", "card", "phone", "name")
+KINDS = ("email", "ip", "ipv6", "iban", "ssn", "card", "phone", "name")
 
 
 def _mix(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -117,6 +124,21 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _iban_remainder(iban: str) -> int:
+    """What is left of an account number divided by 97; 1 in real ones."""
+    iban = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
+def _ipv6(value: str) -> int | None:
+    """The address as a number, or None if it is in none of ``NETWORKS``."""
+    try:
+        address = ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return int(address) if any(address in network for network in NETWORKS) else None
+
+
 def _subscriber(phone: str) -> str:
     """The digits that name the person, in national and international writing: without country code and leading zeros."""
     digits = re.sub(r"\D", "", phone)
@@ -131,11 +153,22 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return _replace(value, key, end=value.rindex("."))
     if kind == "ip":
         return ".".join(map(str, _next([int(x) for x in value.split(".")], [256] * 4, key)))
+    if kind == "ipv6":  # the first 16 bits tell the kind of network
+        address = _ipv6(value)
+        low, = _next([address % (1 << 112)], [1 << 112], key)
+        return str(ipaddress.IPv6Address(address >> 112 << 112 | low))
+    if kind == "iban":
+        new = _replace(value, key, first=4)
+        return f"{new[:2]}{98 - _iban_remainder(f'{new[:2]}00{new[4:]}'):02}{new[4:]}"
+    if kind == "ssn":  # areas run from 001 to 899 without 666
+        area, group, serial = map(int, value.split("-"))
+        area, group, serial = _next([area - 1 - (area > 666), group - 1, serial - 1], [898, 99, 9999], key)
+        return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
     if kind == "name":
         return _replace(value, key, end=max(1, len(value) - 1))
     places = [i for i, c in enumerate(value) if c.isdigit()]
     digits = "".join(value[i] for i in places)
-    if kind == "card":  # the last digit keeps the checksum as it was
+    if kind == "card":  # the last digit makes the checksum right again
         new = _replace(digits[:-1], key)
         new += next(d for d in "0123456789" if _luhn(new + d) == _luhn(digits))
     else:
@@ -149,9 +182,31 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return "".join(out)
 
 
+def _checked(text: str) -> Iterator[tuple[int, int, str]]:
+    """Account numbers with a right checksum, and IPv6 addresses."""
+    for m in IBANS.finditer(text):
+        end = m.end()
+        while end > m.start():  # words in capitals may follow
+            if _iban_remainder(text[m.start():end]) == 1:
+                yield m.start(), end, "iban"
+                break
+            end = text.rfind(" ", m.start() + 12, end)
+    if "::" in text or text.count(":") > 6:
+        yield from ((*m.span(), "ipv6") for m in IPV6.finditer(text) if _ipv6(m[0]) is not None)
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of personal data, by start and without overlaps."""
-    found = [(m.start(), m.end(), m.lastgroup) for m in VALUES.finditer(text)] if HINT.search(text) else []
+    """(start, end, kind) of personal data, by start and without overlaps.
+
+    A long number is a card's only if its checksum is right.
+    """
+    found = list(_checked(text))
+    if HINT.search(text):
+        checked = tuple(found)
+        found += [(*m.span(), m.lastgroup) for m in VALUES.finditer(text)
+                  if not (m.lastgroup == "card" and _luhn(re.sub(r"\D", "", m[0])))
+                  and not any(m.start() < end and start < m.end() for start, end, _ in checked)]
+        found.sort()
     words, places = set(), set()
     for name in NAMES.finditer(text):
         for m in re.finditer(r"[^\W\d_]+", name[1]):
@@ -190,9 +245,13 @@ def _identity(kind: str, value: str) -> str:
     """What stays the same when one value is written in several ways."""
     if kind in ("email", "name"):
         return value.lower()
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address(value))
+    if kind == "iban":
+        return value.replace(" ", "")
     if kind == "phone":
         return _subscriber(value)
-    return value if kind == "ip" else re.sub(r"\D", "", value)
+    return value if kind in ("ip", "ssn") else re.sub(r"\D", "", value)
 
 
 def shared_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
