@@ -31,7 +31,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CHUNK_SIZE = 4 << 20
 #: Chunks of text for each group of words.  Every chunk sends a list to every group, so there should be few groups;
 #: what one holds, less than a tenth of this much text, has to fit in a task.
-CHUNKS_PER_GROUP = 8
+CHUNKS_PER_GROUP = 4
 
 
 def _pack(numbers: np.ndarray) -> bytes:
