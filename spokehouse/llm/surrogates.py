@@ -63,8 +63,8 @@ _TITLE = rf"\b(?:{'|'.join(TITLES)})\b\.?"
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) +)*(?:[dl]['’])?"
 #: An initial or a capitalised word.
 _WORD = rf"(?!{_TITLE})(?:{_UPPER}\.|(?:{_UPPER}['’])?{_UPPER}[^\W\d_]*)"
-#: A title, academic degrees or one other word, and all capitalised words that follow.
-NAMES = re.compile(rf"{_TITLE} +(?:(?:Prof|Dra?)\b\.? +)*(?:[^\W\d_]+ +)??"
+#: A title, up to five academic degrees or one other word, and all capitalised words that follow.
+NAMES = re.compile(rf"{_TITLE} +(?:(?:Prof|Dra?)\b\.? +){{0,5}}(?:[^\W\d_]+ +)??"
                    rf"({_PARTICLES}{_WORD}(?:(?: +{_PARTICLES}|-|(?<=\.)){_WORD})*)")
 #: Every one of ``VALUES`` has an @ or four digits close together; most texts have neither.
 HINT = re.compile(r"@|\d\D{0,5}\d\D{0,5}\d\D{0,5}\d")
