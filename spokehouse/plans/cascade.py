@@ -4,9 +4,11 @@ Foreign keys cascade: deleting a parent deletes the child rows that refer
 to it, transitively (bike type -> bikes -> rentals -> payments).  Tables are
 visited parents first; each child drops rows whose reference matches a
 deleted parent key (a semi join against the deleted keys, which adaptive
-execution broadcasts when small).  The reduced tables are written as new
-versions; the inputs are never modified, so a failure leaves them as they
-were.
+execution broadcasts when small).
+
+In a stored table only the keys of deleted rows are written, not the rows that
+stay.  All tables then change at once for those who read the published version;
+a failure leaves that version as it was.
 """
 
 from __future__ import annotations
@@ -16,6 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.plans.inputs import raw
+from spokehouse.plans.loads import load_sources
+from spokehouse.session import scratch_path
+from spokehouse.sources.store import TableStore, stage
 from spokehouse.specs import OPERATIONAL
 
 
@@ -45,6 +51,33 @@ def cascade_delete(tables: dict[str, DataFrame], root: str, predicate: Column,
     return remaining, deleted
 
 
+def delete_stored(store: TableStore, root: str, predicate: Column, specs=OPERATIONAL) -> dict[str, DataFrame]:
+    """Delete ``predicate`` rows of table ``root`` and all that depends on them; return the deleted keys per table.
+
+    Children go before their parents, so a deletion that stopped half-way finds
+    the rest when it is run again, and no row ever refers to a missing one.
+    The result is published as a new version of the store.
+    """
+    keys: dict[str, DataFrame] = {}
+    for spec in specs:
+        rows = store.read(spec)
+        gone = [rows.filter(predicate)] if spec.name == root else []
+        for fk in spec.foreign_keys:
+            if fk.parent in keys:
+                parents = keys[fk.parent].select(F.col(fk.parent_column).alias("_parent"))
+                gone.append(rows.join(parents, rows[fk.column] == parents["_parent"], "left_semi"))
+        if gone:
+            found = reduce(DataFrame.union, [rows.select(spec.key) for rows in gone]).distinct()
+            found = stage(found, f"deleted-{spec.name}")
+            if not found.isEmpty():
+                keys[spec.name] = found
+    for spec in reversed(specs):
+        if spec.name in keys:
+            store.delete(keys[spec.name], spec)
+    store.publish()
+    return keys
+
+
 def delete_counts(remaining: dict[str, DataFrame], deleted: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows deleted and rows remaining."""
     parts = []
@@ -58,21 +91,13 @@ def delete_counts(remaining: dict[str, DataFrame], deleted: dict[str, DataFrame]
 
 
 def _delete_job(spark: SparkSession, base_dir: str, root: str, predicate: Column) -> DataFrame:
-    """Load the operational store, cascade-delete, write the reduced tables as a new version."""
-    from spokehouse.plans.inputs import raw
-    from spokehouse.plans.loads import load_sources
-    from spokehouse.session import scratch_path
-    from spokehouse.sources.store import TableStore
-
+    """Load the operational store, cascade-delete in it, and count what its new version holds."""
     store = TableStore(spark, scratch_path(spark, "operational"))
     load_sources(raw(spark, base_dir), store, "load")
-    tables = {s.name: store.read(s) for s in OPERATIONAL}
-    remaining, deleted = cascade_delete(tables, root, predicate)
-    new_version = TableStore(spark, scratch_path(spark, "operational-v2"))
-    for spec in OPERATIONAL:
-        new_version.append(remaining[spec.name], spec, "cascade")
-    after = {s.name: new_version.read(s) for s in OPERATIONAL}
-    return delete_counts(after, deleted)
+    keys = delete_stored(store, root, predicate)
+    after = store.published()
+    remaining = {s.name: after.read(s) for s in OPERATIONAL}
+    return delete_counts(remaining, {name: keys.get(name, rows.limit(0)) for name, rows in remaining.items()})
 
 
 def cascade_delete_user_job(spark: SparkSession, base_dir: str, phones=("78000000017",)) -> DataFrame:

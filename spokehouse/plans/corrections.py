@@ -71,7 +71,7 @@ def sync_rental_facts(rentals: DataFrame, maintenance: DataFrame, warehouse: Tab
     stay keep their ids; the files of other years aren't touched.  If a rental
     has several facts, the one with the smallest id stays.  A fact without a
     known source is replaced.  The new facts appear all at once, and a table
-    in which nothing changed isn't written again.
+    in which nothing changed isn't written again.  The result is published.
     """
     dates = new_dim_time(rentals, maintenance, warehouse.read(DIM_TIME))
     warehouse.append(with_new_keys(dates, DIM_TIME.id_column, warehouse.read(DIM_TIME)), DIM_TIME, run_id)
@@ -95,6 +95,7 @@ def sync_rental_facts(rentals: DataFrame, maintenance: DataFrame, warehouse: Tab
         added = with_new_keys(both.filter(F.col("change") == "added").select(*columns), "rental_id",
                               warehouse.read(FACT_RENTALS))
         warehouse.replace(kept.unionByName(added), FACT_RENTALS, part=year)
+    warehouse.publish()
     return both.select(F.coalesce("source_rental_id", "_source").alias("rental_id"), "change",
                        F.col("_old.duration_minutes").alias("minutes_before"),
                        F.col("duration_minutes").alias("minutes_after"), "total_rentals_price")

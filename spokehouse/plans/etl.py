@@ -9,7 +9,9 @@ is one batch named by the run id, so
   which is how a stopped run resumes;
 * a batch that stopped half-way is never visible (see ``TableStore``);
 * dimensions are written before facts, so a resumed run never leaves fact
-  rows pointing at missing dimension rows.
+  rows pointing at missing dimension rows;
+* a run that wrote every table publishes them together, so those who read the
+  published version see all tables before the run or all after it.
 
 Facts read the fact table before writing to it: the candidates are
 materialised before the append, so the guard never sees its own output.
@@ -116,6 +118,7 @@ def refresh_warehouse(ops: dict[str, DataFrame], warehouse: TableStore, run_id:
         for spec, rows in builders.items() if spec.name in steps})
     if set(steps) == set(STEPS):
         warehouse.append(warehouse.spark.createDataFrame([(run_id,)], "run_id string"), None, run_id, name=FINISHED)
+        warehouse.publish()
     return RefreshResult(run_id, added={name: added[name] or 0 for name in STEPS if name in added},
                          skipped=[name for name in STEPS if name in added and added[name] is None])
 
