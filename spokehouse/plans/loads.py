@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import parse_user_date
 from spokehouse.operators.constraints import failure_reasons
+from spokehouse.operators.ranges import is_ranged, value_ranges, within
 from spokehouse.session import run_together
 from spokehouse.sources.raw import SRC_POS
 from spokehouse.sources.store import TableStore, stage
@@ -180,6 +181,22 @@ def accept_all(raw: dict[str, DataFrame], specs=OPERATIONAL, materialise: bool =
     return accepted
 
 
+def within_reach(raw: DataFrame, spec: TableSpec, existing: DataFrame, parents: dict[str, DataFrame]
+                 ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The stored rows and parents that a batch can meet by its numeric keys, so that their scans skip most others."""
+    # A row may meet any stored one by its other unique columns.
+    own = [spec.key] if not spec.unique and is_ranged(raw, spec.key) else []
+    references = {fk.parent: fk for fk in spec.foreign_keys if is_ranged(raw, fk.column)}
+    columns = sorted({*own, *(fk.column for fk in references.values())})
+    if columns:
+        ranges = value_ranges(raw, columns)
+        if own:
+            existing = existing.filter(within(F.col(spec.key), ranges[spec.key]))
+        parents = parents | {name: parents[name].filter(within(F.col(fk.parent_column), ranges[fk.column]))
+                             for name, fk in references.items() if name in parents}
+    return existing, parents
+
+
 def load_table(raw: DataFrame, spec: TableSpec, store: TableStore, batch_id: str,
                strict: bool = False) -> LoadCounts:
     """Load one raw export into ``store``: append accepted rows, quarantine rejected ones.
@@ -194,6 +211,8 @@ def load_table(raw: DataFrame, spec: TableSpec, store: TableStore, batch_id: str
         raise ValueError(f"{spec.name} already has a batch {batch_id}")
     parents = {p: store.read(OPERATIONAL_BY_NAME[p]) for p in spec.parents}
     existing = store.read(spec) if store.exists(spec.name) else None
+    if existing is not None:
+        existing, parents = within_reach(raw, spec, existing, parents)
     seen = Observation()
     classified = classify(raw, spec, parents, existing).select(SRC_POS, STATUS, REASON).observe(
         seen, *(F.count_if(F.col(STATUS) == status).alias(status) for status in (ACCEPTED, IGNORED, REJECTED)))
