@@ -107,3 +107,20 @@ def test_first_accepted_rows_are_those_of_a_load(spark, test_data_dir):
         want = loads.accepted_rows(loads.classify(tables[spec.name], spec, accepted), spec)
         got = accepted[spec.name]
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_exceptions_are_what_a_full_classification_finds(spark, tmp_dir):
+    # Made-up rentals: a re-sent one, one without an id, and references to nobody and nowhere.
+    first = fx.TABLES["rentals"][0]
+    rentals = [*fx.TABLES["rentals"], first, (None, *first[1:]), (901, U9, *first[2:]),
+               (902, U9, first[2], "Nowhere", *first[4:]), (902, *first[1:])]
+    raw = raw_tables(spark, f"{tmp_dir}/raw", fx.TABLES | {"rentals": rentals})
+    parents = loads.accept_all(raw)
+    columns = ["_src_pos", loads.STATUS, loads.REASON]
+    told = lambda rows: sorted(map(tuple, rows.select(*columns).collect()))
+    full = told(loads.classify(raw["rentals"], RENTALS, parents))
+    assert [status for _, status, _ in full[-5:]] == ["ignored", "rejected", "rejected", "rejected", "ignored"]
+    assert told(loads.exceptions(raw["rentals"], RENTALS, parents)) == full
+    # Once stored, only rows that didn't load are looked at again.
+    left = loads.not_in(raw["rentals"], RENTALS, parents["rentals"]).select("_src_pos").collect()
+    assert sorted(r[0] for r in left) == [len(rentals) - n for n in (4, 3, 2, 1)]
