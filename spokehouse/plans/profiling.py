@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import as_key_text, parse_user_date
 from spokehouse.operators.constraints import null_violations as null_rows
-from spokehouse.operators.constraints import orphans as orphan_children
 from spokehouse.operators.constraints import type_violations
 from spokehouse.operators.dedup import drop_exact_duplicates
 from spokehouse.sources.raw import drop_order
 from spokehouse.specs import OPERATIONAL, USERS, TableSpec
 
 
+#: Rows whose references one task compares.  Bare keys compress so well that a task of the usual size
+#: in bytes would hold tens of millions.
+ROWS_A_TASK = 500_000
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -95,18 +99,26 @@ def unique_violations(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_rows(raw: dict[str, DataFrame]) -> DataFrame:
-    """Child values with no raw parent row holding them, for every declared reference."""
-    parts = []
-    for spec in _present(raw):
-        for fk in spec.foreign_keys:
-            if fk.parent not in raw:
-                continue
-            child = raw[spec.name].select(fk.column)
-            o = orphan_children(child, fk.column, raw[fk.parent], fk.parent_column)
-            parts.append(o.groupBy(fk.column).agg(F.count(F.lit(1)).alias("occurrences")).select(
-                F.lit(spec.name).alias("child_table"), F.lit(fk.column).alias("child_column"),
-                as_key_text(F.col(fk.column), spec.column(fk.column).dtype).alias("value"), "occurrences"))
-    return _union(parts)
+    """Child values with no raw parent row holding them, for every declared reference.
+
+    The values of all children and parents meet in one aggregate, so nothing is
+    sorted and a frequent value takes no more memory than others.
+    """
+    references = [(spec, fk) for spec in _present(raw) for fk in spec.foreign_keys if fk.parent in raw]
+    held = []
+    for number, (spec, fk) in enumerate(references):
+        kind = spec.column(fk.column).dtype
+        for rows, column, is_child in ((raw[spec.name], fk.column, True), (raw[fk.parent], fk.parent_column, False)):
+            held.append(rows.filter(F.col(column).isNotNull()).select(
+                F.lit(number).alias("_reference"), as_key_text(F.col(column), kind).alias("value"),
+                F.lit(is_child).alias("_is_child")))
+    sizes = {name: rows.count() for name, rows in raw.items()}
+    tasks = 1 + sum(sizes[spec.name] + sizes[fk.parent] for spec, fk in references) // ROWS_A_TASK
+    orphans = (_union(held).repartition(tasks, "_reference", "value").groupBy("_reference", "value")
+               .agg(F.count_if("_is_child").alias("occurrences"), F.bool_and("_is_child").alias("_alone")).filter("_alone"))
+    name = lambda names: F.element_at(F.array(*map(F.lit, names)), F.col("_reference") + 1)
+    return orphans.select(name([spec.name for spec, _ in references]).alias("child_table"),
+                          name([fk.column for _, fk in references]).alias("child_column"), "value", "occurrences")
 
 
 def feedback_rate_violations(feedbacks_raw: DataFrame) -> DataFrame:
