@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import elapsed_seconds, strip_blanks
 from spokehouse.operators.constraints import failure_reasons
-from spokehouse.operators.dedup import flag_first, version_counts
+from spokehouse.operators.dedup import flag_first
 from spokehouse.operators.graph import bipartite_components
 from spokehouse.operators.keys import with_new_keys
 from spokehouse.operators.ordered import running
 from spokehouse.operators.scd import scd2_merge
 from spokehouse.plans.loads import ACCEPTED, STATUS, classify, typed
 from spokehouse.sources.raw import SRC_POS, drop_order
-from spokehouse.sources.store import stage
+from spokehouse.sources.store import stage, stage_list
 from spokehouse.specs import BIKE_TYPES, BIKES, RENTALS, USERS, TableSpec
 
 CHANGE_DATE = dt.date(2024, 6, 30)
@@ -90,12 +90,23 @@ def latest_rentals(rentals_raw: DataFrame) -> DataFrame:
     return typed(flag_first(valid, ["rental_id"], "_last", last=True).filter(F.col("_last")), RENTALS)
 
 
-def latest_rental_versions(rentals_raw: DataFrame) -> DataFrame:
-    """The latest rentals, each with the number of versions exported."""
-    valid, last = passes_row_rules(rentals_raw, RENTALS), latest_rentals(rentals_raw)
-    versions = version_counts(drop_order(valid), ["rental_id"], RENTALS.names).select(
-        F.col("rental_id").alias("_vid"), F.col("distinct_rows").alias("versions"))
-    return last.join(versions, last["rental_id"] == versions["_vid"]).drop("_vid")
+def by_repetition(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key no other row has, and all others.
+
+    Only keys are shuffled to tell them apart, unless very many repeat.
+    """
+    repeated = stage_list(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key), f"repeated-{key}")
+    return rows.join(repeated, key, "left_anti"), rows.join(repeated, key, "left_semi").select(*rows.columns)
+
+
+def latest_rental_versions(once: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The latest version of each rental with the number of versions exported, from what ``by_repetition`` returns."""
+    others = [c for c in RENTALS.names if c != RENTALS.key]
+    versions = repeated.groupBy(*RENTALS.names).agg(F.max(SRC_POS).alias(SRC_POS))
+    last = versions.groupBy(RENTALS.key).agg(F.max_by(F.struct(*others), SRC_POS).alias("_last"),
+                                             F.count(F.lit(1)).alias("versions")).select(RENTALS.key, "_last.*", "versions")
+    both = once.select(*RENTALS.names, F.lit(1).cast("long").alias("versions")).unionByName(last)
+    return both.select(*(F.col(c.name).cast(c.dtype).alias(c.name) for c in RENTALS.columns), "versions")
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -160,11 +171,12 @@ def merge_rental_corrections_job(spark, base_dir, store=None):
     from spokehouse.sources.store import TableStore
 
     exported = _raw(spark, base_dir, "rentals")["rentals"]
-    latest = latest_rental_versions(exported)
+    once, repeated = by_repetition(passes_row_rules(exported, RENTALS), RENTALS.key)
+    latest = stage(latest_rental_versions(once, repeated), "latest-rentals")
     if store is None:
         store = TableStore(spark, scratch_path(spark, "operational"))
-        valid = passes_row_rules(exported, RENTALS)
-        store.append(typed(flag_first(valid, ["rental_id"], "_f").filter("_f"), RENTALS), RENTALS, "load")
+        firsts = flag_first(repeated, ["rental_id"], "_f").filter("_f").drop("_f")
+        store.append(typed(once.unionByName(firsts), RENTALS), RENTALS, "load")
     lifetime.replace_corrected(store, RENTALS, latest)
     return store.read(RENTALS).join(latest.select("rental_id", "versions"), "rental_id")
 

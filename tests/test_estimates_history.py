@@ -152,3 +152,19 @@ def test_rentals_without_an_id_make_no_others_late(spark, tmp_dir):
                row(3, "2024-01-06 00:00:00"), row(None, "2020-01-01 00:00:00")]
     raw = raw_tables(spark, f"{tmp_dir}/raw", fx.TABLES | {"rentals": rentals})["rentals"]
     assert [(r.rental_id, r.lag_hours) for r in history.late_arrivals(raw).collect()] == [(2, 96.0)]
+
+
+def test_only_repeated_rentals_are_compared_by_version(spark, tmp_dir):
+    import fixtures as fx
+    from rawdata import raw_tables
+
+    from spokehouse.plans import history
+
+    # Made-up rentals: 2 is sent twice unchanged, then with a new price.
+    row = fx.TABLES["rentals"][0]
+    rentals = [(n, *row[1:-1], price) for n, price in [(1, 5), (2, 5), (2, 5), (3, None), (2, 7)]]
+    raw = raw_tables(spark, f"{tmp_dir}/raw", {"rentals": rentals})["rentals"]
+    once, repeated = history.by_repetition(raw, "rental_id")
+    assert sorted(r.rental_id for r in once.collect()) == [1, 3]
+    latest = history.latest_rental_versions(once, repeated).select("rental_id", "total_price", "versions").collect()
+    assert sorted(map(tuple, latest)) == [(1, 5, 1), (2, 7, 2), (3, None, 1)]
