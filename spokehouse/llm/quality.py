@@ -33,6 +33,8 @@ TRAINING_ROWS = 20_000
 HIDDEN, EPOCHS, SEED = 32, 60, 7
 #: Documents pooled at once.
 POOLED = 64
+#: Rows of a batch that are returned together.
+RETURNED = 512
 #: Features of a text: its pooled vector and three figures.
 FEATURES = WIDTH + 3
 _PARTS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -41,7 +43,7 @@ _PARTS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 class Words:
     """Numbers words of texts; remembers a bounded number of them."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 50_000):
         self.known: dict[str, tuple[int, ...]] = {}
         self.most = most
 
@@ -94,12 +96,12 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
 
 
-def _pooled(texts: list[str | None], words: Words, vectors: np.ndarray) -> np.ndarray:
+def _pooled(texts: pa.Array, words: Words, vectors: np.ndarray) -> np.ndarray:
     """For each text: the mean of its words' vectors, the mean's length, the number of words (logarithm), and the
-    share of them that are distinct."""
+    share of them that are distinct.  Only ``POOLED`` texts are Python strings at a time."""
     out = []
     for at in range(0, len(texts), POOLED):
-        rows = [words(t) for t in texts[at:at + POOLED]]
+        rows = [words(t) for t in texts[at:at + POOLED].to_pylist()]
         n = np.array([len(r) for r in rows], np.float32)[:, None]
         counts = np.stack([np.bincount(r, minlength=WORDS) for r in rows]).astype(np.float32)
         mean = counts @ vectors / np.maximum(n, 1)
@@ -173,7 +175,7 @@ def fit(features: np.ndarray, labels: np.ndarray) -> Network:
 
 
 def scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           label_col: str = "quality", training_rows: int = TRAINING_ROWS) -> Callable[[list], np.ndarray]:
+           label_col: str = "quality", training_rows: int = TRAINING_ROWS) -> Callable[[pa.Array], np.ndarray]:
     """A function that scores texts from 0 to 1; higher means that label 1 is likelier.
 
     Word vectors come from all of ``docs``.  The network is fitted on the
@@ -187,7 +189,7 @@ def scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
         for batch in batches:
-            features = _pooled(batch.column(0).to_pylist(), words, vectors.value).astype(np.float32)
+            features = _pooled(batch.column(0), words, vectors.value).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in features], pa.binary()), batch.column(1)],
                                              ["features", "label"])
 
@@ -199,7 +201,7 @@ def scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     network = docs.sparkSession.sparkContext.broadcast(fit(features, rows["label"].to_numpy(float)))
     words = []
 
-    def score(texts: list[str | None]) -> np.ndarray:
+    def score(texts: pa.Array) -> np.ndarray:
         if not words:
             words.append(Words())
         return network.value.score(_pooled(texts, words[0], vectors.value))
@@ -218,7 +220,7 @@ def scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(batch.column(1).to_pylist()), pa.float64())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(batch.column(1)), pa.float64())],
                                              ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -234,6 +236,9 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float, id_col: str = "d
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(score(batch.column(at).to_pylist()) >= least))
+            # Whole rows go back in small batches, so that neither side holds a second copy of a large one.
+            for first in range(0, batch.num_rows, RETURNED):
+                part = batch.slice(first, RETURNED)
+                yield part.filter(pa.array(score(part.column(at)) >= least))
 
     return docs.mapInArrow(run, docs.schema)
