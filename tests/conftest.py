@@ -22,6 +22,15 @@ def spark():
     yield session
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Spark broadcasts nothing on its own, as if all tables were large."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 @pytest.fixture(scope="session")
 def test_data_dir():
     return os.environ["TEST_DATA_DIR"]
