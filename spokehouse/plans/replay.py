@@ -14,11 +14,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.ordered import positions
-from spokehouse.plans.loads import accepted_rows, classify, load_sources
+from spokehouse.plans.loads import accepted_rows, classify, exceptions, load_sources
 from spokehouse.session import run_together
-from spokehouse.sources.raw import SRC_POS
-from spokehouse.sources.store import TableStore, stage
+from spokehouse.sources.raw import SRC_POS, with_file_position
+from spokehouse.sources.store import TableStore, stage, stage_list
 from spokehouse.specs import OPERATIONAL, OPERATIONAL_BY_NAME, TableSpec
 
 #: Reasons of rows that lack nothing but parents.
@@ -37,28 +36,38 @@ def replay_table(store: TableStore, spec: TableSpec) -> int:
     all waiting rows whose key the table has: a load ignores those.  If a run
     stops in between, the next one finds the keys in the table and only tidies
     the quarantine.
+
+    Rows are compared with lists of keys where they are read: parents still
+    unknown, keys the table has, and keys that go on waiting.  Only a long
+    list makes Spark shuffle the rows.
     """
     deliveries = store.by_arrival(_quarantine(spec))
     if not spec.foreign_keys or not deliveries:
         return 0
     refused = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [
         store.spark.read.parquet(folder).withColumn("_delivery", F.lit(number)) for number, folder in enumerate(deliveries)])
-    waits = F.col("reason").rlike(_WAITS)
-    ready = refused.filter(waits)
+    waits = F.col("reason").rlike(_WAITS) & F.col(spec.key).isNotNull()
+    waiting = ready = refused.filter(waits)
     for fk in spec.foreign_keys:
         known = store.read(OPERATIONAL_BY_NAME[fk.parent]).select(F.col(fk.parent_column).alias(fk.column))
-        ready = ready.filter(F.col(fk.column).isNotNull()).join(known, fk.column, "left_semi").unionByName(
-            ready.filter(F.col(fk.column).isNull()))
-    ready = stage(ready, f"ready-{spec.name}")
+        unknown = waiting.select(fk.column).dropna().distinct().join(known, fk.column, "left_anti")
+        ready = ready.join(stage_list(unknown, f"unknown-{fk.column}"), fk.column, "left_anti")
+    ready = stage(ready.withColumnRenamed(SRC_POS, "_row"), f"ready-{spec.name}")
     if ready.isEmpty():
         return 0
-    ordered = positions(ready.withColumnRenamed(SRC_POS, "_row"), [], ["_delivery", "_row"], out=SRC_POS)
-    accepted = stage(accepted_rows(classify(ordered, spec, existing=store.read(spec)), spec), f"replayed-{spec.name}")
-    count = accepted.count()
-    if count:
-        store.append(accepted, spec, f"replay.{uuid.uuid4().hex[:12]}")
-    loaded = store.read(spec).select(spec.key)
-    left = refused.filter(~waits).unionByName(refused.filter(waits).join(loaded, spec.key, "left_anti"))
+    # Rows of one delivery may share a position once the quarantine was tidied; their place in the file then decides.
+    ordered = with_file_position(ready).withColumn(SRC_POS, F.struct("_delivery", "_row", SRC_POS))
+    existing = store.read(spec)
+    if spec.unique:
+        classified = classify(ordered, spec, existing=existing)
+    else:
+        stored = stage_list(ordered.select(spec.key).join(existing, spec.key, "left_semi").distinct(), f"stored-{spec.name}")
+        classified = exceptions(ordered.join(stored, spec.key, "left_anti"), spec, {})
+    accepted, count = accepted_rows(classified, spec), 0
+    if not accepted.isEmpty():
+        count = store.count_batch(store.append(accepted, spec, f"replay.{uuid.uuid4().hex[:12]}"))
+    still = stage_list(waiting.select(spec.key).distinct().join(store.read(spec), spec.key, "left_anti"), f"waiting-{spec.name}")
+    left = refused.filter(~F.coalesce(waits, F.lit(False))).unionByName(waiting.join(still, spec.key, "left_semi"))
     store.replace(left.drop("_delivery"), None, name=_quarantine(spec))
     return count
 

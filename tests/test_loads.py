@@ -124,3 +124,26 @@ def test_exceptions_are_what_a_full_classification_finds(spark, tmp_dir):
     # Once stored, only rows that didn't load are looked at again.
     left = loads.not_in(raw["rentals"], RENTALS, parents["rentals"]).select("_src_pos").collect()
     assert sorted(r[0] for r in left) == [len(rentals) - n for n in (4, 3, 2, 1)]
+
+
+def test_many_rows_without_a_known_parent_are_not_shuffled(spark, tmp_dir, monkeypatch, large_tables):
+    # Rentals of one unknown bike; the list of them is longer than any that is sent to all executors.
+    lost = [(1000 + n, fx.TABLES["rentals"][0][1], 77, *fx.TABLES["rentals"][0][3:]) for n in range(20)]
+    raw = raw_tables(spark, f"{tmp_dir}/raw", fx.TABLES | {"rentals": [*fx.TABLES["rentals"], *lost]})
+    plans, append = {}, TableStore.append
+
+    def seen(store, df, spec, batch_id, name=None, part=None):
+        plans[name or spec.name] = df._jdf.queryExecution().executedPlan().toString()
+        return append(store, df, spec, batch_id, name, part)
+
+    monkeypatch.setattr(TableStore, "append", seen)
+    monkeypatch.setattr(loads, "SHORT_LIST", 10)
+    monkeypatch.setattr("spokehouse.sources.store.SHORT_LIST", 10)
+    store = TableStore(spark, f"{tmp_dir}/ops")
+    counts = {c.table_name: (c.accepted, c.ignored, c.rejected) for c in loads.load_sources(raw, store, "load")}
+    assert counts["rentals"] == (len(fx.TABLES["rentals"]), 0, 20)
+    assert store.read(RENTALS).count() == len(fx.TABLES["rentals"])
+    refused = store.read_any("rentals_rejected").select("rental_id", "reason").collect()
+    assert sorted(map(tuple, refused)) == [(row[0], "unknown bike_serial_number") for row in lost]
+    for name in ("rentals", "rentals_rejected"):
+        assert "Exchange hashpartitioning" not in plans[name], plans[name]
