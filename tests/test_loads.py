@@ -147,3 +147,11 @@ def test_many_rows_without_a_known_parent_are_not_shuffled(spark, tmp_dir, monke
     assert sorted(map(tuple, refused)) == [(row[0], "unknown bike_serial_number") for row in lost]
     for name in ("rentals", "rentals_rejected"):
         assert "Exchange hashpartitioning" not in plans[name], plans[name]
+
+
+def test_rows_that_are_not_stored_are_found_once(spark, tmp_dir, monkeypatch, large_tables):
+    monkeypatch.setattr("spokehouse.sources.store.SHORT_LIST", 0)
+    raw = raw_tables(spark, f"{tmp_dir}/raw", fx.TABLES)["rentals"]
+    left = loads.not_in(raw, RENTALS, raw.filter("rental_id > 2"))
+    assert sorted(r.rental_id for r in left.collect()) == sorted(row[0] for row in fx.TABLES["rentals"] if row[0] <= 2)
+    assert "Exchange" not in left._jdf.queryExecution().executedPlan().toString()
