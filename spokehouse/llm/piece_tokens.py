@@ -32,12 +32,16 @@ from spokehouse.llm.tokens import vocabulary_file
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Words that a Python worker remembers before it drops those that it hasn't met for as many others.
+REMEMBERED = 100_000
+#: Pairs of tokens that it remembers to fit together or not.
+REMEMBERED_PAIRS = 500_000
 #: Longest word worth remembering.
 LONGEST_REMEMBERED = 100
 #: Ids in one batch of results, unless a single text has more.
-BATCH_IDS = 4_000_000
+BATCH_IDS = 250_000
+#: Texts decoded at once.
+DECODED = 256
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _LAST = float("inf")
@@ -46,24 +50,40 @@ _LAST = float("inf")
 codecs.register_error("mark_each_byte", lambda error: ("\N{REPLACEMENT CHARACTER}", error.start + 1))
 
 
+class Contents:
+    """What each id stands for; all that decoding needs."""
+
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor):
+        ids = range(processor.get_piece_size())
+        self.bytes = {int(processor.id_to_piece(i)[1:-1], 16): i for i in ids if processor.is_byte(i)}
+        self.content = [b"" if processor.is_control(i) or processor.is_unknown(i)
+                        else processor.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        for byte, i in self.bytes.items():
+            self.content[i] = bytes([byte])
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of some ids, without the space before its first word."""
+        text = b"".join(map(self.content.__getitem__, ids)).decode(errors="mark_each_byte")
+        # A space that is spelled as a byte was not put there by the encoder.
+        return text[1:] if text.startswith(" ") and next(i for i in ids if self.content[i]) != self.bytes.get(32) else text
+
+
 class Pieces(dict):
     """The ids of each word asked for, by the prefix table."""
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, tuple[int, ...]] = {}
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
         special = lambda i: processor.is_control(i) or processor.is_unknown(i)
-        self.bytes = {int(processor.id_to_piece(i)[1:-1], 16): i for i in range(size) if processor.is_byte(i)}
+        contents = Contents(processor)
+        self.bytes, self.decode = contents.bytes, contents.decode
         ids = {processor.id_to_piece(i): i for i in range(size) if not special(i) and not processor.is_byte(i)}
         if any(re.search(f"[^{SPACE}]{SPACE}|\n.|.\n", piece) for piece in ids):
             raise ValueError("the vocabulary has pieces that go on after the end of a word")
         if not set("".join(ids)) <= set(ids):
             raise ValueError("the vocabulary lacks a character of one of its pieces")
-        #: What each id stands for.
-        self.content = [b"" if special(i) else processor.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
-        for byte, i in self.bytes.items():
-            self.content[i] = bytes([byte])
         # Merges are done in ascending order of cost.
         self.cost = {piece: -processor.get_score(i) for piece, i in ids.items()}
         self.length, self.steps, self.automaton = [0] * size, [None] * size, ahocorasick.Automaton()
@@ -130,10 +150,15 @@ class Pieces(dict):
         return tuple(reversed(ids))
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.encode_word(word)
+        ids = self.older.pop(word, None) or self.encode_word(word)
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) > REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
+                pairs = [fits for _, _, fits in self.automaton.values()]
+                if sum(map(len, pairs)) > REMEMBERED_PAIRS:
+                    for fits in pairs:
+                        fits.clear()
             self[word] = ids
         return ids
 
@@ -145,12 +170,6 @@ class Pieces(dict):
                 ids += self[word]
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids, without the space before its first word."""
-        text = b"".join(map(self.content.__getitem__, ids)).decode(errors="mark_each_byte")
-        # A space that is spelled as a byte was not put there by the encoder.
-        return text[1:] if text.startswith(" ") and self.length[next(i for i in ids if self.content[i])] else text
-
 
 @functools.lru_cache(maxsize=2)
 def pieces(model: bytes) -> Pieces:
@@ -158,6 +177,12 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@functools.lru_cache(maxsize=2)
+def contents(model: bytes) -> Contents:
+    """What the vocabulary's ids stand for, without the tables that only encoding needs."""
+    return Contents(sentencepiece.SentencePieceProcessor(model_proto=model))
+
+
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str = VOCABULARY,
            folder: str | None = None) -> DataFrame:
     """(id_col, ids) for every row: the token ids of the whole text, without marks for its begin and end.
@@ -190,13 +215,13 @@ def decode(encoded: DataFrame, id_col: str = "doc_id", vocabulary: str = VOCABUL
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary_file(vocabulary, folder))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pieces(model.value)
+        text_of = contents(model.value).decode
         for batch in batches:
-            flat, ends = batch.column(1).flatten().to_numpy(), np.cumsum(
-                batch.column(1).value_lengths().fill_null(0).to_numpy()).tolist()
-            texts = [table.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             ["id", "ids", "decoded"])
+            for first in range(0, batch.num_rows, DECODED):
+                keys, ids = batch.slice(first, DECODED).columns
+                flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts = [text_of(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([keys, ids, pa.array(texts, pa.string())], ["id", "ids", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(F.col(id_col).alias("id"), "ids").mapInArrow(

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -53,6 +54,19 @@ def test_pieces_of_random_texts(library):
         assert pieces.encode(text) == library.encode(text)
 
 
+def test_pieces_remember_few_words_at_a_time(library):
+    pieces = piece_tokens.Pieces(vocabulary_file(piece_tokens.VOCABULARY))
+    texts = [" ".join(f"{i}x{j}" for j in range(1_000)) for i in range(450)]  # 450,000 distinct words
+    tracemalloc.start()
+    try:
+        for text in texts:
+            ids = pieces.encode(text)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+    assert ids == library.encode(texts[-1])
+
+
 def _runs(words, least):
     shortest = {}
     for period in range(1, len(words) // 2 + 1):
